@@ -28,10 +28,14 @@ def build_session(master: str | None = None, app_name: str = "waferline", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the cluster names none."""
+    """The shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder inside the SQL
+    warehouse location, which is shared storage wherever tables are kept.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_waferline_work"
     return root.rstrip("/")
 
 
