@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import read_table
+from ..session import shared_path
 from ..functions.stats import mean_shift, sigma_ratio
 from ..functions.text import two_decimals
 from ..functions.weeks import as_date, lookback_weeks, week_label_from_end_time
@@ -304,6 +305,38 @@ def approx_register_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
+def param_drift_job(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    weeks: int = DEFAULT_WEEKS,
+    designs: Sequence[str] | None = None,
+) -> DataFrame:
+    """The parameter-monitoring report for the requested designs.
+
+    Reads the measurements and targets of those designs (the design filter reaches the scans),
+    writes the labelled drift table partitioned by design under ``out/drift`` (replacing the
+    previous run) and records ``as_of`` and the week list in ``out/run``. A design without
+    rows in the lookback simply has no rows.
+    """
+    out = out or shared_path(spark, "param_drift", root)
+    wide = read_table(spark, root, "wafer_params")
+    targets = read_table(spark, root, "param_targets")
+    if designs is not None:
+        wide = wide.where(F.col("design_id").isin(list(designs)))
+        targets = targets.where(F.col("design_id").isin(list(designs)))
+    report = drift_report(param_drift(wide, targets, as_of, weeks))
+    report.write.mode("overwrite").partitionBy("design_id").parquet(f"{out}/drift")
+    run = spark.createDataFrame(
+        [(str(as_of_date(as_of)), lookback_weeks(as_of_date(as_of), weeks), list(designs) if designs else None)],
+        "as_of string, weeks array<string>, designs array<string>",
+    )
+    run.write.mode("overwrite").json(f"{out}/run")
+    # The schema is given because an empty report writes no data file to infer it from.
+    return spark.read.schema(report.schema).parquet(f"{out}/drift").select(*report.columns)
+
+
 # ---------------------------------------------------------------------------------------
 # entry points over a folder of tables
 
@@ -421,6 +454,13 @@ g as (
   from d where scope = 'site' and fab in ('FAB_A', 'FAB_B') group by design_id, register_id, ww)
 select design_id, register_id, ww, ms_a, sr_a, ms_b, sr_b, ms_a - ms_b as ms_gap, sr_a - sr_b as sr_gap from g"""
 
+PARAM_DRIFT_JOB_SQL = f"""with {_DRIFT_CTE}
+select design_id, register_id, ww, scope, fab, n_values, mean, std, ms, sr, ms_limit,
+  case when ms is null or isnan(ms) then null else printf('%.2f', ms) end as ms_label,
+  case when sr is null or isnan(sr) then null else printf('%.2f', sr) end as sr_label,
+  ms > ms_limit as above_ms_limit
+from d"""
+
 WAFER_PARAMS_QUALITY_SQL = """with u as (
   select * from wafer_params unpivot include nulls (v for column_name in (columns('^r[12]_[0-9]{5}$')))),
 c as (

@@ -200,8 +200,9 @@ def validate_events(events: DataFrame) -> DataFrame:
 def validate_equip_events(events: DataFrame, out: str) -> DataFrame:
     """Split the feed in one pass: ``out/valid=true`` is the clean table and ``out/valid=false``
     the quarantine with each row's errors. Returns all checked rows as written."""
-    validate_events(events).write.mode("overwrite").partitionBy("valid").parquet(out)
-    return events.sparkSession.read.parquet(out).select(*EVENT_COLUMNS, "errors", "valid")
+    checked = validate_events(events)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
+    return events.sparkSession.read.schema(checked.schema).parquet(out).select(*EVENT_COLUMNS, "errors", "valid")
 
 
 def clean_table(out: str) -> str:

@@ -16,8 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+from collections.abc import Sequence
+
 from ..catalog import read_table
 from ..functions.text import half_even_hundredths, percent_label
+from ..operators.html import html_table_rows
+from ..session import shared_path
+from ..sources.snapshot import snapshot
+from ..sources.versioned import publish, read_current
 
 EXTRACT_COLUMNS = (
     "ww", "fab", "area", "chart_type", "chart_id", "design_id",
@@ -235,10 +242,90 @@ def spc_extract_completeness(extract: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------
+# jobs: snapshot, weekly task, merged rate table, HTML tables
+
+
+def rates_of_delivery(delivery: DataFrame) -> DataFrame:
+    """Rates of one extract delivery over all its weeks (no fifteen-week cut)."""
+    return aggregate_rates(complete_rows(delivery)).select(*RATE_COLUMNS)
+
+
+def merge_rate_delivery(delivery: DataFrame, base: str) -> DataFrame:
+    """Merge one delivery into the persistent rate table under ``base``; return the new table.
+
+    Every week present in the delivery (any row with a week) has all its rows replaced by the
+    delivery's rates for that week; other weeks stay. The merged table is written as a new
+    version and published only once complete, so a failed merge leaves the table unchanged.
+    Merging the same delivery twice gives the same table.
+    """
+    spark = delivery.sparkSession
+    empty = spark.createDataFrame(
+        [], "fab string, area string, design_id string, chart_type string, ww string, "
+            "samples bigint, ooc_count bigint, ooc_pct double"
+    )
+    current = read_current(spark, base, empty)
+    restated = delivery.where(F.col("ww").isNotNull()).select("ww").distinct()
+    kept = current.join(restated, "ww", "left_anti").select(*RATE_COLUMNS)
+    merged = kept.unionByName(rates_of_delivery(delivery))
+    return spark.read.parquet(publish(merged, base)).select(*RATE_COLUMNS)
+
+
+def report_time_text(latest: Column, report_time: dt.datetime | None = None) -> Column:
+    """``L dd/MM/yyyy HH:mm:ss``: the latest axis week and the report time."""
+    when = F.current_timestamp() if report_time is None else F.lit(report_time.isoformat(sep=" ")).cast("timestamp")
+    return F.concat(latest, F.lit(" "), F.date_format(when, "dd/MM/yyyy HH:mm:ss"))
+
+
+def weekly_spc_ooc_job(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    site: str = DEFAULT_SITE,
+    areas: Sequence[str] | None = None,
+    report_time: dt.datetime | None = None,
+) -> DataFrame:
+    """The weekly SPC task: freeze the extract, then write rates, chart series and per-area
+    breach details under ``out`` (each replacing the previous run). Returns the chart series
+    of the requested areas as written.
+    """
+    out = out or shared_path(spark, "weekly_spc_ooc", root)
+    extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
+    weekly_ooc_rate(extract).write.mode("overwrite").parquet(f"{out}/rates")
+    series = weekly_ooc_series(extract, site)
+    if areas is not None:
+        series = series.where(F.col("area").isin(list(areas)))
+    series.write.mode("overwrite").parquet(f"{out}/series")
+    details = weekly_ooc_failed_charts(extract, site)
+    if areas is not None:
+        details = details.where(F.col("area").isin(list(areas)))
+    rates = aggregate_rates(complete_rows(extract))
+    tag = report_time_text(latest_week(rates), report_time)
+    details.withColumn("report_time", tag).write.mode("overwrite").partitionBy("area").parquet(f"{out}/breaches")
+    return spark.read.parquet(f"{out}/series").select(*series.columns)
+
+
+def html_report_tables(extract: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """The per-area breach details of one site as HTML table fragments keyed by area."""
+    details = weekly_ooc_failed_charts(extract, site)
+    cols = [c for c in DETAIL_COLUMNS if c != "area"]
+    return html_table_rows(details, ["area"], cols)
+
+
 # ---------------------------------------------------------------------------------------
 # entry points over a folder of tables
 
 
+def snapshot_spc_extract_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Freeze the extract into a private copy and return the copy."""
+    path = out or shared_path(spark, "spc_extract_snapshot", root)
+    return snapshot(read_table(spark, root, "spc_extract"), path).select(*EXTRACT_COLUMNS)
+
+
+def html_report_tables_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return html_report_tables(read_table(spark, root, "spc_extract"))
+
+
 def weekly_ooc_rate_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return weekly_ooc_rate(read_table(spark, root, "spc_extract"))
 
@@ -354,6 +441,10 @@ select g.fab, g.area, g.design_id, g.chart_type, cast(g.n - g.last_miss as integ
 from g join pos on pos.p = g.last_miss + 1
 where g.latest_above"""
 
+SNAPSHOT_SPC_EXTRACT_SQL = "select " + ", ".join(EXTRACT_COLUMNS) + " from spc_extract"
+
+WEEKLY_SPC_OOC_JOB_SQL = WEEKLY_OOC_SERIES_SQL
+
 SPC_EXTRACT_COMPLETENESS_SQL = """select ww, count(*) as rows,
   count(*) filter (where not (""" + " and ".join(f"{c} is not null" for c in EXTRACT_COLUMNS) + """)) as incomplete_rows,
   count(*) filter (where ooc_type is null and """ + " and ".join(
