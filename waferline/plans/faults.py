@@ -80,6 +80,7 @@ def fault_violations(
     as_of: str | dt.date = DEFAULT_AS_OF,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     ordered: bool = True,
+    distinct: bool = True,
 ) -> DataFrame:
     """Recent faults on the listed tools with their run context and logged actions.
 
@@ -93,6 +94,7 @@ def fault_violations(
         .withColumn("tool_key", unpadded("tool_id"))
         # The tool list comes from the equipment dimension, so its size is bounded by it.
         .join(F.broadcast(tool_keys), "tool_key", "left_semi")
+        .drop("tool_key")
     )
     joined = recent.select(
         "instance_id", "sample_id", "hist_oid", "lot_id", "design_id", "data_item", "action_ts"
@@ -103,7 +105,9 @@ def fault_violations(
         ),
         "hist_oid",
     )
-    rows = joined.select(*VIOLATION_COLUMNS).distinct()
+    rows = joined.select(*VIOLATION_COLUMNS)
+    if distinct:
+        rows = rows.distinct()
     return rows.orderBy(F.desc("action_ts")) if ordered else rows
 
 

@@ -2,7 +2,7 @@
 
 Layout under a base folder::
 
-    base/v000001/...      one folder per version (Parquet)
+    base/v000001-<id>/... one folder per version attempt (Parquet)
     base/_published/...   one JSON marker row per published version
 
 A version becomes current only once its marker is written, which happens after the version's
@@ -13,6 +13,8 @@ can live on any file system Spark can write to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,8 @@ def publish(df: DataFrame, base: str) -> str:
     spark = df.sparkSession
     cur = current_version(spark, base)
     version = 1 if cur is None else cur[0] + 1
-    path = f"{base}/v{version:06d}"
+    # A unique folder per attempt: a retried write never collides with an abandoned one.
+    path = f"{base}/v{version:06d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     spark.createDataFrame([(version, path)], MARKER_SCHEMA).write.mode("append").json(f"{base}/_published")
     return path
