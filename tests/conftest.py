@@ -20,22 +20,22 @@ def data_root(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run on one machine, so a fresh local folder stands in for the shared one.
+    folder = tempfile.mkdtemp(prefix="waferline-ckpt-")
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("waferline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", folder)
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder stands in for the shared one.
-        folder = tempfile.mkdtemp(prefix="waferline-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", folder))
     yield session
     session.stop()
 
