@@ -132,14 +132,23 @@ def tool_daily_wafers(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_tool_daily_wafers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct wafers per tool and day from a HyperLogLog sketch: one pass, mergeable.
+def daily_wafer_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the wafers per tool and day (binary, mergeable).
 
-    Wafers are hashed to one 64-bit value so a single sketch counts the (lot, substrate) pair.
+    Sketches can be stored and combined with ``hll_union_agg``, so a refresh only sketches
+    new days. Small groups stay in the sketch's exact list mode; ``lg_config_k`` 14 gives
+    about 0.8% relative error once a group is large. A wafer is hashed to one 64-bit value.
     """
     wafer = F.when(F.col("substrate_id").isNotNull(), F.xxhash64("lot_id", "substrate_id"))
     return events.groupBy("fab", "parent_equip_id", F.to_date("event_ts").alias("day")).agg(
-        F.approx_count_distinct(wafer, rsd).alias("wafers_est")
+        F.hll_sketch_agg(wafer, lg_config_k).alias("wafer_sketch")
+    )
+
+
+def approx_tool_daily_wafers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct wafers per tool and day from the sketches: one pass, no distinct."""
+    return daily_wafer_sketches(events, lg_config_k).select(
+        "fab", "parent_equip_id", "day", F.hll_sketch_estimate("wafer_sketch").alias("wafers_est")
     )
 
 

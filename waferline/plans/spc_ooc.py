@@ -108,17 +108,33 @@ def week_axis(rates: DataFrame) -> DataFrame:
     return rates.select("ww").distinct()
 
 
+def series_points(rates: DataFrame) -> DataFrame:
+    """One row per series with its rate rows as a ``ww -> (samples, ooc_count, ooc_pct)`` map.
+
+    Rates are already cut to the week axis, so a map holds at most the axis length.
+    """
+    point = F.struct("samples", "ooc_count", "ooc_pct")
+    return rates.groupBy(*SERIES_KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("ww", point))).alias("points")
+    )
+
+
 def weekly_ooc_series(extract: DataFrame, site: str = DEFAULT_SITE, weeks: int = AXIS_WEEKS) -> DataFrame:
     """Chart data: every series with at least one rate row, gap-filled over the week axis.
 
     Each series gets one row per axis week (values null where it has no rate), its chart-type
     limit, whether the point is above the limit, a percent label and the chart file name.
+    Gap filling needs no join: each series' points are gathered into a small map, and the
+    axis (an array-valued scalar subquery of at most ``weeks`` labels) is exploded against it.
     """
     rates = weekly_ooc_rate(extract, weeks)
-    # The axis is at most ``weeks`` labels; it travels as one array-valued scalar subquery.
     axis = week_axis(rates).agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
-    grid = rates.select(*SERIES_KEYS).distinct().withColumn("ww", F.explode(axis))
-    filled = grid.join(rates, [*SERIES_KEYS, "ww"], "left")
+    filled = series_points(rates).select(*SERIES_KEYS, F.explode(axis).alias("ww"), "points")
+    point = F.col("points")[F.col("ww")]
+    filled = filled.select(
+        *SERIES_KEYS, "ww",
+        point["samples"].alias("samples"), point["ooc_count"].alias("ooc_count"), point["ooc_pct"].alias("ooc_pct"),
+    )
     limit = ooc_limit()
     above = (
         F.when((F.col("samples") == 0) & (F.col("ooc_count") > 0), True)
@@ -191,37 +207,32 @@ def ooc_rate_by_tool(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
 
 
 def ooc_consecutive_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
-    """Series above their limit in the latest week, with how many axis weeks in a row."""
+    """Series above their limit in the latest week, with how many axis weeks in a row.
+
+    Each gap-filled series holds exactly one point per axis week (at most ``weeks``), so its
+    points are gathered in week order and the streak is counted from the end with
+    ``aggregate``; a null or false week ends it.
+    """
     series = weekly_ooc_series(extract, DEFAULT_SITE, weeks)
-    # Position of each axis week, 1 = oldest; the axis has at most ``weeks`` rows.
-    axis = series.select("ww").distinct()
-    positions = axis.select(
-        "ww", F.row_number().over(_whole_axis_window()).alias("pos")
+    per = series.groupBy(*SERIES_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("ww", "above_limit", "ooc_pct"))).alias("pts")
     )
-    n = axis.select(F.count("*")).scalar()
-    flagged = series.join(F.broadcast(positions), "ww")
-    per_series = flagged.groupBy(*SERIES_KEYS).agg(
-        F.max(F.when(~F.coalesce(F.col("above_limit"), F.lit(False)), F.col("pos"))).alias("last_miss"),
-        F.max(F.when(F.col("pos") == n, F.col("above_limit"))).alias("latest_above"),
-        F.max(F.when(F.col("pos") == n, F.col("ooc_pct"))).alias("latest_pct"),
-    )
-    current = per_series.where(F.col("latest_above")).withColumn("start_pos", F.coalesce("last_miss", F.lit(0)) + 1)
-    return current.join(
-        F.broadcast(positions.withColumnRenamed("ww", "first_ww").withColumnRenamed("pos", "start_pos")),
-        "start_pos",
-    ).select(
-        *SERIES_KEYS,
-        (n - F.col("start_pos") + 1).cast("int").alias("streak"),
-        "first_ww",
-        "latest_pct",
-    )
-
+    start = F.struct(F.lit(0).alias("n"), F.lit(True).alias("open"))
 
-def _whole_axis_window():
-    from pyspark.sql import Window
+    def step(acc: Column, p: Column) -> Column:
+        go_on = acc["open"] & F.coalesce(p["above_limit"], F.lit(False))
+        return F.when(go_on, F.struct((acc["n"] + 1).alias("n"), F.lit(True).alias("open"))).otherwise(
+            F.struct(acc["n"].alias("n"), F.lit(False).alias("open"))
+        )
 
-    # The axis holds at most fifteen rows, so ordering it in one partition is harmless.
-    return Window.orderBy("ww")
+    streak = F.aggregate(F.reverse(F.col("pts")), start, step)["n"]
+    counted = per.select(*SERIES_KEYS, "pts", streak.alias("streak"))
+    return counted.where(F.col("streak") > 0).select(
+        *SERIES_KEYS,
+        F.col("streak").cast("int").alias("streak"),
+        F.element_at("pts", F.size("pts") - F.col("streak") + 1)["ww"].alias("first_ww"),
+        F.element_at("pts", -1)["ooc_pct"].alias("latest_pct"),
+    )
 
 
 def spc_extract_completeness(extract: DataFrame) -> DataFrame:
