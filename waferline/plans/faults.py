@@ -184,13 +184,15 @@ def repeat_fault_lots(
 ) -> DataFrame:
     """Lots with recent faults on two or more tools, with the sorted tool list.
 
-    Per lot, the tool set is bounded by the number of tools, so it is gathered as a set.
+    A fault instance belongs to one lot and tool, so faults per lot are summed from distinct
+    instances per (lot, tool); the per-lot tool list is bounded by the number of tools.
     """
     recent = fault_events.where(F.col("action_ts") >= since(as_of, lookback_days))
-    per_lot = recent.groupBy("lot_id").agg(
-        F.count_distinct("tool_id").alias("tools"),
-        F.count_distinct("instance_id").alias("faults"),
-        F.array_join(F.array_sort(F.collect_set("tool_id")), ",").alias("tool_list"),
+    per_tool = recent.groupBy("lot_id", "tool_id").agg(F.count_distinct("instance_id").alias("faults"))
+    per_lot = per_tool.groupBy("lot_id").agg(
+        F.count("tool_id").alias("tools"),
+        F.sum("faults").cast("bigint").alias("faults"),
+        F.array_join(F.array_sort(F.collect_list("tool_id")), ",").alias("tool_list"),
     )
     return per_lot.where(F.col("tools") >= 2)
 

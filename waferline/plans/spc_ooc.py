@@ -77,7 +77,11 @@ def axis_start(weeks: DataFrame, n: int = AXIS_WEEKS) -> Column:
 
 
 def latest_week(weeks: DataFrame) -> Column:
-    """Scalar subquery: the latest ``ww`` of a frame."""
+    """Scalar subquery: the latest ``ww`` of a frame (partial max per task, no shuffle).
+
+    The latest axis week is the latest week of the complete rows themselves, so callers
+    pass the complete rows rather than the rates built from them.
+    """
     return weeks.select(F.max("ww")).scalar()
 
 
@@ -160,7 +164,7 @@ def latest_week_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFra
     rates = weekly_ooc_rate(extract, weeks)
     limit = ooc_limit()
     return (
-        rates.where(F.col("ww") == latest_week(rates))
+        rates.where(F.col("ww") == latest_week(complete_rows(extract)))
         .withColumn("ooc_limit", limit)
         .where(is_breach(F.col("ooc_pct"), F.col("ooc_limit"), F.col("samples"), F.col("ooc_count")))
         .select(*RATE_COLUMNS, "ooc_limit")
@@ -175,11 +179,11 @@ def weekly_ooc_failed_charts(extract: DataFrame, site: str = DEFAULT_SITE, weeks
     rows stay repeated.
     """
     rows = complete_rows(extract)
-    rates = aggregate_rates(rows)
-    rates = rates.where(F.col("ww") >= axis_start(rates, weeks))
-    last = latest_week(rates)
+    last = latest_week(rows)
+    # Only the latest week matters here, and it always is on the axis.
+    rates = aggregate_rates(rows.where((F.col("ww") == last) & (F.col("fab") == site)))
     breached = (
-        rates.where((F.col("ww") == last) & (F.col("fab") == site))
+        rates
         .where(is_breach(F.col("ooc_pct"), ooc_limit(), F.col("samples"), F.col("ooc_count")))
         .select("area", "design_id", "chart_type")
     )
@@ -310,8 +314,7 @@ def weekly_spc_ooc_job(
     details = weekly_ooc_failed_charts(extract, site)
     if areas is not None:
         details = details.where(F.col("area").isin(list(areas)))
-    rates = aggregate_rates(complete_rows(extract))
-    tag = report_time_text(latest_week(rates), report_time)
+    tag = report_time_text(latest_week(complete_rows(extract)), report_time)
     details.withColumn("report_time", tag).write.mode("overwrite").partitionBy("area").parquet(f"{out}/breaches")
     return spark.read.parquet(f"{out}/series").select(*series.columns)
 
