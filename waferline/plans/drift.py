@@ -96,7 +96,9 @@ def register_readings_long(
         regs = {r: c for r, c in regs.items() if r in set(registers)}
     presence = column_presence(wide.select("design_id", *[c for cols in regs.values() for c in cols.values()]))
     rows = wide if keep is None else wide.where(keep)
-    joined = rows.join(presence, "design_id", "left")
+    # One row per design (a catalogue-sized dimension of flags), so it is broadcast: the wide
+    # table is never shuffled by design, however unevenly its rows fall on designs.
+    joined = rows.join(F.broadcast(presence), "design_id", "left")
     entries = []
     for reg, cols in regs.items():
         first, second = cols.get("r1"), cols.get("r2")

@@ -60,7 +60,8 @@ def lot_current_position(lot_status: DataFrame, route_steps: DataFrame) -> DataF
     """Current route, step and sequence number of every lot with a known position."""
     steps = trimmed_steps(route_steps)
     return lot_status.join(steps, "route_step_oid").select(
-        unpadded("lot_id").alias("lot_id"), "part_code", "design_id", "route_id", "route_state",
+        unpadded("lot_id").alias("lot_id"), unpadded("part_code").alias("part_code"),
+        unpadded("design_id").alias("design_id"), "route_id", unpadded("route_state").alias("route_state"),
         F.col("step_name").alias("current_step"), F.col("seq_no").alias("current_step_seq_no"),
     )
 
@@ -368,8 +369,8 @@ def lot_fault_and_spc_from_tables(spark: SparkSession, root: str) -> DataFrame:
 _LOTS = "('ZZ000001.1', 'ZZ000002.1', 'ZZ000003.1', 'ZZ000004.1', 'ZZ000005.1')"
 _MEAS = "(starts_with({c}, 'INSP') or starts_with({c}, 'REVIEW'))"
 
-LOT_CURRENT_POSITION_SQL = """select rtrim(l.lot_id) as lot_id, l.part_code, l.design_id, rtrim(r.route_id) as route_id,
-  r.route_state, rtrim(r.step_name) as current_step, r.seq_no as current_step_seq_no
+LOT_CURRENT_POSITION_SQL = """select rtrim(l.lot_id) as lot_id, rtrim(l.part_code) as part_code,
+  rtrim(l.design_id) as design_id, rtrim(r.route_id) as route_id, rtrim(r.route_state) as route_state, rtrim(r.step_name) as current_step, r.seq_no as current_step_seq_no
 from lot_status l join route_steps r on r.route_step_oid = l.route_step_oid"""
 
 LOT_STEP_STATUS_SQL = f"""with lots as (
