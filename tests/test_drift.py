@@ -59,3 +59,7 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, root):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, f"{key}: {got} is not a value of the group"
             assert min(abs(r - want_rank) for r in ranks) <= tol, (key, p, got)
+
+
+def test_register_trend_slope(spark, root, duck):
+    assert check_against_sql(m.register_trend_slope_from_tables(spark, root), duck, m.REGISTER_TREND_SLOPE_SQL) > 0

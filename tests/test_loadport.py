@@ -73,3 +73,7 @@ def test_validate_job_splits_clean_and_quarantine(spark, root, scratch):
     quarantined = spark.read.parquet(m.quarantine_table(out))
     assert clean + quarantined.count() == total == _events(spark, root).count()
     assert quarantined.where(F.size("errors") == 0).count() == 0
+
+
+def test_wafer_port_dwell(spark, root, duck):
+    assert check_against_sql(m.wafer_port_dwell_from_tables(spark, root), duck, m.WAFER_PORT_DWELL_SQL) > 0

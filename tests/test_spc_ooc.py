@@ -20,3 +20,8 @@ CASES = [
 def test_matches_reference_sql(spark, root, duck, fn, sql):
     n = check_against_sql(fn(read_table(spark, root, "spc_extract")), duck, sql)
     assert n > 0
+
+
+def test_chart_breach_recurrence(spark, root, duck):
+    assert check_against_sql(m.chart_breach_recurrence_from_tables(spark, root), duck,
+                             m.CHART_BREACH_RECURRENCE_SQL) > 0

@@ -274,6 +274,30 @@ def drift_breaches(drift: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> Da
     )
 
 
+def register_trend_slope(
+    drift: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, weeks: int = DEFAULT_WEEKS
+) -> DataFrame:
+    """Least-squares slope of each register's weekly overall mean across the lookback weeks.
+
+    Week positions run from 1 (oldest, Wn) to n (W1); ``slope`` is in register units per week
+    and ``slope_ms`` the slope of the mean shift (``ms`` per week), so a register drifting
+    toward its limit shows up before it crosses it. Registers with fewer than two weeks give
+    no row.
+    """
+    labels = lookback_weeks(as_of_date(as_of), weeks)
+    pos = F.create_map(*[x for i, w in enumerate(labels) for x in (F.lit(w), F.lit(float(weeks - i)))])
+    overall = drift.where(F.col("scope") == "overall").withColumn("pos", pos[F.col("ww")])
+    return (
+        overall.groupBy("design_id", "register_id")
+        .agg(
+            F.count("*").alias("n_weeks"),
+            F.regr_slope("mean", "pos").alias("slope"),
+            F.regr_slope("ms", "pos").alias("slope_ms"),
+        )
+        .where(F.col("n_weeks") >= 2)
+    )
+
+
 def drift_site_gap(drift: DataFrame, site_a: str = "FAB_A", site_b: str = "FAB_B") -> DataFrame:
     """Per design, register and week: the two sites' mean shift and sigma ratio side by side."""
     sites = drift.where((F.col("scope") == "site") & F.col("fab").isin(site_a, site_b))
@@ -372,6 +396,10 @@ def drift_breaches_from_tables(spark: SparkSession, root: str, as_of: str = DEFA
     return drift_breaches(param_drift_from_tables(spark, root, as_of, weeks), as_of)
 
 
+def register_trend_slope_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return register_trend_slope(param_drift_from_tables(spark, root))
+
+
 def drift_site_gap_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return drift_site_gap(param_drift_from_tables(spark, root))
 
@@ -463,6 +491,14 @@ select design_id, register_id, ww, scope, fab, n_values, mean, std, ms, sr, ms_l
   ms > ms_limit as above_ms_limit
 from d"""
 
+REGISTER_TREND_SLOPE_SQL = f"""with {_DRIFT_CTE},
+p as (select * from (values {", ".join(f"('{w}', {10 - i}.0)" for i, w in enumerate(
+    ['2026-04', '2026-03', '2026-02', '2026-01', '2025-52', '2025-51', '2025-50', '2025-49', '2025-48', '2025-47']))})
+  x(ww, pos))
+select design_id, register_id, count(*) as n_weeks, regr_slope(mean, pos) as slope, regr_slope(ms, pos) as slope_ms
+from d join p using (ww) where scope = 'overall'
+group by design_id, register_id having count(*) >= 2"""
+
 WAFER_PARAMS_QUALITY_SQL = """with u as (
   select * from wafer_params unpivot include nulls (v for column_name in (columns('^r[12]_[0-9]{5}$')))),
 c as (

@@ -108,6 +108,25 @@ def port_pair_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def wafer_port_dwell(events: DataFrame) -> DataFrame:
+    """Time wafers spend on a tool between their first and last load-port event, per tool and
+    day of arrival: wafers, mean and longest dwell in hours.
+
+    Per wafer and tool the span is a min/max aggregate (combined map-side), so repeated or
+    late events change nothing and a busy tool is summed from partials.
+    """
+    lp = events.where(
+        F.col("location_id").isin(list(LOAD_PORTS)) & F.col("lot_id").isNotNull() & F.col("substrate_id").isNotNull()
+    )
+    per_wafer = lp.groupBy("fab", "parent_equip_id", "lot_id", "substrate_id").agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")) / F.lit(3.6e9)
+    return per_wafer.groupBy("fab", "parent_equip_id", F.to_date("first_ts").alias("day")).agg(
+        F.count("*").alias("wafers"), F.avg(hours).alias("mean_dwell_hours"), F.max(hours).alias("max_dwell_hours")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # throughput
 
@@ -240,6 +259,10 @@ def loadport_transits_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return loadport_transits(_events(spark, root))
 
 
+def wafer_port_dwell_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return wafer_port_dwell(_events(spark, root))
+
+
 def port_pair_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return port_pair_counts(_events(spark, root))
 
@@ -302,6 +325,16 @@ from e join x on e.fab = x.fab and e.parent_equip_id = x.parent_equip_id and e.l
   and e.substrate_id = x.substrate_id
 group by e.fab, e.parent_equip_id, e.loc, x.loc"""
 
+WAFER_PORT_DWELL_SQL = """with w as (
+  select fab, parent_equip_id, lot_id, substrate_id, min(event_ts) as first_ts, max(event_ts) as last_ts
+  from equip_events
+  where location_id in ('LP1', 'LP2', 'LP3', 'LP4') and lot_id is not null and substrate_id is not null
+  group by fab, parent_equip_id, lot_id, substrate_id)
+select fab, parent_equip_id, cast(first_ts as date) as day, count(*) as wafers,
+  avg((epoch_us(last_ts) - epoch_us(first_ts)) / 3600000000.0) as mean_dwell_hours,
+  max((epoch_us(last_ts) - epoch_us(first_ts)) / 3600000000.0) as max_dwell_hours
+from w group by fab, parent_equip_id, cast(first_ts as date)"""
+
 TOOL_DAILY_WAFERS_SQL = """select fab, parent_equip_id, cast(event_ts as date) as day,
   count(distinct case when substrate_id is not null then lot_id || chr(1) || substrate_id end) as wafers,
   count(distinct lot_id) as lots, count(distinct event_id) as events

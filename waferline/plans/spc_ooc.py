@@ -239,6 +239,22 @@ def ooc_consecutive_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> Dat
     )
 
 
+def chart_breach_recurrence(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
+    """How often each chart series breached its limit over the axis weeks, to rank chronic charts.
+
+    Per series (every site): weeks with a rate, weeks above the limit, the last week above it
+    and the worst rate. Works on the gap-filled series, which stay partitioned by series.
+    """
+    series = weekly_ooc_series(extract, DEFAULT_SITE, weeks)
+    above = F.coalesce(F.col("above_limit"), F.lit(False))
+    return series.groupBy(*SERIES_KEYS).agg(
+        F.count("samples").alias("weeks_with_rates"),
+        F.count_if(above).alias("weeks_over"),
+        F.max(F.when(above, F.col("ww"))).alias("last_breach_ww"),
+        F.max("ooc_pct").alias("worst_pct"),
+    )
+
+
 def spc_extract_completeness(extract: DataFrame) -> DataFrame:
     """Per week (null week included): rows and samples lost to missing columns."""
     complete = F.lit(True)
@@ -364,6 +380,10 @@ def ooc_consecutive_breaches_from_tables(spark: SparkSession, root: str) -> Data
     return ooc_consecutive_breaches(read_table(spark, root, "spc_extract"))
 
 
+def chart_breach_recurrence_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return chart_breach_recurrence(read_table(spark, root, "spc_extract"))
+
+
 def spc_extract_completeness_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spc_extract_completeness(read_table(spark, root, "spc_extract"))
 
@@ -459,6 +479,12 @@ SNAPSHOT_SPC_EXTRACT_SQL = "select " + ", ".join(EXTRACT_COLUMNS) + " from spc_e
 
 WEEKLY_SPC_OOC_JOB_SQL = WEEKLY_OOC_SERIES_SQL
 
+CHART_BREACH_RECURRENCE_SQL = f"""with s as ({WEEKLY_OOC_SERIES_SQL})
+select fab, area, design_id, chart_type, count(samples) as weeks_with_rates,
+  count(*) filter (where coalesce(above_limit, false)) as weeks_over,
+  max(ww) filter (where coalesce(above_limit, false)) as last_breach_ww, max(ooc_pct) as worst_pct
+from s group by fab, area, design_id, chart_type"""
+
 SPC_EXTRACT_COMPLETENESS_SQL = """select ww, count(*) as rows,
   count(*) filter (where not (""" + " and ".join(f"{c} is not null" for c in EXTRACT_COLUMNS) + """)) as incomplete_rows,
   count(*) filter (where ooc_type is null and """ + " and ".join(
