@@ -80,16 +80,18 @@ def test_mean_shift_and_sigma_ratio(spark):
     assert one.std is None
 
 
+END_TIME_CASES = [("11/18/2022 3:18", 47, "2022-47"), ("12/30/2022 3:18", 1, "2023-01"), ("bad", 3, None),
+                  (None, 3, None)]
+
+
 def test_week_labels():
-    df_rows = [("11/18/2022 3:18", 47, "2022-47"), ("12/30/2022 3:18", 1, "2023-01"), ("bad", 3, None), (None, 3, None)]
     assert work_week_of(dt.date(2022, 12, 22)) == "2022-51" and work_week_of(dt.date(2022, 12, 25)) == "2022-52"
     assert sorted(lookback_weeks(dt.date(2022, 12, 29), 2)) == ["2022-50", "2022-51"]
     assert sorted(lookback_weeks(dt.date(2022, 12, 30), 2)) == ["2022-51", "2022-52"]
-    return df_rows
 
 
 def test_week_label_from_end_time(spark):
-    rows = test_week_labels()
+    rows = END_TIME_CASES
     df = spark.createDataFrame([(a, b) for a, b, _ in rows], "end_time string, ww_no int")
     got = [r[0] for r in df.select(week_label_from_end_time("end_time", "ww_no")).collect()]
     assert got == [c for _, _, c in rows]
