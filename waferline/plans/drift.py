@@ -314,11 +314,11 @@ def drift_site_gap(drift: DataFrame, site_a: str = "FAB_A", site_b: str = "FAB_B
     )
 
 
-def approx_register_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_register_quantiles(wide: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles per design, register and week.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error about n/accuracy), so
-    the cost does not grow with the size of a group.
+    ``percentile_approx`` keeps a bounded sketch per group (rank error at most n/accuracy, well
+    inside the 1% allowed), so the cost does not grow with the size of a group.
     """
     readings = register_readings_long(wide).where(F.col("ww").isNotNull())
     q = readings.groupBy("design_id", "register_id", "ww").agg(

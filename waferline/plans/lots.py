@@ -256,7 +256,7 @@ def step_cycle_times(lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
     )
 
 
-def approx_step_cycle_percentiles(lot_hist: DataFrame, route_steps: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_step_cycle_percentiles(lot_hist: DataFrame, route_steps: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile of cycle hours per step from a bounded quantile sketch."""
     q = timed_passages(lot_hist, route_steps).groupBy("step_name").agg(
         F.count("*").alias("passages"), F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("q")

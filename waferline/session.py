@@ -17,6 +17,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of Parquet input.
+
+    Scan splits of 256 MB; enough shuffle partitions that each holds about 256 MB before
+    adaptive execution coalesces small ones (and never fewer than twice the cores); skewed
+    join partitions are split by adaptive execution.
+    """
+    mb256 = 256 * 1024 * 1024
+    partitions = max(2 * executors_cores, input_bytes // mb256)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(mb256),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(mb256),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * mb256),
+        **RECOMMENDED_CONF,
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "waferline", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)
