@@ -131,7 +131,11 @@ def weekly_ooc_series(extract: DataFrame, site: str = DEFAULT_SITE, weeks: int =
     Gap filling needs no join: each series' points are gathered into a small map, and the
     axis (an array-valued scalar subquery of at most ``weeks`` labels) is exploded against it.
     """
-    rates = weekly_ooc_rate(extract, weeks)
+    return series_from_rates(weekly_ooc_rate(extract, weeks), site)
+
+
+def series_from_rates(rates: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """Gap-filled chart series from an axis-cut rate table (see ``weekly_ooc_series``)."""
     axis = week_axis(rates).agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
     filled = series_points(rates).select(*SERIES_KEYS, F.explode(axis).alias("ww"), "points")
     point = F.col("points")[F.col("ww")]
@@ -182,8 +186,18 @@ def weekly_ooc_failed_charts(extract: DataFrame, site: str = DEFAULT_SITE, weeks
     last = latest_week(rows)
     # Only the latest week matters here, and it always is on the axis.
     rates = aggregate_rates(rows.where((F.col("ww") == last) & (F.col("fab") == site)))
+    return _breach_details(rows, rates, last, site)
+
+
+def failed_charts_from_rates(rates: DataFrame, extract: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """Breach detail rows using an already computed rate table for the breach test."""
+    last = latest_week(rates)
+    return _breach_details(complete_rows(extract), rates.where(F.col("fab") == site), last, site)
+
+
+def _breach_details(rows: DataFrame, rates: DataFrame, last: Column, site: str) -> DataFrame:
     breached = (
-        rates
+        rates.where(F.col("ww") == last)
         .where(is_breach(F.col("ooc_pct"), ooc_limit(), F.col("samples"), F.col("ooc_count")))
         .select("area", "design_id", "chart_type")
     )
@@ -323,14 +337,16 @@ def weekly_spc_ooc_job(
     out = out or shared_path(spark, "weekly_spc_ooc", root)
     extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
     weekly_ooc_rate(extract).write.mode("overwrite").parquet(f"{out}/rates")
-    series = weekly_ooc_series(extract, site)
+    # Series and breach tests read the small written rate table instead of re-aggregating.
+    rates = spark.read.parquet(f"{out}/rates")
+    series = series_from_rates(rates, site)
     if areas is not None:
         series = series.where(F.col("area").isin(list(areas)))
     series.write.mode("overwrite").parquet(f"{out}/series")
-    details = weekly_ooc_failed_charts(extract, site)
+    details = failed_charts_from_rates(rates, extract, site)
     if areas is not None:
         details = details.where(F.col("area").isin(list(areas)))
-    tag = report_time_text(latest_week(complete_rows(extract)), report_time)
+    tag = report_time_text(latest_week(rates), report_time)
     details.withColumn("report_time", tag).write.mode("overwrite").partitionBy("area").parquet(f"{out}/breaches")
     return spark.read.parquet(f"{out}/series").select(*series.columns)
 
