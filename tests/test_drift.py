@@ -63,3 +63,19 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, root):
 
 def test_register_trend_slope(spark, root, duck):
     assert check_against_sql(m.register_trend_slope_from_tables(spark, root), duck, m.REGISTER_TREND_SLOPE_SQL) > 0
+
+
+def test_raw_test_headers_choose_the_same_columns(spark, root):
+    from pyspark.sql import functions as F
+
+    wide = _wide(spark, root)
+    # Raw headers as a test program writes them: two prefixes, dots and colons in the names.
+    prefixes = {"r1": "TEST 2", "r2": "TEST 9.1"}
+    renamed = wide.select([
+        F.col(c).alias(f"{prefixes[c[:2]]}::Wafer::({c[3:]}) NAME_0.88:Ohm(MEDIAN)") if c[:3] in ("r1_", "r2_")
+        else F.col(c) for c in wide.columns
+    ])
+    assert m.register_id_of_header("TEST 2::Wafer::(00101) RES_0.88:Ohm(MEDIAN)") == "00101"
+    a = m.register_readings_long(wide).collect()
+    b = m.register_readings_long(renamed, header_prefixes=["TEST 2", "TEST 9.1"]).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)

@@ -139,3 +139,17 @@ def test_unmatched_recipe_adds_a_null_row(spark):
     rows = lots.lot_step_status(lot_status, lot_hist, route_steps, equipment, recipe_links).collect()
     assert sorted(((r.process_id, r.recipe_id) for r in rows), key=str) == sorted([("RCP_A", "PRG_A"), (None, None)], key=str)
     assert {r.step_status for r in rows} == {"PENDING"} and rows[0].route_id == "RT1"
+
+
+def test_field_rules_cover_types_ranges_and_unknown_keys(spark):
+    from waferline.operators.validation import FieldRules, validate_records
+
+    # Made-up request rows: a number given as text, a JSON payload with an unexpected key.
+    df = spark.createDataFrame(
+        [("7", "A", '{"a": 1}'), ("x", "Z", '{"a": 1, "evil": 2}'), (None, "A", None)],
+        "n string, kind string, payload string",
+    )
+    rules = FieldRules(required=("n",), one_of={"kind": (("A", "B"), "kind")}, types={"n": ("int", "type:n")},
+                       known_keys={"payload": (("a",), "unknown_field")})
+    got = [(r.errors, r.valid) for r in validate_records(df, rules).collect()]
+    assert got == [([], True), (["kind", "type:n", "unknown_field"], False), (["missing:n"], False)]

@@ -150,3 +150,17 @@ def test_lead_lot_job_reads_watch_list_copy(spark, root, scratch):
     assert [tuple(r) for r in report.collect()] == [tuple(r) for r in want.collect()] or \
         sorted(map(str, report.collect())) == sorted(map(str, want.collect()))
     assert spark.read.parquet(f"{out}/watchlist").count() == spark.read.parquet(watch_path).count()
+
+
+def test_keyed_csv_files_align_differing_headers(spark, scratch):
+    from waferline.sources.files import read_keyed_csv_files
+
+    # Made-up measurement files of two designs with different register columns.
+    a, b = os.path.join(scratch, "D1.csv"), os.path.join(scratch, "D2.csv")
+    open(a, "wb").write(b"lot,TEST 2::W::(00101) R:Ohm(MEDIAN)\r\nL1,1.5\r\nL2,NaN\r\n")
+    open(b, "wb").write(b"lot,TEST 2::W::(00102) C:F(MEDIAN)\r\nL3,2.5\r\n")
+    df = read_keyed_csv_files(spark, {"D1": a, "D2": b}, "design_id")
+    r1, r2 = "TEST 2::W::(00101) R:Ohm(MEDIAN)", "TEST 2::W::(00102) C:F(MEDIAN)"
+    picked = df.select("design_id", "lot", F.col(f"`{r1}`"), F.col(f"`{r2}`"))
+    rows = sorted((tuple(r) for r in picked.collect()), key=str)
+    assert rows == sorted([("D1", "L1", "1.5", None), ("D1", "L2", None, None), ("D2", "L3", None, "2.5")], key=str)

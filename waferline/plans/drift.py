@@ -55,26 +55,51 @@ DRIFT_COLUMNS = (
 # the wide table
 
 
-def register_columns(wide: DataFrame) -> dict[str, dict[str, str]]:
-    """Register id -> {prefix: column name}, read from the schema (no data is touched)."""
+def register_id_of_header(header: str) -> str | None:
+    """The five characters after the first ``(`` of a test header, when they are digits.
+
+    ``TEST 2::Wafer::(00101) RES_0.88:Ohm(MEDIAN)`` -> ``00101``.
+    """
+    i = header.find("(")
+    rid = header[i + 1:i + 6] if i >= 0 else ""
+    return rid if len(rid) == 5 and rid.isdigit() else None
+
+
+def register_columns(wide: DataFrame, header_prefixes: Sequence[str] | None = None) -> dict[str, dict[str, str]]:
+    """Register id -> {"r1" | "r2": column name}, read from the schema (no data is touched).
+
+    Columns are named ``r1_NNNNN`` / ``r2_NNNNN``, or, with ``header_prefixes``, carry the raw
+    test headers ``<prefix>::<scope>::(NNNNN) <name>:<unit>(...)`` where the first prefix of
+    the list plays ``r1`` and the second ``r2``.
+    """
     out: dict[str, dict[str, str]] = {}
     for name in wide.columns:
         m = _REGISTER_COLUMN.match(name)
         if m:
             out.setdefault(m.group(2), {})[m.group(1)] = name
+            continue
+        for i, prefix in enumerate(header_prefixes or ()):
+            rid = register_id_of_header(name) if name.startswith(prefix + "::") else None
+            if rid and i < len(PREFIXES):
+                out.setdefault(rid, {}).setdefault(PREFIXES[i], name)
     return dict(sorted(out.items()))
 
 
+def _c(name: str) -> Column:
+    """A column by its exact name; raw test headers hold dots and colons."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def real_value(c: Column) -> Column:
     """Non-null and not NaN."""
     return c.isNotNull() & ~F.isnan(c)
 
 
-def column_presence(wide: DataFrame) -> DataFrame:
+def column_presence(wide: DataFrame, header_prefixes: Sequence[str] | None = None) -> DataFrame:
     """One row per design: for every register column, whether it holds a real value."""
-    regs = register_columns(wide)
+    regs = register_columns(wide, header_prefixes)
     aggs = [
-        F.max(real_value(F.col(col))).alias(f"has_{col}")
+        F.max(real_value(_c(col))).alias(f"has_{col}")
         for cols in regs.values()
         for col in cols.values()
     ]
@@ -82,7 +107,10 @@ def column_presence(wide: DataFrame) -> DataFrame:
 
 
 def register_readings_long(
-    wide: DataFrame, registers: Sequence[str] | None = None, keep: Column | None = None
+    wide: DataFrame,
+    registers: Sequence[str] | None = None,
+    keep: Column | None = None,
+    header_prefixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per reading and chosen register with a real value, labelled with its week.
 
@@ -91,10 +119,11 @@ def register_readings_long(
     ``keep`` filters the readings before unpivoting; the prefix choice still looks at every
     row of the design, so a filter never changes which column is read.
     """
-    regs = register_columns(wide)
+    regs = register_columns(wide, header_prefixes)
     if registers is not None:
         regs = {r: c for r, c in regs.items() if r in set(registers)}
-    presence = column_presence(wide.select("design_id", *[c for cols in regs.values() for c in cols.values()]))
+    chosen_cols = [c for cols in regs.values() for c in cols.values()]
+    presence = column_presence(wide.select("design_id", *[_c(c) for c in chosen_cols]), header_prefixes)
     rows = wide if keep is None else wide.where(keep)
     # One row per design (a catalogue-sized dimension of flags), so it is broadcast: the wide
     # table is never shuffled by design, however unevenly its rows fall on designs.
@@ -103,9 +132,9 @@ def register_readings_long(
     for reg, cols in regs.items():
         first, second = cols.get("r1"), cols.get("r2")
         if first and second:
-            value = F.when(F.col(f"has_{first}"), F.col(first)).otherwise(F.col(second))
+            value = F.when(_c(f"has_{first}"), _c(first)).otherwise(_c(second))
         else:
-            value = F.col(first or second)
+            value = _c(first or second)
         entries.append(F.struct(F.lit(reg).alias("register_id"), value.cast("double").alias("value")))
     if not entries:
         empty = F.array().cast("array<struct<register_id:string,value:double>>")

@@ -20,6 +20,7 @@ from ..functions.stats import delay_seconds
 from ..functions.text import rfc3986_encode, unpadded
 from ..functions.weeks import as_date
 from ..session import shared_path
+from ..sources.json import json_records, write_json_lines
 
 # Scope of the fault report: one facility and area (8-byte object ids, hex) and tool types.
 DEFAULT_FACILITY = "7A11C0DE0000F001"
@@ -150,22 +151,9 @@ def _report_rows(violations: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def timestamp_text(c: str | Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when there are fractional seconds."""
-    ts = F.col(c) if isinstance(c, str) else c
-    frac = F.date_format(ts, "SSSSSS")
-    return F.concat(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-    )
-
-
-def as_json_records(rows: DataFrame, timestamp_columns: Sequence[str] = ("action_ts",)) -> DataFrame:
-    """One JSON object text per row; nulls are kept as ``null`` with their key present."""
-    fields = [
-        (timestamp_text(c).alias(c) if c in timestamp_columns else F.col(c)) for c in rows.columns
-    ]
-    return rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
+def as_json_records(rows: DataFrame) -> DataFrame:
+    """Fault rows as JSON object texts (see ``sources.json``)."""
+    return json_records(rows)
 
 
 def fault_counts_by_tool_day(fault_events: DataFrame) -> DataFrame:
@@ -300,7 +288,7 @@ def fault_report_job(
     # The instance id is kept in the written table as the row key and final sort key.
     _report_rows(violations, base_url).write.mode("overwrite").parquet(f"{out}/report")
     written = spark.read.parquet(f"{out}/report")
-    as_json_records(written.select(*REPORT_COLUMNS)).write.mode("overwrite").text(f"{out}/json")
+    write_json_lines(written.select(*REPORT_COLUMNS), f"{out}/json")
     return written.orderBy(*report_order()).select(*REPORT_COLUMNS)
 
 

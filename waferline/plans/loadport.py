@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..functions.stats import delay_seconds
+from ..operators.validation import FieldRules, validate_records
 from ..session import shared_path
 from ..sources.csv import write_ordered_csv
 
@@ -203,26 +204,21 @@ def dedup_equip_events(events: DataFrame, out: str) -> DataFrame:
     return events.sparkSession.read.parquet(out).select(*EVENT_COLUMNS)
 
 
-def event_errors(
+def event_rules(
     sites: Sequence[str] = SITES, locations: Sequence[str] = (*LOAD_PORTS, *CHAMBERS), max_slot: int = 25
-) -> Column:
-    """Sorted distinct error codes of one event row; empty when the row is valid."""
-    required = ("event_id", "fab", "parent_equip_id", "location_id", "lot_id", "substrate_id", "slot_no", "event_ts")
-    checks = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required]
-    checks += [
-        F.when(F.col("location_id").isNotNull() & ~F.col("location_id").isin(list(locations)), F.lit("location")),
-        F.when(F.col("slot_no").isNotNull() & ~F.col("slot_no").between(1, max_slot), F.lit("slot")),
-        F.when(F.col("fab").isNotNull() & ~F.col("fab").isin(list(sites)), F.lit("fab")),
-        F.when(F.col("loaded_ts") < F.col("event_ts"), F.lit("order")),
-    ]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+) -> FieldRules:
+    """Field rules of the event feed."""
+    return FieldRules(
+        required=("event_id", "fab", "parent_equip_id", "location_id", "lot_id", "substrate_id", "slot_no", "event_ts"),
+        one_of={"location_id": (tuple(locations), "location"), "fab": (tuple(sites), "fab")},
+        ranges={"slot_no": (1, max_slot, "slot")},
+        ordered=(("event_ts", "loaded_ts", "order"),),
+    )
 
 
 def validate_events(events: DataFrame) -> DataFrame:
     """Every event with its error codes and a ``valid`` flag (no row is dropped)."""
-    return events.select(*EVENT_COLUMNS, event_errors().alias("errors")).withColumn(
-        "valid", F.size("errors") == 0
-    )
+    return validate_records(events.select(*EVENT_COLUMNS), event_rules())
 
 
 def validate_equip_events(events: DataFrame, out: str) -> DataFrame:

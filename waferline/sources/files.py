@@ -44,3 +44,37 @@ def write_keyed_file(df: DataFrame, base: str, key_col: str, key: str) -> str:
     path = key_folder(base, key_col, key)
     df.drop(key_col).coalesce(1).write.mode("overwrite").parquet(path)
     return path
+
+
+def read_keyed_csv_files(
+    spark: SparkSession,
+    paths_by_key: dict[str, str],
+    key_col: str,
+    missing_tokens: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read one headed Windows-1252 CSV per key and align their differing columns by name.
+
+    Each file keeps its own header; columns absent from a file are null there, and the key
+    becomes a column. All values stay text (decoded, missing-value tokens as null), to be
+    typed by the caller. One scan per key: keys are a short catalogue such as designs.
+    """
+    from functools import reduce
+
+    from .csv import MISSING_TOKENS, cp1252_from_latin1, cp1252_from_latin1_text, missing_to_null
+
+    tokens = MISSING_TOKENS if missing_tokens is None else missing_tokens
+    frames = []
+    for key, path in paths_by_key.items():
+        raw = (
+            spark.read.option("header", True).option("encoding", "ISO-8859-1").option("quote", '"')
+            .option("escape", '"').option("multiLine", True).csv(path)
+        )
+        cols = [
+            missing_to_null(cp1252_from_latin1(F.col("`" + c.replace("`", "``") + "`")), tokens)
+            .alias(cp1252_from_latin1_text(c))
+            for c in raw.columns
+        ]
+        frames.append(raw.select(*cols).withColumn(key_col, F.lit(key)))
+    if not frames:
+        raise ValueError("no files to read")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
