@@ -157,11 +157,16 @@ def as_json_records(rows: DataFrame) -> DataFrame:
 
 
 def fault_counts_by_tool_day(fault_events: DataFrame) -> DataFrame:
-    """Distinct faults, lots and data items per site, tool and day."""
-    return fault_events.groupBy(
-        "fab", unpadded("tool_id").alias("tool_id"), F.to_date("action_ts").alias("day")
-    ).agg(
-        F.count_distinct("instance_id").alias("faults"),
+    """Distinct faults, lots and data items per site, tool and day.
+
+    A fault instance has one lot and data item, so faults are first counted per (lot, item)
+    and summed; the two remaining distinct counts then run on that reduced table.
+    """
+    per_pair = fault_events.groupBy(
+        "fab", unpadded("tool_id").alias("tool_id"), F.to_date("action_ts").alias("day"), "lot_id", "data_item"
+    ).agg(F.count_distinct("instance_id").alias("faults"))
+    return per_pair.groupBy("fab", "tool_id", "day").agg(
+        F.sum("faults").cast("bigint").alias("faults"),
         F.count_distinct("lot_id").alias("lots"),
         F.count_distinct("data_item").alias("data_items"),
     )

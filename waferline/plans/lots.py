@@ -216,8 +216,14 @@ def new_watch_pairs(watch: DataFrame, previous_report: DataFrame) -> DataFrame:
 
 def spc_viol_weekly_trend(spc_viol: DataFrame) -> DataFrame:
     """Weekly SPC violations per site and type, with the samples and lots affected."""
-    rows = spc_viol.where(F.col("sample_date").isNotNull()).distinct()
-    return rows.groupBy("fab", "viol_type_id", work_week("sample_date").alias("ww")).agg(
+    rows = spc_viol.where(F.col("sample_date").isNotNull())
+    # Distinct rows first (the only columns the counts need), then the distinct counts run
+    # on that reduced table.
+    rows = rows.select(
+        "fab", "viol_type_id", work_week("sample_date").alias("ww"), "viol_type", "sample_id", "lot_id",
+        "viol_comment", "parameter_name", "meas_step",
+    ).distinct()
+    return rows.groupBy("fab", "viol_type_id", "ww").agg(
         F.max("viol_type").alias("viol_type"),
         # A struct is counted even when a field (such as the comment) is null.
         F.count_distinct(
