@@ -62,7 +62,10 @@ def test_report_job_writes_table_and_json(spark, root, scratch, duck):
     rows = m.fault_report_job(spark, root, out).collect()
     report = m.fault_violation_report_from_tables(spark, root).collect()
     assert [tuple(r) for r in rows] == [tuple(r) for r in report]
-    lines = [ln for f in glob.glob(os.path.join(out, "json", "part-*")) for ln in open(f, encoding="utf-8")]
+    from waferline.sources.versioned import current_path
+
+    json_dir = current_path(spark, os.path.join(out, "json"))
+    lines = [ln for f in glob.glob(os.path.join(json_dir, "part-*")) for ln in open(f, encoding="utf-8")]
     assert len(lines) == len(rows)
     assert {json.loads(ln)["link"] for ln in lines} == {r.link for r in rows}
 

@@ -10,6 +10,7 @@ from waferline.operators.codec import decode_cells, encode_cells
 from waferline.plans import cells, drift, lots, named, spc_ooc
 from waferline.sources.csv import read_cp1252_csv
 from waferline.sources.files import read_keyed_files, write_keyed_file
+from waferline.sources.versioned import current_path, read_current
 
 from .compare import assert_same_rows, check_against_sql
 
@@ -18,7 +19,7 @@ def test_snapshot_is_a_frozen_copy(spark, root, duck, scratch):
     out = os.path.join(scratch, "snap")
     copy = spc_ooc.snapshot_spc_extract_from_tables(spark, root, out)
     check_against_sql(copy, duck, spc_ooc.SNAPSHOT_SPC_EXTRACT_SQL)
-    assert spark.read.parquet(out).count() == copy.count()
+    assert read_current(spark, out).count() == copy.count()
 
 
 def test_weekly_job_writes_all_outputs_and_replaces_them(spark, root, duck, scratch):
@@ -26,8 +27,8 @@ def test_weekly_job_writes_all_outputs_and_replaces_them(spark, root, duck, scra
     for _ in range(2):
         series = spc_ooc.weekly_spc_ooc_job(spark, root, out)
     check_against_sql(series, duck, spc_ooc.WEEKLY_SPC_OOC_JOB_SQL)
-    check_against_sql(spark.read.parquet(f"{out}/rates"), duck, spc_ooc.WEEKLY_OOC_RATE_SQL)
-    details = spark.read.parquet(f"{out}/breaches")
+    check_against_sql(read_current(spark, f"{out}/rates"), duck, spc_ooc.WEEKLY_OOC_RATE_SQL)
+    details = read_current(spark, f"{out}/breaches")
     failed = spc_ooc.weekly_ooc_failed_charts(read_table(spark, root, "spc_extract"))
     assert details.count() == failed.count()
     latest = duck.execute(f"select max(ww) from ({spc_ooc.WEEKLY_OOC_RATE_SQL})").fetchall()[0][0]
@@ -59,7 +60,7 @@ def test_param_drift_job_labels_and_run_record(spark, root, duck, scratch):
     out = os.path.join(scratch, "drift")
     rows = drift.param_drift_job(spark, root, out)
     check_against_sql(rows, duck, drift.PARAM_DRIFT_JOB_SQL)
-    run = spark.read.json(f"{out}/run").first()
+    run = spark.read.json(current_path(spark, f"{out}/run")).first()
     assert run.as_of == "2026-01-29" and run.weeks[0] == "2026-04" and len(run.weeks) == 10
     none = drift.param_drift_job(spark, root, os.path.join(scratch, "drift_none"), designs=["NO_SUCH"])
     assert none.count() == 0
@@ -149,7 +150,7 @@ def test_lead_lot_job_reads_watch_list_copy(spark, root, scratch):
     want = lots.lead_lot_status_from_tables(spark, root)
     assert [tuple(r) for r in report.collect()] == [tuple(r) for r in want.collect()] or \
         sorted(map(str, report.collect())) == sorted(map(str, want.collect()))
-    assert spark.read.parquet(f"{out}/watchlist").count() == spark.read.parquet(watch_path).count()
+    assert read_current(spark, f"{out}/watchlist").count() == spark.read.parquet(watch_path).count()
 
 
 def test_keyed_csv_files_align_differing_headers(spark, scratch):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from waferline.catalog import read_table
 from waferline.plans import loadport as m
+from waferline.sources.versioned import current_path
 
 from .compare import assert_same_rows, check_against_sql
 
@@ -48,19 +49,21 @@ def test_approx_wafers_within_tolerance(spark, root):
 def test_export_writes_one_headed_crlf_file(spark, root, scratch):
     transits = m.loadport_transits(_events(spark, root))
     out = os.path.join(scratch, "export")
-    m.loadport_export(transits, out)
-    files = glob.glob(os.path.join(out, "part-*.csv"))
+    first = m.loadport_export(transits, out)
+    assert current_path(spark, out) == first
+    files = glob.glob(os.path.join(first, "part-*.csv"))
     assert len(files) == 1
     data = open(files[0], "rb").read()
     lines = data.split(b"\r\n")
     assert lines[0] == b",".join(h.encode() for h in m.EXPORT_HEADER)
-    back = spark.read.option("header", True).option("lineSep", "\r\n").csv(out)
+    back = spark.read.option("header", True).option("lineSep", "\r\n").csv(first)
     back = back.select([F.col(h).alias(c) for c, h in zip(m.TRANSIT_COLUMNS, m.EXPORT_HEADER)])
     back = back.withColumn("slot_no", F.col("slot_no").cast("bigint"))
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in transits.collect()])
-    # Rewriting replaces the file instead of adding another one.
-    m.loadport_export(transits.limit(0), out)
-    files = glob.glob(os.path.join(out, "part-*.csv"))
+    # A new export replaces the current file; the earlier one stays readable.
+    second = m.loadport_export(transits.limit(0), out)
+    assert current_path(spark, out) == second != first
+    files = glob.glob(os.path.join(second, "part-*.csv"))
     assert len(files) == 1
     assert open(files[0], "rb").read().strip() == b",".join(h.encode() for h in m.EXPORT_HEADER)
 
@@ -69,8 +72,9 @@ def test_validate_job_splits_clean_and_quarantine(spark, root, scratch):
     out = os.path.join(scratch, "validated")
     rows = m.validate_equip_events(_events(spark, root), out)
     total = rows.count()
-    clean = spark.read.parquet(m.clean_table(out)).count()
-    quarantined = spark.read.parquet(m.quarantine_table(out))
+    version = current_path(spark, out)
+    clean = spark.read.parquet(m.clean_table(version)).count()
+    quarantined = spark.read.parquet(m.quarantine_table(version))
     assert clean + quarantined.count() == total == _events(spark, root).count()
     assert quarantined.where(F.size("errors") == 0).count() == 0
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..session import shared_path
+from ..sources.versioned import publish, publish_and_read
 from ..functions.stats import mean_shift, sigma_ratio
 from ..functions.text import two_decimals
 from ..functions.weeks import as_date, lookback_weeks, week_label_from_end_time
@@ -371,8 +372,8 @@ def param_drift_job(
     """The parameter-monitoring report for the requested designs.
 
     Reads the measurements and targets of those designs (the design filter reaches the scans),
-    writes the labelled drift table partitioned by design under ``out/drift`` (replacing the
-    previous run) and records ``as_of`` and the week list in ``out/run``. A design without
+    publishes the labelled drift table partitioned by design as the current version of
+    ``out/drift`` and records ``as_of`` and the week list in ``out/run``. A design without
     rows in the lookback simply has no rows.
     """
     out = out or shared_path(spark, "param_drift", root)
@@ -382,14 +383,13 @@ def param_drift_job(
         wide = wide.where(F.col("design_id").isin(list(designs)))
         targets = targets.where(F.col("design_id").isin(list(designs)))
     report = drift_report(param_drift(wide, targets, as_of, weeks))
-    report.write.mode("overwrite").partitionBy("design_id").parquet(f"{out}/drift")
+    written = publish_and_read(report, f"{out}/drift", partition_by="design_id")
     run = spark.createDataFrame(
         [(str(as_of_date(as_of)), lookback_weeks(as_of_date(as_of), weeks), list(designs) if designs else None)],
         "as_of string, weeks array<string>, designs array<string>",
     )
-    run.write.mode("overwrite").json(f"{out}/run")
-    # The schema is given because an empty report writes no data file to infer it from.
-    return spark.read.schema(report.schema).parquet(f"{out}/drift").select(*report.columns)
+    publish(run, f"{out}/run", lambda df, path: df.write.mode("errorifexists").json(path))
+    return written
 
 
 # ---------------------------------------------------------------------------------------

@@ -21,6 +21,7 @@ from ..functions.text import rfc3986_encode, unpadded
 from ..functions.weeks import as_date
 from ..session import shared_path
 from ..sources.json import json_records, write_json_lines
+from ..sources.versioned import publish, publish_and_read
 
 # Scope of the fault report: one facility and area (8-byte object ids, hex) and tool types.
 DEFAULT_FACILITY = "7A11C0DE0000F001"
@@ -283,17 +284,17 @@ def fault_report_job(
 ) -> DataFrame:
     """The daily fault report: tool list from equipment, scoped faults, report rows.
 
-    Writes ``out/report`` (Parquet) and ``out/json`` (one JSON object per line), replacing
-    earlier runs, and returns the report rows in report order.
+    Publishes new versions of ``out/report`` (Parquet) and ``out/json`` (one JSON object per
+    line), which replace earlier runs as the current outputs, and returns the report rows in
+    report order.
     """
     out = out or shared_path(spark, "fault_report", root)
     equipment, faults, actions = _tables(spark, root)
     tools = active_equipment(equipment, ordered=False)
     violations = fault_violations(faults, actions, tools, as_of, lookback_days, ordered=False)
     # The instance id is kept in the written table as the row key and final sort key.
-    _report_rows(violations, base_url).write.mode("overwrite").parquet(f"{out}/report")
-    written = spark.read.parquet(f"{out}/report")
-    write_json_lines(written.select(*REPORT_COLUMNS), f"{out}/json")
+    written = publish_and_read(_report_rows(violations, base_url), f"{out}/report")
+    publish(written.select(*REPORT_COLUMNS), f"{out}/json", write_json_lines)
     return written.orderBy(*report_order()).select(*REPORT_COLUMNS)
 
 

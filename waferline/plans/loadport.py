@@ -19,6 +19,7 @@ from ..functions.stats import delay_seconds
 from ..operators.validation import FieldRules, validate_records
 from ..session import shared_path
 from ..sources.csv import write_ordered_csv
+from ..sources.versioned import publish, publish_and_read
 
 EVENT_COLUMNS = (
     "event_id", "fab", "parent_equip_id", "equip_id", "location_id", "step_name", "recipe",
@@ -199,9 +200,8 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 
 def dedup_equip_events(events: DataFrame, out: str) -> DataFrame:
-    """Write the de-duplicated feed to ``out`` (replacing it) and return the written table."""
-    dedup_events(events).write.mode("overwrite").parquet(out)
-    return events.sparkSession.read.parquet(out).select(*EVENT_COLUMNS)
+    """Publish the de-duplicated feed as the new version of the table at ``out`` and return it."""
+    return publish_and_read(dedup_events(events).select(*EVENT_COLUMNS), out)
 
 
 def event_rules(
@@ -222,25 +222,30 @@ def validate_events(events: DataFrame) -> DataFrame:
 
 
 def validate_equip_events(events: DataFrame, out: str) -> DataFrame:
-    """Split the feed in one pass: ``out/valid=true`` is the clean table and ``out/valid=false``
-    the quarantine with each row's errors. Returns all checked rows as written."""
-    checked = validate_events(events)
-    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
-    return events.sparkSession.read.schema(checked.schema).parquet(out).select(*EVENT_COLUMNS, "errors", "valid")
+    """Split the feed in one pass into a new published version under ``out``: its
+    ``valid=true`` folder is the clean table and ``valid=false`` the quarantine with each
+    row's errors. Returns all checked rows as written."""
+    return publish_and_read(validate_events(events), out, partition_by="valid")
 
 
-def clean_table(out: str) -> str:
-    return f"{out}/valid=true"
+def clean_table(version: str) -> str:
+    """The clean table of one published validation version."""
+    return f"{version}/valid=true"
 
 
-def quarantine_table(out: str) -> str:
-    return f"{out}/valid=false"
+def quarantine_table(version: str) -> str:
+    """The quarantine of one published validation version."""
+    return f"{version}/valid=false"
 
 
 def loadport_export(transits: DataFrame, out: str) -> str:
-    """Write transits as one headed CSV (CRLF, quoted only when needed), replacing ``out``."""
+    """Publish transits as one headed CSV (CRLF, quoted only when needed) under ``out``.
+
+    Each export is a new version folder holding one file; publishing it makes it the current
+    export in place of the previous one. Returns the new folder.
+    """
     header = transits.select([F.col(c).alias(h) for c, h in zip(TRANSIT_COLUMNS, EXPORT_HEADER)])
-    return write_ordered_csv(header, out, order=["LotId", "SLOT_NO"])
+    return publish(header, out, lambda df, path: write_ordered_csv(df, path, order=["LotId", "SLOT_NO"]))
 
 
 # ---------------------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..sources.snapshot import snapshot
+from ..sources.versioned import publish_and_read
 from ..functions.text import padded_in, unpadded
 from ..functions.weeks import work_week
 
@@ -309,13 +310,12 @@ def lead_lot_report_job(spark: SparkSession, root: str, watchlist: str, out: str
     """The lead-lot report from a shared watch list of ``(lot_id, meas_step)`` pairs.
 
     The shared list is first copied to ``out/watchlist`` and read from there, so edits to
-    the shared list during the run cannot change it. The report is written to ``out/report``
-    (replacing the previous one) and returned in report order.
+    the shared list during the run cannot change it. The report is published as the current
+    version of ``out/report`` and returned in report order.
     """
     watch = snapshot(spark.read.parquet(watchlist), f"{out}/watchlist")
     report = lead_lot_status(*_t(spark, root, *STATUS_TABLES, "spc_viol"), lot_ids=None, watch=watch)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report").orderBy("lot_id", "meas_step_seq_no")
+    return publish_and_read(report, f"{out}/report").orderBy("lot_id", "meas_step_seq_no")
 
 
 # ---------------------------------------------------------------------------------------

@@ -24,7 +24,7 @@ from ..functions.text import half_even_hundredths, percent_label
 from ..operators.html import html_table_rows
 from ..session import shared_path
 from ..sources.snapshot import snapshot
-from ..sources.versioned import publish, read_current
+from ..sources.versioned import publish, publish_and_read, read_current
 
 EXTRACT_COLUMNS = (
     "ww", "fab", "area", "chart_type", "chart_id", "design_id",
@@ -330,25 +330,24 @@ def weekly_spc_ooc_job(
     areas: Sequence[str] | None = None,
     report_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """The weekly SPC task: freeze the extract, then write rates, chart series and per-area
-    breach details under ``out`` (each replacing the previous run). Returns the chart series
-    of the requested areas as written.
+    """The weekly SPC task: freeze the extract, then publish rates, chart series and per-area
+    breach details under ``out``; each run's outputs become the current versions in place of
+    the previous run's. Returns the chart series of the requested areas as written.
     """
     out = out or shared_path(spark, "weekly_spc_ooc", root)
     extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
-    weekly_ooc_rate(extract).write.mode("overwrite").parquet(f"{out}/rates")
     # Series and breach tests read the small written rate table instead of re-aggregating.
-    rates = spark.read.parquet(f"{out}/rates")
+    rates = publish_and_read(weekly_ooc_rate(extract), f"{out}/rates")
     series = series_from_rates(rates, site)
     if areas is not None:
         series = series.where(F.col("area").isin(list(areas)))
-    series.write.mode("overwrite").parquet(f"{out}/series")
+    written = publish_and_read(series, f"{out}/series")
     details = failed_charts_from_rates(rates, extract, site)
     if areas is not None:
         details = details.where(F.col("area").isin(list(areas)))
     tag = report_time_text(latest_week(rates), report_time)
-    details.withColumn("report_time", tag).write.mode("overwrite").partitionBy("area").parquet(f"{out}/breaches")
-    return spark.read.parquet(f"{out}/series").select(*series.columns)
+    publish_and_read(details.withColumn("report_time", tag), f"{out}/breaches", partition_by="area")
+    return written
 
 
 def html_report_tables(extract: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:

@@ -40,9 +40,9 @@ def read_keyed_files(
 
 
 def write_keyed_file(df: DataFrame, base: str, key_col: str, key: str) -> str:
-    """Write one key's rows (without the key column) as that key's file, replacing it."""
+    """Write one key's rows (without the key column) as that key's new file."""
     path = key_folder(base, key_col, key)
-    df.drop(key_col).coalesce(1).write.mode("overwrite").parquet(path)
+    df.drop(key_col).coalesce(1).write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -37,6 +37,6 @@ def json_records(rows: DataFrame, column: str = "record") -> DataFrame:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> str:
-    """Write one JSON object per line (replacing ``path``), in parallel part files."""
-    json_records(rows).write.mode("overwrite").text(path)
+    """Write one JSON object per line into the new folder ``path``, in parallel part files."""
+    json_records(rows).write.mode("errorifexists").text(path)
     return path
