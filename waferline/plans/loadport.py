@@ -166,13 +166,31 @@ def daily_wafer_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
-def approx_tool_daily_wafers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct wafers per tool and day from the sketches: one pass, no distinct."""
-    return daily_wafer_sketches(events, lg_config_k).select(
+def refresh_wafer_sketches(stored: DataFrame | None, new_events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Fold newly arrived events into stored daily sketches.
+
+    Only the new events are sketched; their sketches are merged with the stored ones of the
+    same tool and day (``hll_union_agg``), so a late event of an old day still counts and a
+    wafer seen in both parts counts once.
+    """
+    fresh = daily_wafer_sketches(new_events, lg_config_k)
+    both = fresh if stored is None else stored.unionByName(fresh)
+    return both.groupBy("fab", "parent_equip_id", "day").agg(
+        F.hll_union_agg("wafer_sketch", True).alias("wafer_sketch")
+    )
+
+
+def sketch_estimates(sketches: DataFrame) -> DataFrame:
+    return sketches.select(
         "fab", "parent_equip_id", "day", F.hll_sketch_estimate("wafer_sketch").alias("wafers_est")
     )
 
 
+def approx_tool_daily_wafers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct wafers per tool and day from the sketches: one pass, no distinct."""
+    return sketch_estimates(daily_wafer_sketches(events, lg_config_k))
+
+
 # ---------------------------------------------------------------------------------------
 # feed hygiene
 
