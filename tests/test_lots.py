@@ -49,3 +49,7 @@ def test_approx_cycle_percentiles_within_one_percent_of_rank(spark, root):
         for p, got in ((0.5, approx[k].p50_hours), (0.9, approx[k].p90_hours)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= tol
+
+
+def test_lot_route_cycle(spark, root, duck):
+    assert check_against_sql(m.lot_route_cycle_from_tables(spark, root), duck, m.LOT_ROUTE_CYCLE_SQL) > 0

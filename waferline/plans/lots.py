@@ -271,6 +271,29 @@ def approx_step_cycle_percentiles(lot_hist: DataFrame, route_steps: DataFrame, a
     return q.select("step_name", "passages", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
 
 
+def lot_route_cycle(lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
+    """Per lot and route: passages, first track-in, last track-out and hours on the route.
+
+    Passages are distinct ``hist_oid`` values; ``last_tracked_out`` and ``hours`` are null while
+    any passage of the lot on that route is still pending. Route steps are a fixed dimension;
+    the per-lot grouping combines partial minima and maxima before the shuffle.
+    """
+    steps = route_steps.select("route_step_oid", unpadded("route_id").alias("route_id"))
+    rows = passages(lot_hist).join(steps, "route_step_oid")
+    per = rows.groupBy(unpadded("lot_id").alias("lot_id"), "route_id").agg(
+        F.count("*").alias("passages"),
+        F.min("tracked_in").alias("first_tracked_in"),
+        F.max("tracked_out").alias("max_out"),
+        F.count_if(F.col("tracked_out").isNull()).alias("pending"),
+    )
+    last_out = F.when(F.col("pending") == 0, F.col("max_out"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("first_tracked_in"), last_out) / F.lit(3.6e9)
+    return per.select(
+        "lot_id", "route_id", "passages", "first_tracked_in", last_out.alias("last_tracked_out"),
+        hours.alias("hours"),
+    )
+
+
 def tool_wip_counts(lot_hist: DataFrame) -> DataFrame:
     """Open passages (tracked in, not out) per tool, with lots and the oldest track-in."""
     open_ = passages(lot_hist.where(F.col("tracked_out").isNull() & F.col("equip_id").isNotNull()))
@@ -361,6 +384,10 @@ def approx_step_cycle_percentiles_from_tables(spark: SparkSession, root: str) ->
     return approx_step_cycle_percentiles(*_t(spark, root, "lot_hist", "route_steps"))
 
 
+def lot_route_cycle_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return lot_route_cycle(*_t(spark, root, "lot_hist", "route_steps"))
+
+
 def tool_wip_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return tool_wip_counts(read_table(spark, root, "lot_hist"))
 
@@ -462,6 +489,18 @@ STEP_CYCLE_TIMES_SQL = f"""{_TIMED}
 select step_name, equip_id, count(*) as passages, avg(hours) as mean_hours, max(hours) as max_hours
 from t group by step_name, equip_id"""
 
+LOT_ROUTE_CYCLE_SQL = """with p as (select distinct hist_oid, lot_id, route_step_oid, tracked_in, tracked_out from lot_hist),
+g as (
+  select rtrim(p.lot_id) as lot_id, rtrim(r.route_id) as route_id, count(*) as passages,
+    min(p.tracked_in) as first_tracked_in, max(p.tracked_out) as max_out,
+    count(*) filter (where p.tracked_out is null) as pending
+  from p join route_steps r on r.route_step_oid = p.route_step_oid
+  group by rtrim(p.lot_id), rtrim(r.route_id))
+select lot_id, route_id, passages, first_tracked_in,
+  case when pending = 0 then max_out end as last_tracked_out,
+  case when pending = 0 then (epoch_us(max_out) - epoch_us(first_tracked_in)) / 3600000000.0 end as hours
+from g"""
+
 TOOL_WIP_COUNTS_SQL = """with o as (select distinct hist_oid, lot_id, equip_id, tracked_in from lot_hist
   where tracked_out is null and equip_id is not null)
 select equip_id, count(*) as open_passages, count(distinct rtrim(lot_id)) as lots, min(tracked_in) as oldest_tracked_in
