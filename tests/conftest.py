@@ -67,3 +67,15 @@ def duck(root):
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="waferline-test-")
+
+
+_DUCKS = {}
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data(request):
+    """(folder, DuckDB views) for the regular tables and for the copy with nulls and repeats."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if folder not in _DUCKS:
+        _DUCKS[folder] = duck_for(folder)
+    return folder, _DUCKS[folder]

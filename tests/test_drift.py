@@ -26,7 +26,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_matches_reference_sql(spark, root, duck, name):
+def test_matches_reference_sql(spark, data, name):
+    root, duck = data
     build, sql = CASES[name]
     assert check_against_sql(build(spark, root), duck, sql) > 0
 

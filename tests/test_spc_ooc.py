@@ -17,7 +17,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, duck, fn, sql):
+def test_matches_reference_sql(spark, data, fn, sql):
+    root, duck = data
     n = check_against_sql(fn(read_table(spark, root, "spc_extract")), duck, sql)
     assert n > 0
 
