@@ -335,7 +335,10 @@ def weekly_spc_ooc_job(
     the previous run's. Returns the chart series of the requested areas as written.
     """
     out = out or shared_path(spark, "weekly_spc_ooc", root)
-    extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
+    # The report only ever reads complete rows of the axis weeks, so only that slice is
+    # frozen: fifteen weeks instead of the whole history, and the axis is unchanged by it.
+    source = complete_rows(read_table(spark, root, "spc_extract"))
+    extract = snapshot(source.where(F.col("ww") >= axis_start(source)), f"{out}/extract_snapshot")
     # Series and breach tests read the small written rate table instead of re-aggregating.
     rates = publish_and_read(weekly_ooc_rate(extract), f"{out}/rates")
     series = series_from_rates(rates, site)
