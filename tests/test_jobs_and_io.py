@@ -115,6 +115,8 @@ def test_codec_round_trip_and_refusal(spark, root):
 def test_html_fragments_escape_values(spark, root):
     frags = spc_ooc.html_report_tables_from_tables(spark, root)
     heads = frags.where("part = 0").collect()
+    assert all(r.html.startswith("<table><tr><th>") for r in heads)
+    assert frags.where("part = 2").count() == len(heads)
     areas = {r.area for r in spc_ooc.weekly_ooc_failed_charts(read_table(spark, root, "spc_extract")).collect()}
     assert {r.area for r in heads} == areas
     from waferline.operators.html import html_table_rows

@@ -27,13 +27,18 @@ def _cells(tag: str, values) -> F.Column:
 
 
 def html_table_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fragments ``(keys..., part, html)``: ``part`` 0 is the header row, 1 the body rows.
+    """Fragments ``(keys..., part, html)`` of one table per key: ``part`` 0 opens the table
+    with its header row, 1 is one body row per report row, 2 closes the table.
 
     Every value is HTML-escaped; nulls render as empty cells. Body fragments keep the report
-    columns, so callers order them with the report's own sort keys.
+    columns (``sort_<column>``), so callers order them with the report's own sort keys;
+    joining a key's fragments by part and that order gives its table.
     """
-    header = _cells("th", [F.lit(html_escape_text(c)) for c in columns])
-    heads = df.select(*keys).distinct().select(*keys, F.lit(0).alias("part"), header.alias("html"))
+    header = F.concat(F.lit(TABLE_OPEN), _cells("th", [F.lit(html_escape_text(c)) for c in columns]))
+    keyed = df.select(*keys).distinct()
+    heads = keyed.select(*keys, F.lit(0).alias("part"), header.alias("html")).unionByName(
+        keyed.select(*keys, F.lit(2).alias("part"), F.lit(TABLE_CLOSE).alias("html"))
+    )
     body = df.select(
         *keys, F.lit(1).alias("part"),
         _cells("td", [html_escape(F.col(c).cast("string")) for c in columns]).alias("html"),
