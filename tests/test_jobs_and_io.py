@@ -167,3 +167,18 @@ def test_keyed_csv_files_align_differing_headers(spark, scratch):
     picked = df.select("design_id", "lot", F.col(f"`{r1}`"), F.col(f"`{r2}`"))
     rows = sorted((tuple(r) for r in picked.collect()), key=str)
     assert rows == sorted([("D1", "L1", "1.5", None), ("D1", "L2", None, None), ("D2", "L3", None, "2.5")], key=str)
+
+
+def test_sql_templates_bind_values(spark, root):
+    from waferline.plans import loadport
+
+    params = dict(site="FAB_A", tools=list(loadport.DEFAULT_REQUEST["tools"]), start="2025-10-01", end="2025-12-30",
+                  entrances=["LP1", "LP2"], exits=["LP3", "LP4"])
+    got = named.run_sql_template(spark, root, "loadport_transits", **params)
+    want = loadport.loadport_transits_from_tables(spark, root)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    # A value with quotes is matched literally, never read as SQL.
+    odd = named.run_sql_template(spark, root, "lot_spc_violations", lot_ids=["x' or '1'='1"], meas_steps=["INSP"])
+    assert odd.count() == 0
+    with pytest.raises(ValueError):
+        named.run_sql_template(spark, root, "lot_spc_violations", lot_ids=["A"])

@@ -73,6 +73,50 @@ def run_named_query(spark: SparkSession, root: str, name: str, **params) -> Data
     return fn(spark, root, **params)
 
 
+# SQL text of the named queries, with parameter markers bound by value (never formatted
+# in) and ``{table}`` placeholders for the DataFrames they read.
+SQL_TEMPLATES: dict[str, tuple[str, tuple[str, ...], tuple[str, ...]]] = {
+    "loadport_transits": (
+        """with base as (
+             select * from {equip_events}
+             where fab = :site and array_contains(:tools, parent_equip_id)
+               and event_ts >= cast(cast(:start as date) as timestamp_ntz)
+               and event_ts <= cast(cast(:end as date) as timestamp_ntz)),
+           x as (select distinct lot_id, substrate_id, location_id as location_exit from base
+                 where array_contains(:exits, location_id))
+           select distinct e.equip_id, e.parent_equip_id, e.location_id as location_enter, x.location_exit,
+             e.step_name, e.recipe, e.design_id, e.lot_id, e.substrate_id, e.slot_no
+           from base e join x on e.lot_id = x.lot_id and e.substrate_id = x.substrate_id
+           where array_contains(:entrances, e.location_id)""",
+        ("site", "tools", "start", "end", "entrances", "exits"),
+        ("equip_events",),
+    ),
+    "lot_spc_violations": (
+        """select distinct rtrim(lot_id) as lot_id, rtrim(meas_step) as meas_step, parameter_name, sample_date,
+             viol_comment, viol_type, viol_desc
+           from {spc_viol}
+           where viol_type is not null and array_contains(:lot_ids, rtrim(lot_id))
+             and array_contains(:meas_steps, rtrim(meas_step))""",
+        ("lot_ids", "meas_steps"),
+        ("spc_viol",),
+    ),
+}
+
+
+def run_sql_template(spark: SparkSession, root: str, name: str, **params) -> DataFrame:
+    """Run a named SQL text with its parameters bound as typed values (lists as arrays)."""
+    if name not in SQL_TEMPLATES:
+        raise KeyError(f"unknown query {name!r}; known: {', '.join(sorted(SQL_TEMPLATES))}")
+    text, wanted, tables = SQL_TEMPLATES[name]
+    unknown = sorted(set(params) - set(wanted))
+    missing = sorted(set(wanted) - set(params))
+    if unknown or missing:
+        raise ValueError(f"{name}: unknown parameter(s) {unknown}, missing parameter(s) {missing}")
+    args = {k: (list(v) if isinstance(v, (list, tuple)) else v) for k, v in params.items()}
+    frames = {t: read_table(spark, root, t) for t in tables}
+    return spark.sql(text, args=args, **frames)
+
+
 def named_query_example(spark: SparkSession, root: str) -> DataFrame:
     """The load-port request of the report service, run through the named-query entry."""
     return run_named_query(
