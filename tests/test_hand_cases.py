@@ -153,3 +153,15 @@ def test_field_rules_cover_types_ranges_and_unknown_keys(spark):
                        known_keys={"payload": (("a",), "unknown_field")})
     got = [(r.errors, r.valid) for r in validate_records(df, rules).collect()]
     assert got == [([], True), (["kind", "type:n", "unknown_field"], False), (["missing:n"], False)]
+
+
+def test_join_small_falls_back_to_a_salted_join(spark):
+    from waferline.operators.joins import join_small
+
+    big = spark.createDataFrame([(i % 3, i) for i in range(300)], "k long, v long")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
+        broadcast = sorted(map(tuple, join_small(big, small, "k", how).collect()), key=str)
+        salted = sorted(map(tuple, join_small(big, small, "k", how, max_rows=1, salt_buckets=4).collect()), key=str)
+        assert broadcast == want == salted, how

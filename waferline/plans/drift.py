@@ -29,6 +29,7 @@ from ..sources.versioned import publish, publish_and_read
 from ..functions.stats import mean_shift, sigma_ratio
 from ..functions.text import two_decimals
 from ..functions.weeks import as_date, lookback_weeks, week_label_from_end_time
+from ..operators.joins import join_small
 
 PREFIXES = ("r1", "r2")
 _REGISTER_COLUMN = re.compile(r"^(r1|r2)_(\d{5})$")
@@ -126,9 +127,9 @@ def register_readings_long(
     chosen_cols = [c for cols in regs.values() for c in cols.values()]
     presence = column_presence(wide.select("design_id", *[_c(c) for c in chosen_cols]), header_prefixes)
     rows = wide if keep is None else wide.where(keep)
-    # One row per design (a catalogue-sized dimension of flags), so it is broadcast: the wide
-    # table is never shuffled by design, however unevenly its rows fall on designs.
-    joined = rows.join(F.broadcast(presence), "design_id", "left")
+    # One row per design: checked and broadcast, so the wide table is never shuffled by
+    # design, however unevenly its rows fall on designs.
+    joined = join_small(rows, presence, "design_id", "left")
     entries = []
     for reg, cols in regs.items():
         first, second = cols.get("r1"), cols.get("r2")

@@ -19,6 +19,7 @@ from ..catalog import read_table, table_path
 from ..functions.stats import delay_seconds
 from ..functions.text import rfc3986_encode, unpadded
 from ..functions.weeks import as_date
+from ..operators.joins import join_small
 from ..session import shared_path
 from ..sources.json import json_records, write_json_lines
 from ..sources.versioned import publish, publish_and_read
@@ -91,13 +92,15 @@ def fault_violations(
     drop out. Rows are distinct and, if ``ordered``, newest first.
     """
     tool_keys = tools.select(F.col("tool_id").alias("tool_key")).distinct()
-    recent = (
-        fault_events.where(F.col("action_ts") >= since(as_of, lookback_days))
-        .withColumn("tool_key", unpadded("tool_id"))
-        # The tool list comes from the equipment dimension, so its size is bounded by it.
-        .join(F.broadcast(tool_keys), "tool_key", "left_semi")
-        .drop("tool_key")
+    recent = fault_events.where(F.col("action_ts") >= since(as_of, lookback_days)).withColumn(
+        "tool_key", unpadded("tool_id")
     )
+    if recent.isStreaming:
+        # Stream-static semi join; the tool list is a fixed lookup of the equipment table.
+        recent = recent.join(F.broadcast(tool_keys), "tool_key", "left_semi")
+    else:
+        recent = join_small(recent, tool_keys, "tool_key", "left_semi")
+    recent = recent.drop("tool_key")
     joined = recent.select(
         "instance_id", "sample_id", "hist_oid", "lot_id", "design_id", "data_item", "action_ts"
     ).join(
