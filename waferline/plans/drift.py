@@ -8,9 +8,9 @@ overall and per site, in one grouping-sets pass. Mean shift (``|mean - target| /
 sigma ratio (``std / sigma``) compare each group with the design's first-listed target.
 
 Scale notes: the prefix choice needs one pass over the wide table that aggregates to one row
-per design (partial aggregation, tiny shuffle); it is joined back by design id, which the
-adaptive planner broadcasts once it has seen its size. Unpivoting is a narrow per-row
-operation. Targets are a fixed dimension table. No loop over designs or registers runs on
+per design (partial aggregation, tiny shuffle); it is joined back by design id through a
+size-checked broadcast, so the wide table is never shuffled by design. Unpivoting is a narrow
+per-row operation. Targets are a fixed dimension table. No loop over designs or registers runs on
 the driver: both are group keys.
 """
 

@@ -95,12 +95,8 @@ def fault_violations(
     recent = fault_events.where(F.col("action_ts") >= since(as_of, lookback_days)).withColumn(
         "tool_key", unpadded("tool_id")
     )
-    if recent.isStreaming:
-        # Stream-static semi join; the tool list is a fixed lookup of the equipment table.
-        recent = recent.join(F.broadcast(tool_keys), "tool_key", "left_semi")
-    else:
-        recent = join_small(recent, tool_keys, "tool_key", "left_semi")
-    recent = recent.drop("tool_key")
+    # The tool list is checked for size and broadcast (also as the static side of a stream).
+    recent = join_small(recent, tool_keys, "tool_key", "left_semi").drop("tool_key")
     joined = recent.select(
         "instance_id", "sample_id", "hist_oid", "lot_id", "design_id", "data_item", "action_ts"
     ).join(
