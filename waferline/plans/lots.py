@@ -122,11 +122,11 @@ def lot_step_status(
         recipes, ["step_oid", "design_id", "process_oid", "recipe_oid", "equip_group_oid"], "left"
     )
     return full.select(
-        "lot_id", "design_id", "route_id", "current_step", "current_step_seq_no", "meas_step",
-        "meas_step_seq_no",
+        "lot_id", unpadded("design_id").alias("design_id"), "route_id", "current_step", "current_step_seq_no",
+        "meas_step", "meas_step_seq_no",
         F.when(F.col("tracked_out").isNotNull(), "PASSED").otherwise("PENDING").alias("step_status"),
         "tracked_in", "tracked_out", "equip_id",
-        F.col("recipe_name").alias("process_id"), F.col("program_id").alias("recipe_id"),
+        unpadded("recipe_name").alias("process_id"), unpadded("program_id").alias("recipe_id"),
     ).distinct()
 
 
@@ -431,9 +431,9 @@ y as (
   select x.*, rl.recipe_name, rl.program_id from x
   left join recipe_links rl on rl.step_oid = x.step_oid and rl.design_id = x.design_id
     and rl.process_oid = x.process_oid and rl.recipe_oid = x.recipe_oid and rl.equip_group_oid = x.equip_group_oid)
-select distinct lot_id, design_id, route_id, current_step, current_step_seq_no, meas_step, meas_step_seq_no,
-  case when tracked_out is not null then 'PASSED' else 'PENDING' end as step_status, tracked_in, tracked_out,
-  equip_id, recipe_name as process_id, program_id as recipe_id
+select distinct lot_id, rtrim(design_id) as design_id, route_id, current_step, current_step_seq_no, meas_step,
+  meas_step_seq_no, case when tracked_out is not null then 'PASSED' else 'PENDING' end as step_status,
+  tracked_in, tracked_out, equip_id, rtrim(recipe_name) as process_id, rtrim(program_id) as recipe_id
 from y"""
 
 _DOCUMENTED = """select distinct rtrim(lot_id) as lot_id, rtrim(meas_step) as meas_step, parameter_name, sample_date,
