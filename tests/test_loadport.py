@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, data, name):
 def test_transits_are_sorted_by_lot_then_slot(spark, root):
     rows = m.loadport_transits(_events(spark, root)).collect()
     keys = [(r.lot_id, r.slot_no) for r in rows]
-    assert keys == sorted(keys, key=lambda k: (k[0], -1 if k[1] is None else k[1]))
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1] is None, k[1] or 0))
 
 
 def test_approx_wafers_within_tolerance(spark, root):

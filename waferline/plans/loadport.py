@@ -92,7 +92,12 @@ def loadport_transits(
         .distinct()
     )
     pairs = entry.join(exit_, ["lot_id", "substrate_id"]).select(*TRANSIT_COLUMNS).distinct()
-    return pairs.orderBy("lot_id", "slot_no") if ordered else pairs
+    return pairs.orderBy(*transit_order()) if ordered else pairs
+
+
+def transit_order() -> list[Column]:
+    """Lot, then slot; a missing slot sorts last."""
+    return [F.col("lot_id").asc_nulls_last(), F.col("slot_no").asc_nulls_last()]
 
 
 def port_pair_counts(events: DataFrame) -> DataFrame:
@@ -263,7 +268,8 @@ def loadport_export(transits: DataFrame, out: str) -> str:
     export in place of the previous one. Returns the new folder.
     """
     header = transits.select([F.col(c).alias(h) for c, h in zip(TRANSIT_COLUMNS, EXPORT_HEADER)])
-    return publish(header, out, lambda df, path: write_ordered_csv(df, path, order=["LotId", "SLOT_NO"]))
+    order = [F.col("LotId").asc_nulls_last(), F.col("SLOT_NO").asc_nulls_last()]
+    return publish(header, out, lambda df, path: write_ordered_csv(df, path, order=order))
 
 
 # ---------------------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..plans.loadport import DEFAULT_REQUEST, TRANSIT_COLUMNS, in_window
+from ..plans.loadport import DEFAULT_REQUEST, TRANSIT_COLUMNS, in_window, transit_order
 
 
 def transit_pairs(
@@ -66,4 +66,4 @@ def start_transit_stream(
 def read_transits(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
     """Distinct transits written so far, ordered by lot and slot."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(out).select(*TRANSIT_COLUMNS).distinct().orderBy("lot_id", "slot_no")
+    return reader.parquet(out).select(*TRANSIT_COLUMNS).distinct().orderBy(*transit_order())
