@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_path
+from ..session import context_checkpoint_dir, shared_path
 
 DEFAULT_MAX_ROWS = 200_000
 DEFAULT_SALT_BUCKETS = 64
@@ -26,7 +26,7 @@ DEFAULT_SALT_BUCKETS = 64
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, so counting and joining it do not recompute it."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if context_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     path = f"{shared_path(spark, 'small_sides')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)

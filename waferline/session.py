@@ -45,13 +45,22 @@ def build_session(master: str | None = None, app_name: str = "waferline", **conf
     return builder.getOrCreate()
 
 
+def context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the SparkContext, or None (also where no context is
+    reachable from Python, as with a remote session)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 
     ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder inside the SQL
     warehouse location, which is shared storage wherever tables are kept.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_waferline_work"
     return root.rstrip("/")
