@@ -54,3 +54,7 @@ def test_approx_cycle_percentiles_within_one_percent_of_rank(spark, root):
 
 def test_lot_route_cycle(spark, root, duck):
     assert check_against_sql(m.lot_route_cycle_from_tables(spark, root), duck, m.LOT_ROUTE_CYCLE_SQL) > 0
+
+
+def test_tool_idle_gaps(spark, root, duck):
+    assert check_against_sql(m.tool_idle_gaps_from_tables(spark, root), duck, m.TOOL_IDLE_GAPS_SQL) > 0

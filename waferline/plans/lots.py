@@ -294,6 +294,40 @@ def lot_route_cycle(lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
     )
 
 
+def tool_idle_gaps(lot_hist: DataFrame) -> DataFrame:
+    """Idle time of each tool between completed passages, per tool and day of track-in.
+
+    Passages (distinct ``hist_oid`` with a tool and a track-out) are ordered by track-in. The
+    idle gap before a passage is its track-in minus the latest track-out of all earlier
+    passages of the tool, when positive (passages of batch tools may overlap). The ordering
+    runs per tool and day, never over a tool's whole history in one task: each day starts
+    from the latest track-out of the tool's earlier days, a running maximum over one row per
+    tool and day.
+    """
+    from pyspark.sql import Window
+
+    done = passages(
+        lot_hist.where(F.col("equip_id").isNotNull() & F.col("tracked_out").isNotNull())
+    ).select("hist_oid", "equip_id", "tracked_in", "tracked_out", F.to_date("tracked_in").alias("day"))
+    per_day = done.groupBy("equip_id", "day").agg(F.max("tracked_out").alias("day_last_out"))
+    before_day = Window.partitionBy("equip_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select("equip_id", "day", F.max("day_last_out").over(before_day).alias("carry_out"))
+    in_day = Window.partitionBy("equip_id", "day").orderBy("tracked_in", "hist_oid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    timed = done.join(carry, ["equip_id", "day"]).withColumn(
+        "prev_out", F.greatest(F.max("tracked_out").over(in_day), F.col("carry_out"))
+    )
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_out"), F.col("tracked_in")) / F.lit(3.6e9)
+    idle = F.when(gap > 0, gap)
+    return timed.groupBy("equip_id", "day").agg(
+        F.count("*").alias("passages"),
+        F.count(idle).alias("idle_gaps"),
+        F.coalesce(F.sum(idle), F.lit(0.0)).alias("idle_hours"),
+        F.max(idle).alias("max_gap_hours"),
+    )
+
+
 def tool_wip_counts(lot_hist: DataFrame) -> DataFrame:
     """Open passages (tracked in, not out) per tool, with lots and the oldest track-in."""
     open_ = passages(lot_hist.where(F.col("tracked_out").isNull() & F.col("equip_id").isNotNull()))
@@ -388,6 +422,10 @@ def lot_route_cycle_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return lot_route_cycle(*_t(spark, root, "lot_hist", "route_steps"))
 
 
+def tool_idle_gaps_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tool_idle_gaps(read_table(spark, root, "lot_hist"))
+
+
 def tool_wip_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return tool_wip_counts(read_table(spark, root, "lot_hist"))
 
@@ -501,6 +539,20 @@ select lot_id, route_id, passages, first_tracked_in,
   case when pending = 0 then (epoch_us(max_out) - epoch_us(first_tracked_in)) / 3600000000.0 end as hours
 from g"""
 
+TOOL_IDLE_GAPS_SQL = """with p as (
+  select distinct hist_oid, equip_id, tracked_in, tracked_out from lot_hist
+  where equip_id is not null and tracked_out is not null),
+w as (
+  select *, cast(tracked_in as date) as day,
+    max(tracked_out) over (partition by equip_id order by tracked_in, hist_oid
+                           rows between unbounded preceding and 1 preceding) as prev_out
+  from p),
+g as (select *, case when tracked_in > prev_out
+  then (epoch_us(tracked_in) - epoch_us(prev_out)) / 3600000000.0 end as idle from w)
+select equip_id, day, count(*) as passages, count(idle) as idle_gaps, coalesce(sum(idle), 0.0) as idle_hours,
+  max(idle) as max_gap_hours
+from g group by equip_id, day"""
+
 TOOL_WIP_COUNTS_SQL = """with o as (select distinct hist_oid, lot_id, equip_id, tracked_in from lot_hist
   where tracked_out is null and equip_id is not null)
 select equip_id, count(*) as open_passages, count(distinct rtrim(lot_id)) as lots, min(tracked_in) as oldest_tracked_in
