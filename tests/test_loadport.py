@@ -52,19 +52,19 @@ def test_export_writes_one_headed_crlf_file(spark, root, scratch):
     out = os.path.join(scratch, "export")
     first = m.loadport_export(transits, out)
     assert current_path(spark, out) == first
-    files = glob.glob(os.path.join(first, "part-*.csv"))
+    files = glob.glob(os.path.join(first, "part-*"))
     assert len(files) == 1
     data = open(files[0], "rb").read()
     lines = data.split(b"\r\n")
     assert lines[0] == b",".join(h.encode() for h in m.EXPORT_HEADER)
-    back = spark.read.option("header", True).option("lineSep", "\r\n").csv(first)
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(first)
     back = back.select([F.col(h).alias(c) for c, h in zip(m.TRANSIT_COLUMNS, m.EXPORT_HEADER)])
     back = back.withColumn("slot_no", F.col("slot_no").cast("bigint"))
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in transits.collect()])
     # A new export replaces the current file; the earlier one stays readable.
     second = m.loadport_export(transits.limit(0), out)
     assert current_path(spark, out) == second != first
-    files = glob.glob(os.path.join(second, "part-*.csv"))
+    files = glob.glob(os.path.join(second, "part-*"))
     assert len(files) == 1
     assert open(files[0], "rb").read().strip() == b",".join(h.encode() for h in m.EXPORT_HEADER)
 
@@ -82,3 +82,25 @@ def test_validate_job_splits_clean_and_quarantine(spark, root, scratch):
 
 def test_wafer_port_dwell(spark, root, duck):
     assert check_against_sql(m.wafer_port_dwell_from_tables(spark, root), duck, m.WAFER_PORT_DWELL_SQL) > 0
+
+
+def test_export_quotes_only_when_needed_and_keeps_blanks(spark, scratch):
+    # Made-up transit rows with separators, quotes, a line break and padding in the values.
+    rows = [("T1 ", "P", "LP1", "LP3", "S", 'R,1 "x"', "D", "L1", "W\n1", 2),
+            ("T2", "P", "LP2", "LP4", None, "", "D", "L0", "W2", None)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'slot_no' else 'string'}"
+                                               for c in m.TRANSIT_COLUMNS))
+    out = os.path.join(scratch, "quoted")
+    version = m.loadport_export(df, out)
+    files = glob.glob(os.path.join(version, "part-*"))
+    assert len(files) == 1
+    text = open(files[0], "rb").read().decode()
+    lines = text.split("\r\n")
+    assert lines[1] == 'T2,P,LP2,LP4,,"",D,L0,W2,'
+    assert lines[2] == 'T1 ,P,LP1,LP3,S,"R,1 ""x""",D,L1,"W\n1",2'
+    assert lines[3] == ""
+    import csv
+    import io
+
+    back = list(csv.reader(io.StringIO(text, newline="")))
+    assert back[2] == ["T1 ", "P", "LP1", "LP3", "S", 'R,1 "x"', "D", "L1", "W\n1", "2"]
