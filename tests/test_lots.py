@@ -58,3 +58,7 @@ def test_lot_route_cycle(spark, root, duck):
 
 def test_tool_idle_gaps(spark, root, duck):
     assert check_against_sql(m.tool_idle_gaps_from_tables(spark, root), duck, m.TOOL_IDLE_GAPS_SQL) > 0
+
+
+def test_step_queue_times(spark, root, duck):
+    assert check_against_sql(m.step_queue_times_from_tables(spark, root), duck, m.STEP_QUEUE_TIMES_SQL) > 0

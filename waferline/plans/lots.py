@@ -328,6 +328,38 @@ def tool_idle_gaps(lot_hist: DataFrame) -> DataFrame:
     )
 
 
+def step_queue_times(lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
+    """Queue time before each step: hours from the lot's previous track-out to this track-in.
+
+    The previous passage of a lot is the one with the latest earlier (track-in, hist_oid).
+    As for tool idle gaps, ordering runs per lot and day, and each day starts from the lot's
+    last passage of earlier days (a running maximum over one row per lot and day), so no lot
+    history has to be sorted in one task. Passages whose previous passage has no track-out,
+    or whose step is not in the route table, are left out. One row per trimmed step name.
+    """
+    from pyspark.sql import Window
+
+    rows = passages(lot_hist).select(
+        "hist_oid", unpadded("lot_id").alias("lot_id"), "route_step_oid", "tracked_in", "tracked_out",
+        F.to_date("tracked_in").alias("day"),
+    )
+    mark = F.struct("tracked_in", "hist_oid", "tracked_out")
+    per_day = rows.groupBy("lot_id", "day").agg(F.max(mark).alias("last"))
+    before_day = Window.partitionBy("lot_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select("lot_id", "day", F.max("last").over(before_day).alias("carry"))
+    in_day = Window.partitionBy("lot_id", "day").orderBy("tracked_in", "hist_oid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    prev = F.coalesce(F.max(mark).over(in_day), F.col("carry"))
+    timed = rows.join(carry, ["lot_id", "day"]).withColumn("prev_out", prev["tracked_out"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("prev_out"), F.col("tracked_in")) / F.lit(3.6e9)
+    steps = route_steps.select("route_step_oid", unpadded("step_name").alias("step_name"))
+    queued = timed.where(F.col("prev_out").isNotNull()).join(steps, "route_step_oid").select("step_name", hours.alias("h"))
+    return queued.groupBy("step_name").agg(
+        F.count("*").alias("passages"), F.avg("h").alias("mean_queue_hours"), F.max("h").alias("max_queue_hours")
+    )
+
+
 def tool_wip_counts(lot_hist: DataFrame) -> DataFrame:
     """Open passages (tracked in, not out) per tool, with lots and the oldest track-in."""
     open_ = passages(lot_hist.where(F.col("tracked_out").isNull() & F.col("equip_id").isNotNull()))
@@ -426,6 +458,10 @@ def tool_idle_gaps_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return tool_idle_gaps(read_table(spark, root, "lot_hist"))
 
 
+def step_queue_times_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return step_queue_times(*_t(spark, root, "lot_hist", "route_steps"))
+
+
 def tool_wip_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return tool_wip_counts(read_table(spark, root, "lot_hist"))
 
@@ -553,6 +589,17 @@ select equip_id, day, count(*) as passages, count(idle) as idle_gaps, coalesce(s
   max(idle) as max_gap_hours
 from g group by equip_id, day"""
 
+STEP_QUEUE_TIMES_SQL = """with p as (
+  select distinct hist_oid, rtrim(lot_id) as lot_id, route_step_oid, tracked_in, tracked_out from lot_hist),
+w as (
+  select *, lag(tracked_out) over (partition by lot_id order by tracked_in, hist_oid) as prev_out from p)
+select rtrim(r.step_name) as step_name, count(*) as passages,
+  avg((epoch_us(w.tracked_in) - epoch_us(w.prev_out)) / 3600000000.0) as mean_queue_hours,
+  max((epoch_us(w.tracked_in) - epoch_us(w.prev_out)) / 3600000000.0) as max_queue_hours
+from w join route_steps r on r.route_step_oid = w.route_step_oid
+where w.prev_out is not null
+group by rtrim(r.step_name)"""
+
 TOOL_WIP_COUNTS_SQL = """with o as (select distinct hist_oid, lot_id, equip_id, tracked_in from lot_hist
   where tracked_out is null and equip_id is not null)
 select equip_id, count(*) as open_passages, count(distinct rtrim(lot_id)) as lots, min(tracked_in) as oldest_tracked_in
