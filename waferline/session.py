@@ -22,7 +22,7 @@ def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str
 
     Scan splits of 256 MB; enough shuffle partitions that each holds about 256 MB before
     adaptive execution coalesces small ones (and never fewer than twice the cores); skewed
-    join partitions are split by adaptive execution.
+    join partitions are split by adaptive execution; stream state is kept in RocksDB.
     """
     mb256 = 256 * 1024 * 1024
     partitions = max(2 * executors_cores, input_bytes // mb256)
@@ -31,6 +31,10 @@ def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(mb256),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * mb256),
+        # Stream state (the load-port join keeps every request event) lives on local disk in
+        # RocksDB instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         **RECOMMENDED_CONF,
     }
 
