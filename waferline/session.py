@@ -20,12 +20,14 @@ RECOMMENDED_CONF = {
 def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of Parquet input.
 
-    Scan splits of 256 MB; enough shuffle partitions that each holds about 256 MB before
-    adaptive execution coalesces small ones (and never fewer than twice the cores); skewed
+    Scan splits of 256 MB; shuffle partitions by input size, which adaptive execution then
+    coalesces toward 256 MB each; skewed
     join partitions are split by adaptive execution; stream state is kept in RocksDB.
     """
     mb256 = 256 * 1024 * 1024
-    partitions = max(2 * executors_cores, input_bytes // mb256)
+    # Shuffles carry pruned columns and partial aggregates, a small share of the input:
+    # about one partition per 4 GB of input, at least two per core, at most 50 000.
+    partitions = min(50_000, max(2 * executors_cores, input_bytes // (16 * mb256)))
     return {
         "spark.sql.files.maxPartitionBytes": str(mb256),
         "spark.sql.shuffle.partitions": str(partitions),
