@@ -21,8 +21,8 @@ def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str
     """Settings sized for a cluster run over ``input_bytes`` of Parquet input.
 
     Scan splits of 256 MB; shuffle partitions by input size, which adaptive execution then
-    coalesces toward 256 MB each; skewed
-    join partitions are split by adaptive execution; stream state is kept in RocksDB.
+    coalesces toward 256 MB each; skewed join partitions are split by adaptive execution;
+    stream state is kept in RocksDB.
     """
     mb256 = 256 * 1024 * 1024
     # Shuffles carry pruned columns and partial aggregates, a small share of the input:
