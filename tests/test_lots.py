@@ -62,3 +62,20 @@ def test_tool_idle_gaps(spark, root, duck):
 
 def test_step_queue_times(spark, root, duck):
     assert check_against_sql(m.step_queue_times_from_tables(spark, root), duck, m.STEP_QUEUE_TIMES_SQL) > 0
+
+
+def test_tool_utilization(spark, root, duck):
+    assert check_against_sql(m.tool_utilization_from_tables(spark, root), duck, m.TOOL_UTILIZATION_SQL) > 0
+
+
+def test_tool_utilization_counts_overlaps_once(spark):
+    # Made-up passages on one tool: two overlapping batch runs and one crossing midnight.
+    rows = [(1, "L1", 1, "T", "2025-01-01 08:00:00", "2025-01-01 12:00:00"),
+            (2, "L2", 1, "T", "2025-01-01 10:00:00", "2025-01-01 14:00:00"),
+            (3, "L3", 1, "T", "2025-01-01 22:00:00", "2025-01-02 02:00:00")]
+    df = spark.createDataFrame(rows, "hist_oid long, lot_id string, route_step_oid long, equip_id string, "
+                                     "tracked_in string, tracked_out string")
+    df = df.selectExpr("hist_oid", "lot_id", "route_step_oid", "equip_id",
+                       "cast(tracked_in as timestamp_ntz) as tracked_in", "cast(tracked_out as timestamp_ntz) as tracked_out")
+    got = {str(r.day): (r.passages, r.busy_hours) for r in m.tool_utilization(df).collect()}
+    assert got == {"2025-01-01": (3, 8.0), "2025-01-02": (1, 2.0)}

@@ -328,6 +328,43 @@ def tool_idle_gaps(lot_hist: DataFrame) -> DataFrame:
     )
 
 
+def tool_utilization(lot_hist: DataFrame) -> DataFrame:
+    """Per tool and day: completed passages in progress that day, busy hours (the length of
+    the union of their intervals, so overlapping batch passages count once) and the busy
+    share of the day.
+
+    Each passage is cut at midnights into one interval per day it touches; the union is then
+    measured per tool and day with a running maximum of earlier interval ends, so no tool's
+    whole history is ordered in one task.
+    """
+    from pyspark.sql import Window
+
+    done = passages(
+        lot_hist.where(
+            F.col("equip_id").isNotNull() & F.col("tracked_out").isNotNull()
+            & (F.col("tracked_out") >= F.col("tracked_in"))
+        )
+    )
+    days = done.select(
+        "hist_oid", "equip_id", "tracked_in", "tracked_out",
+        F.explode(F.sequence(F.to_date("tracked_in"), F.to_date("tracked_out"))).alias("day"),
+    )
+    start = F.greatest(F.col("tracked_in"), F.col("day").cast("timestamp_ntz"))
+    end = F.least(F.col("tracked_out"), F.date_add(F.col("day"), 1).cast("timestamp_ntz"))
+    pieces = days.select("equip_id", "day", "hist_oid", start.alias("s"), end.alias("e")).where(F.col("e") > F.col("s"))
+    earlier = Window.partitionBy("equip_id", "day").orderBy("s", "hist_oid").rowsBetween(Window.unboundedPreceding, -1)
+    covered_from = F.greatest(F.col("s"), F.coalesce(F.max("e").over(earlier), F.col("s")))
+    new_micros = F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", covered_from, F.col("e")))
+    busy = pieces.withColumn("new_micros", new_micros).groupBy("equip_id", "day").agg(
+        F.count("*").alias("passages"), F.sum("new_micros").alias("busy_micros")
+    )
+    return busy.select(
+        "equip_id", "day", "passages",
+        (F.col("busy_micros") / F.lit(3.6e9)).alias("busy_hours"),
+        (F.col("busy_micros") / F.lit(8.64e10)).alias("utilization"),
+    )
+
+
 def step_queue_times(lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
     """Queue time before each step: hours from the lot's previous track-out to this track-in.
 
@@ -462,6 +499,10 @@ def step_queue_times_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return step_queue_times(*_t(spark, root, "lot_hist", "route_steps"))
 
 
+def tool_utilization_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tool_utilization(read_table(spark, root, "lot_hist"))
+
+
 def tool_wip_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return tool_wip_counts(read_table(spark, root, "lot_hist"))
 
@@ -600,6 +641,27 @@ from w join route_steps r on r.route_step_oid = w.route_step_oid
 where w.prev_out is not null
 group by rtrim(r.step_name)"""
 
+TOOL_UTILIZATION_SQL = """with p as (
+  select distinct hist_oid, equip_id, tracked_in, tracked_out from lot_hist
+  where equip_id is not null and tracked_out is not null and tracked_out >= tracked_in),
+d as (
+  select hist_oid, equip_id, tracked_in, tracked_out,
+    cast(unnest(generate_series(cast(tracked_in as date), cast(tracked_out as date), interval 1 day)) as date) as day
+  from p),
+c as (
+  select equip_id, day, hist_oid, greatest(tracked_in, cast(day as timestamp)) as s,
+    least(tracked_out, cast(day + 1 as timestamp)) as e
+  from d),
+k as (select * from c where e > s),
+w as (
+  select *, max(e) over (partition by equip_id, day order by s, hist_oid
+                         rows between unbounded preceding and 1 preceding) as prev_e
+  from k),
+n as (select *, greatest(0, epoch_us(e) - epoch_us(greatest(s, coalesce(prev_e, s)))) as new_us from w)
+select equip_id, day, count(*) as passages, sum(new_us) / 3600000000.0 as busy_hours,
+  sum(new_us) / 86400000000.0 as utilization
+from n group by equip_id, day"""
+
 TOOL_WIP_COUNTS_SQL = """with o as (select distinct hist_oid, lot_id, equip_id, tracked_in from lot_hist
   where tracked_out is null and equip_id is not null)
 select equip_id, count(*) as open_passages, count(distinct rtrim(lot_id)) as lots, min(tracked_in) as oldest_tracked_in
