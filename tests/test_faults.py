@@ -98,3 +98,8 @@ def test_tool_names_with_quotes_match_literally(spark):
     assert len(rows) == 1
     assert "context_group=%5Bx%5D%20a%26b" in rows[0].link
     assert "tool_name=T%271%2C2" in rows[0].link
+
+
+def test_fault_step_hotspots(spark, data):
+    root, duck = data
+    assert check_against_sql(m.fault_step_hotspots_from_tables(spark, root), duck, m.FAULT_STEP_HOTSPOTS_SQL) > 0

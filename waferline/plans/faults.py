@@ -190,6 +190,28 @@ def repeat_fault_lots(
     return per_lot.where(F.col("tools") >= 2)
 
 
+def fault_step_hotspots(fault_events: DataFrame, lot_hist: DataFrame, route_steps: DataFrame) -> DataFrame:
+    """Fault load per process step and data item: faults, passages hit and faults per passage.
+
+    Faults reach their step through the lot-history passage they point to (faults pointing
+    nowhere are left out); the denominator is every passage of the step. Both sides are
+    reduced to per-step counts before they meet.
+    """
+    steps = route_steps.select("route_step_oid", unpadded("step_name").alias("step_name"))
+    passage_steps = lot_hist.select("hist_oid", "route_step_oid").dropDuplicates(["hist_oid"]).join(
+        steps, "route_step_oid"
+    )
+    per_step = passage_steps.groupBy("step_name").agg(F.count("*").alias("passages"))
+    faults = fault_events.select("instance_id", "hist_oid", "data_item").dropDuplicates(["instance_id"])
+    hits = faults.join(passage_steps.select("hist_oid", "step_name"), "hist_oid").groupBy("step_name", "data_item").agg(
+        F.count("*").alias("faults"), F.count_distinct("hist_oid").alias("passages_hit")
+    )
+    return hits.join(per_step, "step_name").select(
+        "step_name", "data_item", "faults", "passages_hit", "passages",
+        (F.col("faults") / F.col("passages")).alias("faults_per_passage"),
+    )
+
+
 def fault_late_audit(fault_events: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Faults per site and day, how many reached the report late, and the worst delay."""
     per_fault = fault_events.groupBy("fab", F.to_date("action_ts").alias("day"), "instance_id").agg(
@@ -263,6 +285,12 @@ def repeat_fault_lots_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return repeat_fault_lots(read_table(spark, root, "fault_events"))
 
 
+def fault_step_hotspots_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return fault_step_hotspots(
+        read_table(spark, root, "fault_events"), read_table(spark, root, "lot_hist"), read_table(spark, root, "route_steps")
+    )
+
+
 def fault_late_audit_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return fault_late_audit(read_table(spark, root, "fault_events"))
 
@@ -337,6 +365,18 @@ REPEAT_FAULT_LOTS_SQL = """select lot_id, count(distinct tool_id) as tools, coun
 from fault_events where action_ts >= timestamp '2025-12-13 00:00:00'
 group by lot_id having count(distinct tool_id) >= 2"""
 
+FAULT_STEP_HOTSPOTS_SQL = """with ps as (
+  select distinct h.hist_oid, rtrim(r.step_name) as step_name
+  from lot_hist h join route_steps r on r.route_step_oid = h.route_step_oid),
+n as (select step_name, count(*) as passages from ps group by step_name),
+f as (select distinct instance_id, hist_oid, data_item from fault_events),
+hits as (
+  select ps.step_name, f.data_item, count(distinct f.instance_id) as faults, count(distinct f.hist_oid) as passages_hit
+  from f join ps on ps.hist_oid = f.hist_oid group by ps.step_name, f.data_item)
+select hits.step_name, hits.data_item, hits.faults, hits.passages_hit, n.passages,
+  hits.faults / n.passages as faults_per_passage
+from hits join n on n.step_name = hits.step_name"""
+
 FAULT_LATE_AUDIT_SQL = """with e as (select distinct instance_id, fab, action_ts, loaded_ts from fault_events),
 d as (select *, epoch_us(loaded_ts) - epoch_us(action_ts) as us from e),
 d2 as (select *, case when us >= 0 then us // 1000000 else -((-us) // 1000000) end as delay from d)
