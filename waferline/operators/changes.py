@@ -26,7 +26,7 @@ def insert_rows(df: DataFrame, entries: Sequence[Mapping[str, Any]]) -> DataFram
         raise RuleError("insert needs at least one entry")
     fields = list(entries[0].keys())
     for e in entries:
-        if list(e.keys()) != fields and set(e.keys()) != set(fields):
+        if set(e.keys()) != set(fields):
             raise RuleError("all entries must have the same fields")
     schema = df.schema
     for name in fields:
