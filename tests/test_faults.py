@@ -103,3 +103,8 @@ def test_tool_names_with_quotes_match_literally(spark):
 def test_fault_step_hotspots(spark, data):
     root, duck = data
     assert check_against_sql(m.fault_step_hotspots_from_tables(spark, root), duck, m.FAULT_STEP_HOTSPOTS_SQL) > 0
+
+
+def test_lot_excursion_timeline(spark, data):
+    root, duck = data
+    assert check_against_sql(m.lot_excursion_timeline_from_tables(spark, root), duck, m.LOT_EXCURSION_TIMELINE_SQL) > 0

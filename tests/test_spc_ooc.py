@@ -26,3 +26,8 @@ def test_matches_reference_sql(spark, data, fn, sql):
 def test_chart_breach_recurrence(spark, root, duck):
     assert check_against_sql(m.chart_breach_recurrence_from_tables(spark, root), duck,
                              m.CHART_BREACH_RECURRENCE_SQL) > 0
+
+
+def test_ooc_rate_by_parameter(spark, data):
+    root, duck = data
+    assert check_against_sql(m.ooc_rate_by_parameter_from_tables(spark, root), duck, m.OOC_RATE_BY_PARAMETER_SQL) > 0

@@ -212,6 +212,36 @@ def fault_step_hotspots(fault_events: DataFrame, lot_hist: DataFrame, route_step
     )
 
 
+def lot_excursion_timeline(
+    fault_events: DataFrame, spc_viol: DataFrame, lot_hist: DataFrame, route_steps: DataFrame
+) -> DataFrame:
+    """Per lot, equipment faults and SPC violations in time order, each with its step.
+
+    Faults (one row per fault instance) take their step from the lot-history passage they
+    point to (null when it points nowhere) and name their tool and data item; violations
+    (one row per sample, type, parameter and date) name their measurement step and
+    parameter. Both sources are projected to one shape and unioned; ordered by lot and time.
+    """
+    steps = route_steps.select("route_step_oid", unpadded("step_name").alias("step_name"))
+    passage_steps = lot_hist.select("hist_oid", "route_step_oid").dropDuplicates(["hist_oid"]).join(
+        steps, "route_step_oid"
+    ).select("hist_oid", "step_name")
+    faults = fault_events.dropDuplicates(["instance_id"]).join(passage_steps, "hist_oid", "left").select(
+        unpadded("lot_id").alias("lot_id"), F.col("action_ts").alias("event_ts"), F.lit("FAULT").alias("kind"),
+        "step_name", unpadded("tool_id").alias("tool_id"), F.col("data_item").alias("detail"),
+    )
+    viol = spc_viol.where(F.col("sample_date").isNotNull()).select(
+        unpadded("lot_id").alias("lot_id"), F.col("sample_date").alias("event_ts"), F.lit("SPC").alias("kind"),
+        unpadded("meas_step").alias("step_name"), F.lit(None).cast("string").alias("tool_id"),
+        F.concat(F.col("parameter_name"), F.lit(":"),
+                 F.coalesce(F.col("viol_type"), F.col("viol_type_id").cast("string"))).alias("detail"),
+        "sample_id", "viol_type_id",
+    ).dropDuplicates(["lot_id", "event_ts", "step_name", "detail", "sample_id", "viol_type_id"]).drop(
+        "sample_id", "viol_type_id"
+    )
+    return faults.unionByName(viol).orderBy("lot_id", "event_ts", "kind", "detail")
+
+
 def fault_late_audit(fault_events: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Faults per site and day, how many reached the report late, and the worst delay."""
     per_fault = fault_events.groupBy("fab", F.to_date("action_ts").alias("day"), "instance_id").agg(
@@ -291,6 +321,11 @@ def fault_step_hotspots_from_tables(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def lot_excursion_timeline_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return lot_excursion_timeline(*[read_table(spark, root, t) for t in
+                                    ("fault_events", "spc_viol", "lot_hist", "route_steps")])
+
+
 def fault_late_audit_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return fault_late_audit(read_table(spark, root, "fault_events"))
 
@@ -377,6 +412,21 @@ select hits.step_name, hits.data_item, hits.faults, hits.passages_hit, n.passage
   hits.faults / n.passages as faults_per_passage
 from hits join n on n.step_name = hits.step_name"""
 
+LOT_EXCURSION_TIMELINE_SQL = """with ps as (
+  select distinct h.hist_oid, rtrim(r.step_name) as step_name
+  from lot_hist h join route_steps r on r.route_step_oid = h.route_step_oid),
+f as (select distinct instance_id, hist_oid, lot_id, tool_id, data_item, action_ts from fault_events),
+v as (
+  select distinct rtrim(lot_id) as lot_id, sample_date as event_ts, 'SPC' as kind, rtrim(meas_step) as step_name,
+    null::varchar as tool_id, parameter_name || ':' || coalesce(viol_type, cast(viol_type_id as varchar)) as detail,
+    sample_id, viol_type_id
+  from spc_viol where sample_date is not null)
+select rtrim(f.lot_id) as lot_id, f.action_ts as event_ts, 'FAULT' as kind, ps.step_name, rtrim(f.tool_id) as tool_id,
+  f.data_item as detail
+from f left join ps on ps.hist_oid = f.hist_oid
+union all
+select lot_id, event_ts, kind, step_name, tool_id, detail from v"""
+
 FAULT_LATE_AUDIT_SQL = """with e as (select distinct instance_id, fab, action_ts, loaded_ts from fault_events),
 d as (select *, epoch_us(loaded_ts) - epoch_us(action_ts) as us from e),
 d2 as (select *, case when us >= 0 then us // 1000000 else -((-us) // 1000000) end as delay from d)

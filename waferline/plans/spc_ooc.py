@@ -224,6 +224,25 @@ def ooc_rate_by_tool(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
     )
 
 
+def ooc_rate_by_parameter(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
+    """Weekly OOC percentage per site, chart type and measured parameter over the week axis,
+    with the number of charts, to find parameters that drive chart breaches."""
+    rows = complete_rows(extract)
+    return (
+        rows.where(F.col("ww") >= axis_start(rows, weeks))
+        .groupBy("fab", "chart_type", "parameter", "ww")
+        .agg(
+            F.sum("samples").cast("bigint").alias("samples"),
+            F.sum("ooc_count").cast("bigint").alias("ooc_count"),
+            F.count_distinct("chart_id").alias("charts"),
+        )
+        .select(
+            "fab", "chart_type", "parameter", "ww", "samples", "ooc_count",
+            ooc_pct(F.col("ooc_count"), F.col("samples")).alias("ooc_pct"), "charts",
+        )
+    )
+
+
 def ooc_consecutive_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
     """Series above their limit in the latest week, with how many axis weeks in a row.
 
@@ -394,6 +413,10 @@ def ooc_rate_by_tool_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return ooc_rate_by_tool(read_table(spark, root, "spc_extract"))
 
 
+def ooc_rate_by_parameter_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ooc_rate_by_parameter(read_table(spark, root, "spc_extract"))
+
+
 def ooc_consecutive_breaches_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return ooc_consecutive_breaches(read_table(spark, root, "spc_extract"))
 
@@ -479,6 +502,15 @@ select fab, area, process_tool, ww, samples, ooc_count,
   100 * ooc_count / nullif(samples, 0) as ooc_pct, charts
 from r"""
 
+OOC_RATE_BY_PARAMETER_SQL = f"""with {_COMPLETE_CTE},
+axis as (select ww from (select distinct ww from c) order by ww desc limit 15),
+r as (
+  select fab, chart_type, parameter, ww, cast(sum(samples) as bigint) as samples,
+         cast(sum(ooc_count) as bigint) as ooc_count, count(distinct chart_id) as charts
+  from c where ww in (select ww from axis) group by fab, chart_type, parameter, ww)
+select fab, chart_type, parameter, ww, samples, ooc_count, 100 * ooc_count / nullif(samples, 0) as ooc_pct, charts
+from r"""
+
 OOC_CONSECUTIVE_BREACHES_SQL = f"""with s as ({WEEKLY_OOC_SERIES_SQL}),
 pos as (select ww, row_number() over (order by ww) as p, count(*) over () as n from (select distinct ww from s)),
 x as (select s.*, pos.p, pos.n from s join pos using (ww)),
