@@ -80,3 +80,8 @@ def test_raw_test_headers_choose_the_same_columns(spark, root):
     a = m.register_readings_long(wide).collect()
     b = m.register_readings_long(renamed, header_prefixes=["TEST 2", "TEST 9.1"]).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_design_yield_proxy(spark, data):
+    root, duck = data
+    assert check_against_sql(m.design_yield_proxy_from_tables(spark, root), duck, m.DESIGN_YIELD_PROXY_SQL) > 0

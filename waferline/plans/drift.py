@@ -329,6 +329,26 @@ def register_trend_slope(
     )
 
 
+def design_yield_proxy(wide: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per design and work week: wafers whose limited registers all stay within their limit.
+
+    A reading is within when ``|value - target| / sigma <= ms_limit`` for a register with a
+    mean-shift limit and a usable target; a wafer (lot, substrate) is within when all such
+    readings are. Wafers without any such reading are not counted. Readings are reduced to
+    one row per wafer before the per-design counts, so a large design is summed from partials.
+    """
+    usable = register_targets_resolved(targets).where("usable").select("design_id", "register_id", "target", "sigma")
+    readings = register_readings_long(wide).where(F.col("ww").isNotNull())
+    limited = readings.withColumn("ms_limit", ms_limit(F.col("register_id"))).where(F.col("ms_limit").isNotNull())
+    scored = limited.join(usable, ["design_id", "register_id"]).withColumn(
+        "within", mean_shift("value", "target", "sigma") <= F.col("ms_limit")
+    )
+    per_wafer = scored.groupBy("design_id", "ww", "lot_id", "substrate_id").agg(F.min("within").alias("within"))
+    return per_wafer.groupBy("design_id", "ww").agg(
+        F.count("*").alias("wafers"), F.count_if("within").alias("wafers_within"),
+    ).withColumn("share_within", F.col("wafers_within") / F.col("wafers"))
+
+
 def drift_site_gap(drift: DataFrame, site_a: str = "FAB_A", site_b: str = "FAB_B") -> DataFrame:
     """Per design, register and week: the two sites' mean shift and sigma ratio side by side."""
     sites = drift.where((F.col("scope") == "site") & F.col("fab").isin(site_a, site_b))
@@ -430,6 +450,10 @@ def register_trend_slope_from_tables(spark: SparkSession, root: str) -> DataFram
     return register_trend_slope(param_drift_from_tables(spark, root))
 
 
+def design_yield_proxy_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return design_yield_proxy(read_table(spark, root, "wafer_params"), read_table(spark, root, "param_targets"))
+
+
 def drift_site_gap_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return drift_site_gap(param_drift_from_tables(spark, root))
 
@@ -529,6 +553,21 @@ select design_id, register_id, count(*) as n_weeks, regr_slope(mean, pos) as slo
 from d join p using (ww) where scope = 'overall'
 group by design_id, register_id having count(*) >= 2"""
 
+DESIGN_YIELD_PROXY_SQL = f"""with {_LONG_CTE},
+t as ({REGISTER_TARGETS_RESOLVED_SQL}),
+lim as (select * from (values ('00101', 0.4::double), ('00377', 0.2::double), ('01002', 0.4::double),
+  ('02210', 0.2::double), ('04400', 0.9::double), ('07001', 0.3::double)) x(register_id, ms_limit)),
+s as (
+  select l.design_id, l.ww, l.lot_id, l.substrate_id, abs(l.value - t.target) / t.sigma <= lim.ms_limit as within
+  from long l join lim on lim.register_id = l.register_id
+  join t on t.design_id = l.design_id and t.register_id = l.register_id and t.usable
+  where l.ww is not null),
+w as (select design_id, ww, lot_id, substrate_id, bool_and(within) as within from s
+  group by design_id, ww, lot_id, substrate_id)
+select design_id, ww, count(*) as wafers, count(*) filter (where within) as wafers_within,
+  (count(*) filter (where within)) / count(*) as share_within
+from w group by design_id, ww"""
+
 WAFER_PARAMS_QUALITY_SQL = """with u as (
   select * from wafer_params unpivot include nulls (v for column_name in (columns('^r[12]_[0-9]{5}$')))),
 c as (
