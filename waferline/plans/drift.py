@@ -409,7 +409,7 @@ def param_drift_job(
         [(str(as_of_date(as_of)), lookback_weeks(as_of_date(as_of), weeks), list(designs) if designs else None)],
         "as_of string, weeks array<string>, designs array<string>",
     )
-    publish(run, f"{out}/run", lambda df, path: df.write.mode("errorifexists").json(path))
+    publish(run.coalesce(1), f"{out}/run", lambda df, path: df.write.mode("errorifexists").json(path))
     return written
 
 

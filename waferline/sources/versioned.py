@@ -75,7 +75,9 @@ def publish(df: DataFrame, base: str, writer: Callable[[DataFrame, str], object]
     # A unique folder per attempt: a retried write never collides with an abandoned one.
     path = f"{base}/v{version:06d}-{uuid.uuid4().hex[:12]}"
     writer(df, path)
-    spark.createDataFrame([(version, path)], MARKER_SCHEMA).write.mode("append").json(f"{base}/_published")
+    # One marker row, written by one task as one small file.
+    marker = spark.createDataFrame([(version, path)], MARKER_SCHEMA).coalesce(1)
+    marker.write.mode("append").json(f"{base}/_published")
     return path
 
 
