@@ -1,0 +1,52 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..operators.joins import materialize
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """For each edge (u, v): v, and the smallest partner that u has."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(smallest, "u")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    linked = _to_smallest(both).where("v > u")
+    return linked.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    linked = _to_smallest(edges)
+    moved = linked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(linked.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The component of every node that has a link.
+
+    ``links`` has two columns of one orderable type, the two ends of each link. Returns ``node``
+    and ``component``, the smallest node reachable from it. Large and small stars alternate
+    until nothing changes; the number of steps grows with the logarithm of the longest path.
+    Only counts reach the driver, and each step is stored in the shared checkpoint folder.
+    """
+    a, b = links.columns
+    edges = materialize(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    )
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        seen = state
+        edges = materialize(_small_star(_large_star(edges)))
