@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text in one block; a task holds one block at a time.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 # A null id counts as the largest one.
 LAST_ID = 2**63 - 1
 

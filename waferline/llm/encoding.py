@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from .words import Texts, contains, slices, span_hashes
 
 # Text whose pieces are looked up together.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 5_000_000
 
 # Distinct pieces remembered from one batch to the next; then the memory starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 # A word may start with these bytes; C2, E1, E2 and E3 can also start other white space.
 _STARTS_WORD = np.zeros(256, bool)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import read_table
+from ..session import shared_path
+from .embeddings import embedding_groups
 from .exact import exact_duplicates
+from .grammar import read_token_files, write_token_files
 from .packing import pack, token_pieces
 from .quality import score_quality, train_quality
+from .sharding import hilbert_shards
 from .simhash import simhash_groups
 from .substrings import remove_repeated_windows
 
@@ -51,3 +56,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train_quality(docs, read_table(spark, folder, "labels"), PAGE_METADATA)
     return score_quality(docs, model).drop("text", *PAGE_METADATA)
+
+
+def token_files_read_back(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as compressed files and return what the files hold."""
+    path = f"{shared_path(spark, 'token_files', folder)}/{uuid.uuid4().hex}"
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), path)
+    back = read_token_files(spark, path)
+    return back.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hilbert_shards_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, near each other in language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    return hilbert_shards(read_table(spark, folder, "documents"), PAGE_METADATA, shards=8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), least_cosine=0.95)

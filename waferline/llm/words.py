@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text handled at a time; the NumPy arrays of one slice take about 40 times as much memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
