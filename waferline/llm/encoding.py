@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from .words import Texts, contains, slices, span_hashes
+from .words import Texts, contains, scramble, slices, span_hashes
 
 # Text whose pieces are looked up together.
 BATCH_BYTES = 5_000_000
@@ -57,12 +57,6 @@ def load_tokenizer(file: str) -> Tokenizer:
     return Tokenizer.from_file(file)
 
 
-def _encode(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
-
-
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... (count[0] values), then the same for every other range."""
     ends = np.cumsum(count)
@@ -72,17 +66,27 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts with one tokenizer and remembers the pieces that it has met."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer | None):
         self.tokenizer = tokenizer
         self._forget()
 
+    def cuts(self, texts: Texts) -> np.ndarray:
+        """Start of every piece."""
+        return _pieces(texts)
+
+    def encode_pieces(self, pieces: list[str], keys: np.ndarray) -> list[list[int]]:
+        """The ids of each piece; ``keys`` are the hashes that the pieces are remembered by."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
         self.first = self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids, count = _encode(self.tokenizer, pieces)
+        found = self.encode_pieces(pieces, hashes)
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
         first = np.cumsum(count) - count + len(self.ids)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
@@ -90,18 +94,28 @@ class TextEncoder:
         self.count = np.insert(self.count, at, count)
         self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, texts: Texts, max_bytes: int = BATCH_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Token ids (unsigned 32 bits) of consecutive documents, with the number of each one's ids."""
-        for _, _, batch in slices(texts, max_bytes):
+    def encode(
+        self, texts: Texts, salts: np.ndarray | None = None, max_bytes: int = BATCH_BYTES
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token ids (unsigned 32 bits) of consecutive documents, with the number of each one's ids.
+
+        With ``salts``, one number per document, equal pieces may be encoded differently in
+        documents whose salts differ.
+        """
+        for lo, _, batch in slices(texts, max_bytes):
             starts, hashes, at = [], [], 0
             for _, _, part in slices(batch):
-                start = _pieces(part)
+                start = self.cuts(part)
                 hashes.append(span_hashes(part.data, start, np.append(start[1:], len(part.data))))
                 starts.append(start + at)
                 at += len(part.data)
             start = np.concatenate(starts)
             end = np.append(start[1:], len(batch.data))
-            distinct, example, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            doc = np.searchsorted(batch.offsets, start, "right") - 1
+            keys = np.concatenate(hashes)
+            if salts is not None:
+                keys = scramble(keys ^ salts[lo + doc])
+            distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
             if len(self.hashes) > REMEMBERED:
                 self._forget()
             new = ~contains(self.hashes, distinct)
@@ -109,6 +123,5 @@ class TextEncoder:
             spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
             self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
             entry = np.searchsorted(self.hashes, distinct)[which]
-            doc = np.searchsorted(batch.offsets, start, "right") - 1
             sizes = np.bincount(doc, weights=self.count[entry], minlength=len(batch)).astype(np.int64)
             yield self.ids[_ranges(self.first[entry], self.count[entry])], sizes

@@ -15,9 +15,11 @@ from .exact import exact_duplicates
 from .grammar import read_token_files, write_token_files
 from .packing import pack, token_pieces
 from .quality import score_quality, train_quality
+from .sentencepieces import decode_pieces, encode_with_dropout
 from .sharding import hilbert_shards
 from .simhash import simhash_groups
 from .substrings import remove_repeated_windows
+from .suffixes import remove_repeated_bytes
 
 
 def simhash_groups_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +80,19 @@ def hilbert_shards_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return embedding_groups(read_table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def dropout_encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of all documents with a tenth of the merges skipped, and whether they decode to the text."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    back = decode_pieces(encode_with_dropout(docs, model, dropout=0.1), model)
+    return back.select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("lossless")
+    )
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the 50-byte strings that earlier documents contain, as digests."""
+    cut = remove_repeated_bytes(read_table(spark, folder, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

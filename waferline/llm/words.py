@@ -162,3 +162,18 @@ def contains(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.zeros(len(wanted), bool)
     at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
     return sorted_values[at] == wanted
+
+
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` bytes, built from runs of half the length."""
+    if length > len(data):
+        return np.zeros(0, np.uint64)
+    out, done = _BYTE_VALUES[data], 1
+    for bit in bin(length)[3:]:
+        power = _U(pow(int(_BYTE_BASE), done, 2**64))
+        out = out[: len(out) - done] * power + out[done:]
+        done *= 2
+        if bit == "1":
+            out = out[:-1] * _BYTE_BASE + _BYTE_VALUES[data[done : done + len(out) - 1]]
+            done += 1
+    return out
