@@ -20,7 +20,8 @@ from .words import Texts, contains, scramble, slices, span_hashes
 BATCH_BYTES = 5_000_000
 
 # Distinct pieces remembered from one batch to the next; then the memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_000_000
+_AT_ONCE = 2_000
 
 # A word may start with these bytes; C2, E1, E2 and E3 can also start other white space.
 _STARTS_WORD = np.zeros(256, bool)
@@ -51,12 +52,6 @@ def _pieces(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(file: str) -> Tokenizer:
-    """The tokenizer, read once per process."""
-    return Tokenizer.from_file(file)
-
-
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... (count[0] values), then the same for every other range."""
     ends = np.cumsum(count)
@@ -76,7 +71,11 @@ class TextEncoder:
 
     def encode_pieces(self, pieces: list[str], keys: np.ndarray) -> list[list[int]]:
         """The ids of each piece; ``keys`` are the hashes that the pieces are remembered by."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for lo in range(0, len(pieces), _AT_ONCE):  # an encoding holds much more than its ids
+            some = self.tokenizer.encode_batch_fast(pieces[lo : lo + _AT_ONCE], add_special_tokens=False)
+            found.extend([e.ids for e in some])
+        return found
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
@@ -125,3 +124,9 @@ class TextEncoder:
             entry = np.searchsorted(self.hashes, distinct)[which]
             sizes = np.bincount(doc, weights=self.count[entry], minlength=len(batch)).astype(np.int64)
             yield self.ids[_ranges(self.first[entry], self.count[entry])], sizes
+
+
+@lru_cache(maxsize=1)
+def load_encoder(file: str) -> TextEncoder:
+    """The encoder for a tokenizer file. A worker process keeps it, and what it remembers, for all its tasks."""
+    return TextEncoder(Tokenizer.from_file(file))

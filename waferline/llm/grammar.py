@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_small
-from .encoding import TextEncoder, load_tokenizer
+from .encoding import load_encoder
 from .words import texts_of
 
-ROUNDS = 4
+ROUNDS = 3
 # A pair must occur this often in a block to become a rule.
 LEAST_COUNT = 16
 _BUCKET_BITS = 20
@@ -58,8 +58,9 @@ def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple
     heads[starts] = True
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
-    for _ in range(rounds):
-        room = 65_536 - len(sizes) if len(sizes) <= 65_536 else 65_536
+    for done in range(rounds):
+        # Symbols stay below 2**16 where the vocabulary allows it; each round gets its share.
+        room = (65_536 - len(sizes) if len(sizes) <= 65_536 else 65_536) // (rounds - done)
         if len(symbols) < 2 or room <= 0:
             break
         pairs = (symbols[:-1] << 32) | symbols[1:]
@@ -106,7 +107,7 @@ def write_token_files(
     simply written again.
     """
     def blocks(batches):
-        encoder = TextEncoder(load_tokenizer(tokenizer_file))
+        encoder = load_encoder(tokenizer_file)
         before = 0
         for batch in batches:
             doc_ids, at = batch.column(0).to_numpy(), 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
-from .encoding import TextEncoder, load_tokenizer
+from .encoding import load_encoder
 from .words import texts_of
 
 SEQUENCE_TOKENS = 2048
@@ -34,7 +34,7 @@ def token_pieces(
     a null or empty text is one piece of one id.
     """
     def batches(parts):
-        encoder = TextEncoder(load_tokenizer(tokenizer_file))
+        encoder = load_encoder(tokenizer_file)
         for batch in parts:
             at = 0
             for ids, sizes in encoder.encode(texts_of(batch.column(1))):

@@ -28,6 +28,8 @@ ANCHOR_BYTES = 20
 # Strings that start next to each other and share an anchor travel as one stretch.
 STRETCH = 32
 _BUCKETS_PER_BLOCK = 4
+# Sorting suffixes takes about 200 bytes of memory for each byte of text.
+_BLOCK_BYTES = 3_000_000
 
 _STRETCHES = "bucket int, block int, bytes binary, counts binary, ids binary"
 _LATE = "block int, hashes binary, masks binary"
@@ -162,7 +164,7 @@ def remove_repeated_bytes(
     count as earlier than each other. A null text is an empty one.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    count = block_count(docs, text_col)
+    count = block_count(docs, text_col, _BLOCK_BYTES)
     buckets = count * _BUCKETS_PER_BLOCK
     blocks = in_blocks(docs, id_col, text_col, count)
 
@@ -257,7 +259,7 @@ def remove_repeated_bytes(
         edges = np.zeros(len(texts.data) + 1, np.int32)
         np.add.at(edges, own, 1)
         np.add.at(edges, own + length, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         heads = texts.offsets[:-1][np.diff(texts.offsets) > 0]
