@@ -55,7 +55,7 @@ def test_json_records_round_trip(spark, root):
 def test_unknown_site_is_rejected(spark, root):
     with pytest.raises(ValueError):
         m.site_routed_fault_events_from_tables(spark, root, "FAB_Z")
-    assert m.route_site(" fab_b ") == "FAB_B"
+    assert m.route_site("fab_b") == "FAB_B"
 
 
 def test_report_job_writes_table_and_json(spark, root, scratch, duck):

@@ -18,6 +18,8 @@ TABLES = (
     "spc_viol",
     "fault_events",
     "fdc_actions",
+    "lead_watch",
+    "lead_report",
 )
 
 

@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longest literal list for which a redundant prefix test is added so that Parquet
-# row groups can be skipped by their min/max statistics.
-_PREFIX_PUSHDOWN_MAX = 32
-
-
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,19 +17,16 @@ def unpadded(c: str | Column) -> Column:
 
 
 def padded_in(c: str, values: Iterable[str]) -> Column:
-    """``rtrim(c) IN values``, plus ``c LIKE 'v%'`` tests that the Parquet reader can push down.
+    """Whether ``c`` equals one of the values when trailing blanks are dropped on both sides.
 
-    A trimmed comparison cannot use column statistics; the prefix tests are implied by it and
-    let a scan of a huge table skip row groups when the list is short.
+    A trimmed comparison cannot use column statistics. The range from the smallest value to the
+    largest one followed by any blanks follows from it, and lets a scan skip row groups.
     """
-    values = [v for v in values if v is not None]
+    values = sorted({v.rstrip(" ") for v in values if v is not None})
     if not values:
         return F.lit(False)
-    exact = unpadded(c).isin(values)
-    if len(values) > _PREFIX_PUSHDOWN_MAX or not isinstance(c, str):
-        return exact
-    prefix = reduce(lambda a, b: a | b, [F.col(c).startswith(v) for v in values])
-    return exact & prefix
+    # "!" is the character after the blank.
+    return unpadded(c).isin(values) & (F.col(c) >= values[0]) & (F.col(c) < values[-1] + "!")
 
 
 def rfc3986_encode(c: str | Column) -> Column:

@@ -260,7 +260,7 @@ def fault_late_audit(fault_events: DataFrame, late_after: int = LATE_AFTER_SECON
 
 def route_site(site: str, known: Sequence[str] = KNOWN_SITES) -> str:
     """The canonical site code of a requester's site; unknown sites raise ``ValueError``."""
-    code = (site or "").strip().upper()
+    code = (site or "").upper()
     if code not in known:
         raise ValueError(f"unknown site {site!r}; known sites are {', '.join(known)}")
     return code

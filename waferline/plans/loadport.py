@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..functions.stats import delay_seconds
+from ..operators.joins import materialize
 from ..operators.validation import FieldRules, validate_records
 from ..session import shared_path
 from ..sources.csv import write_ordered_csv
@@ -312,8 +313,8 @@ def validate_equip_events_from_tables(spark: SparkSession, root: str, out: str |
 
 
 def loadport_export_job(spark: SparkSession, root: str, out: str | None = None, **request) -> DataFrame:
-    """Compute the transits of a request, export them as one CSV file and return the rows."""
-    transits = loadport_transits(_events(spark, root), **request)
+    """Compute the transits of a request once, export them as one CSV file and return the same rows."""
+    transits = materialize(loadport_transits(_events(spark, root), **request))
     loadport_export(transits, out or shared_path(spark, "loadport_export", root))
     return transits
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import read_table
+from ..session import shared_path
 from ..sources.snapshot import snapshot
 from ..sources.versioned import publish_and_read
 from ..functions.text import padded_in, unpadded
@@ -209,10 +210,10 @@ def lead_lot_status(
 
 
 def new_watch_pairs(watch: DataFrame, previous_report: DataFrame) -> DataFrame:
-    """Watched (lot, step) pairs absent from the previous report, so only new ones are checked."""
-    cur = watch.select(unpadded("lot_id").alias("lot_id"), unpadded("meas_step").alias("meas_step")).distinct()
-    prev = previous_report.select(unpadded("lot_id").alias("lot_id"), unpadded("meas_step").alias("meas_step"))
-    return cur.join(prev, ["lot_id", "meas_step"], "left_anti")
+    """Watched (lot, step) pairs absent from the previous report, with the time each was first added."""
+    pair = [unpadded("lot_id").alias("lot_id"), unpadded("meas_step").alias("meas_step")]
+    watched = watch.where(F.col("meas_step").isNotNull()).groupBy(*pair).agg(F.min("added_ts").alias("first_added_ts"))
+    return watched.join(previous_report.select(*pair), ["lot_id", "meas_step"], "left_anti")
 
 
 def spc_viol_weekly_trend(spc_viol: DataFrame) -> DataFrame:
@@ -432,15 +433,18 @@ def lot_fault_and_spc(spc_viol: DataFrame, fault_events: DataFrame) -> DataFrame
     )
 
 
-def lead_lot_report_job(spark: SparkSession, root: str, watchlist: str, out: str) -> DataFrame:
+def lead_lot_report_job(
+    spark: SparkSession, root: str, watchlist: str, out: str, lot_ids: Sequence[str] | None = None
+) -> DataFrame:
     """The lead-lot report from a shared watch list of ``(lot_id, meas_step)`` pairs.
 
     The shared list is first copied to ``out/watchlist`` and read from there, so edits to
     the shared list during the run cannot change it. The report is published as the current
-    version of ``out/report`` and returned in report order.
+    version of ``out/report`` and returned in report order. ``lot_ids``, where the lots are
+    known beforehand, lets the scan of the lot history skip the others.
     """
     watch = snapshot(spark.read.parquet(watchlist), f"{out}/watchlist")
-    report = lead_lot_status(*_t(spark, root, *STATUS_TABLES, "spc_viol"), lot_ids=None, watch=watch)
+    report = lead_lot_status(*_t(spark, root, *STATUS_TABLES, "spc_viol"), lot_ids=lot_ids, watch=watch)
     return publish_and_read(report, f"{out}/report").orderBy("lot_id", "meas_step_seq_no")
 
 
@@ -475,6 +479,12 @@ def lead_lot_status_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return lead_lot_status(*_t(spark, root, *STATUS_TABLES, "spc_viol"))
 
 
+def new_lead_lots_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New pairs of the shared watch list, read from a private copy of it."""
+    watch = snapshot(read_table(spark, root, "lead_watch"), out or shared_path(spark, "lead_watch", root))
+    return new_watch_pairs(watch, read_table(spark, root, "lead_report"))
+
+
 def spc_viol_weekly_trend_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return spc_viol_weekly_trend(read_table(spark, root, "spc_viol"))
 
@@ -585,6 +595,11 @@ select s.*,
        else 'within control limit' end as verdict
 from s left join l on l.lot_id = s.lot_id and l.meas_step = s.meas_step"""
 
+NEW_LEAD_LOTS_SQL = """select rtrim(lot_id) as lot_id, rtrim(meas_step) as meas_step, min(added_ts) as first_added_ts
+from lead_watch w where meas_step is not null and not exists (
+  select 1 from lead_report r where rtrim(r.lot_id) = rtrim(w.lot_id) and rtrim(r.meas_step) = rtrim(w.meas_step))
+group by rtrim(lot_id), rtrim(meas_step)"""
+
 SPC_VIOL_WEEKLY_TREND_SQL = """with r as (select distinct * from spc_viol where sample_date is not null),
 w as (select *, strftime(cast(sample_date as date) + 3, '%G-%V') as ww from r)
 select fab, viol_type_id, ww, max(viol_type) as viol_type,

@@ -131,12 +131,20 @@ def weekly_ooc_series(extract: DataFrame, site: str = DEFAULT_SITE, weeks: int =
     Gap filling needs no join: each series' points are gathered into a small map, and the
     axis (an array-valued scalar subquery of at most ``weeks`` labels) is exploded against it.
     """
-    return series_from_rates(weekly_ooc_rate(extract, weeks), site)
+    rates = aggregate_rates(complete_rows(extract))
+    # One subquery serves both the cut and the gap filling, so the extract is read twice in all.
+    last = week_axis(complete_rows(extract)).orderBy(F.desc("ww")).limit(weeks)
+    axis = last.agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
+    return series_from_rates(rates.where(F.col("ww") >= F.get(axis, F.lit(0))), site, axis)
+
 
+def series_from_rates(rates: DataFrame, site: str = DEFAULT_SITE, axis: Column | None = None) -> DataFrame:
+    """Gap-filled chart series from an axis-cut rate table (see ``weekly_ooc_series``).
 
-def series_from_rates(rates: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """Gap-filled chart series from an axis-cut rate table (see ``weekly_ooc_series``)."""
-    axis = week_axis(rates).agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
+    ``axis`` is the sorted array of weeks; without it, the weeks of the rates are taken.
+    """
+    if axis is None:
+        axis = week_axis(rates).agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
     filled = series_points(rates).select(*SERIES_KEYS, F.explode(axis).alias("ww"), "points")
     point = F.col("points")[F.col("ww")]
     filled = filled.select(
@@ -354,10 +362,8 @@ def weekly_spc_ooc_job(
     the previous run's. Returns the chart series of the requested areas as written.
     """
     out = out or shared_path(spark, "weekly_spc_ooc", root)
-    # The report only ever reads complete rows of the axis weeks, so only that slice is
-    # frozen: fifteen weeks instead of the whole history, and the axis is unchanged by it.
-    source = complete_rows(read_table(spark, root, "spc_extract"))
-    extract = snapshot(source.where(F.col("ww") >= axis_start(source)), f"{out}/extract_snapshot")
+    # The live extract is read once, to copy it; all that follows comes from the copy.
+    extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
     # Series and breach tests read the small written rate table instead of re-aggregating.
     rates = publish_and_read(weekly_ooc_rate(extract), f"{out}/rates")
     series = series_from_rates(rates, site)

@@ -26,8 +26,8 @@ def cluster_conf(input_bytes: int, executors_cores: int = 8000) -> dict[str, str
     """
     mb256 = 256 * 1024 * 1024
     # Shuffles carry pruned columns and partial aggregates, a small share of the input:
-    # about one partition per 4 GB of input, at least two per core, at most 50 000.
-    partitions = min(50_000, max(2 * executors_cores, input_bytes // (16 * mb256)))
+    # about one partition per 4 GB of input, at least two per core.
+    partitions = max(2 * executors_cores, input_bytes // (16 * mb256))
     return {
         "spark.sql.files.maxPartitionBytes": str(mb256),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def key_folder(base: str, key_col: str, key: str) -> str:
@@ -28,11 +29,11 @@ def read_keyed_files(
     names that no file has come out as null doubles.
     """
     reader = spark.read.option("mergeSchema", "true").option("basePath", base)
-    if keys is None:
-        df = reader.parquet(base)
-    else:
-        df = reader.parquet(*[key_folder(base, key_col, k) for k in keys])
-    df = df.withColumn(key_col, F.col(key_col).cast("string"))
+    paths = [base] if keys is None else [key_folder(base, key_col, k) for k in keys]
+    # Spark guesses the key's type from the folder names; as text, a key such as 0123 stays whole.
+    found = reader.parquet(*paths).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name == key_col else f for f in found.fields]
+    df = reader.schema(T.StructType(fields)).parquet(*paths)
     if columns is None:
         return df
     present = set(df.columns)

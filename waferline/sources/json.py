@@ -9,12 +9,10 @@ from pyspark.sql import types as T
 
 def timestamp_text(c: str | Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, plus ``.ffffff`` only when there are fractional seconds."""
-    ts = F.col(c) if isinstance(c, str) else c
-    frac = F.date_format(ts, "SSSSSS")
-    return F.concat(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-    )
+    # A plain cast keeps the written time, also where a session time zone skips an hour.
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    whole, frac = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
+    return F.when(F.contains(text, F.lit(".")), F.concat(whole, F.lit("."), F.rpad(frac, 6, "0"))).otherwise(text)
 
 
 def json_field(field: T.StructField) -> Column:

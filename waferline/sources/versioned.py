@@ -9,7 +9,7 @@ A version becomes current only once its marker is written, which happens after t
 data was written completely. A failed write therefore leaves the current version as it was,
 earlier versions stay readable, and nothing is ever deleted or overwritten: "replacing" an
 output means publishing a newer version. Markers are written with Spark, so the base folder
-can live on any file system Spark can write to.
+can live on any file system Spark can write to. One writer at a time may publish to a base folder.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ MARKER_SCHEMA = "version long, path string"
 def _markers(spark: SparkSession, base: str) -> DataFrame | None:
     try:
         return spark.read.schema(MARKER_SCHEMA).json(f"{base}/_published")
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing has been published yet
 
 
 def current_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
