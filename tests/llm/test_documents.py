@@ -3,7 +3,6 @@
 import hashlib
 import os
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np

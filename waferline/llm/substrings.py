@@ -38,8 +38,7 @@ class _Windows:
     def __init__(self, rows: pa.Table, length: int, levels: list[int]):
         ids = rows.column("id").to_numpy()
         self.texts = texts_of(rows.column("text"))
-        self.hashes: list[np.ndarray] = []
-        at, id_parts, parts = 0, [], {n: [] for n in levels}
+        at, starts, id_parts, parts = 0, [], [], {n: [] for n in levels}
         for lo, _, part in slices(self.texts):
             words = words_of(part)
             single = span_hashes(part.data, words.start, words.end)
@@ -49,9 +48,9 @@ class _Windows:
                 # Equal windows have the same smallest hash among the shorter ones inside them.
                 parts[n].append(_sliding_minimum(window_hashes(single, n), length - n + 1)[: len(first)][whole])
             id_parts.append(ids[lo + words.doc[first[whole]]])
-            self.hashes.append(at + first[whole])
+            starts.append(at + first[whole])
             at += len(words)
-        self.first = np.concatenate(self.hashes) if self.hashes else np.zeros(0, np.int64)
+        self.first = np.concatenate(starts) if starts else np.zeros(0, np.int64)
         self.ids = np.concatenate(id_parts) if id_parts else np.zeros(0, np.int64)
         self.values = {n: np.concatenate(p) if p else np.zeros(0, np.uint64) for n, p in parts.items()}
         self.n_words = at
