@@ -69,6 +69,16 @@ def test_exact_duplicates(docs, rows, none):
     assert exact_duplicates(none).count() == 0
 
 
+def test_exact_duplicates_with_null_and_repeated_ids(spark):
+    long = "y" * 5_000
+    made_up = [(None, "a b"), (4, "a  b"), (9, "a\tb"), (2, long + "1"), (1, long + "2"), (3, long + "2"), (3, long + "2"), (None, "c")]
+    found = exact_duplicates(spark.createDataFrame(made_up, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 0, 1, True), (0, 4, 3, False), (1, 1, 3, True), (2, 2, 1, True), (3, 1, 3, False), (3, 1, 3, False),
+        (4, 4, 3, True), (9, 4, 3, False),
+    ]
+
+
 def test_simhash_groups(docs, rows, none):
     def fingerprint(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

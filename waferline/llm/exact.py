@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import materialize
+from ..session import shared_path
 
-# Bytes compared in the first pass; each later pass compares eight times as many.
+# Bytes compared in the first pass, next to the length; each later pass compares 64 times as many.
 FIRST_BYTES = 64
-_GROWTH = 8
+_GROWTH = 64
 
 
 def normalised(text: str | Column) -> Column:
@@ -17,22 +19,34 @@ def normalised(text: str | Column) -> Column:
     return F.coalesce(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "), F.lit(""))
 
 
-def _split(rows: DataFrame, width: int) -> DataFrame:
-    """Split every group by the next ``width`` bytes; returns groups of two or more rows.
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows from Parquet files in the shared folder, where text takes less room than in a checkpoint."""
+    path = f"{shared_path(rows.sparkSession, 'exact_duplicates')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["id"].eqNullSafe(b["row_id"]) & (a["tag"] == b["row_tag"])
+
 
-    ``rest`` holds the bytes not compared so far. A group is named by the smallest id in it,
-    and by a hash of that row's text in case an id comes twice. The hash only names groups;
-    membership is decided by the bytes themselves.
+def _split(rows: DataFrame) -> DataFrame:
+    """Split every group by ``digits``; returns the rows of groups of two or more.
+
+    A group is named by the smallest id in it, and by a hash of that row's text in case an id
+    comes twice. The hash only names groups; membership is decided by the bytes themselves. The
+    groups are stored before they meet the rows, so Spark knows their size and can divide the
+    rows of a large group among tasks.
     """
-    keys = ["group", "digits", "ended"]
-    rows = rows.withColumns({
-        "digits": F.expr(f"substring(rest, 1, {width})"), "ended": F.octet_length("rest") <= width,
-    })
-    groups = rows.groupBy(*keys).agg(F.min(F.struct("id", "tag")).alias("next"), F.count("*").alias("size"))
-    return (
-        rows.join(groups.where("size > 1"), keys)
-        .select("id", "tag", F.col("next").alias("group"), "size", "ended",
-                F.expr(f"substring(rest, {width + 1})").alias("rest"))
+    keys = [c for c in rows.columns if c not in ("id", "tag")]
+    name = F.struct(F.col("id").isNull().alias("no_id"), "id", "tag")
+    groups = _stored(
+        rows.groupBy(*keys).agg(F.min(name).alias("next"), F.count("*").alias("size")).where("size > 1")
+    )
+    return _stored(
+        rows.join(groups, keys)
+        .select(F.col("id").alias("row_id"), F.col("tag").alias("row_tag"), "length", F.col("next").alias("group"), "size")
+        .distinct()
     )
 
 
@@ -42,44 +56,36 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns one row per row of ``docs``: the id, ``keep_id`` (the smallest id among its equals),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.
 
-    Groups are split by successive bytes. A document that is alone leaves at once, so most texts
-    are only read up to their first bytes; equal documents go on until their texts end. The
-    bytes are compared themselves; the SHA-256 is an output. A null text counts as empty. Rows
-    that repeat an id and its text share one fate. An empty table gives an empty result.
+    Groups are split by length and then by successive bytes. A document that is alone leaves at
+    once, so most texts are only compared up to their first bytes; equal documents go on until
+    their texts end. The bytes are compared themselves; the SHA-256 is an output. A null text
+    counts as empty, a null id as the largest. Rows that repeat an id and its text share one
+    fate. An empty table gives an empty result.
     """
     every = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col).cast("string")).alias("text"))
-    tagged = every.withColumn("tag", F.xxhash64("text"))
-    nothing = F.struct(F.lit(None).cast(docs.schema[id_col].dataType).alias("id"), F.lit(0).cast("long").alias("tag"))
-    # The first pass moves only the first bytes of each text, the whole texts of what is left follow.
-    starts = tagged.select(
-        "id", "tag", nothing.alias("group"), F.expr(f"substring(cast(text as binary), 1, {FIRST_BYTES + 1})").alias("rest")
-    )
-    repeated = materialize(_split(starts, FIRST_BYTES).drop("rest"))
-    done = [repeated.where("ended")]
-    live = repeated.where("not ended").select("id", "tag", "group").distinct()
-    rows = materialize(
-        tagged.join(live, ["id", "tag"]).select(
-            "id", "tag", "group", F.expr(f"substring(cast(text as binary), {FIRST_BYTES + 1})").alias("rest")
-        )
-    )
-    width = FIRST_BYTES * _GROWTH
-    while not rows.isEmpty():
-        rows = materialize(_split(rows, width))
-        done.append(rows.where("ended").drop("rest"))
-        rows = rows.where("not ended").drop("size", "ended")
-        width *= _GROWTH
-    groups = done[0]
-    for part in done[1:]:
-        groups = groups.unionByName(part)
-    groups = groups.groupBy("id", "tag").agg(F.min("group.id").alias("keep_id"), F.max("size").alias("size"))
-    return (
-        tagged.select("id", "tag", F.sha2("text", 256).alias("text_sha256"))
-        .join(groups, ["id", "tag"], "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.coalesce("keep_id", "id").alias("keep_id"),
-            F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-            F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"),
-            "text_sha256",
-        )
+    tagged = every.withColumns({"tag": F.xxhash64("text"), "length": F.octet_length("text")})
+    digits = "substring(cast(text as binary), {}, {}) as digits"
+    done, width = FIRST_BYTES, FIRST_BYTES * _GROWTH
+    groups = _split(tagged.selectExpr("id", "tag", "length", digits.format(1, done)))
+    ended = [groups.where(F.col("length") <= done)]
+    live = groups.where(F.col("length") > done)
+    while not live.isEmpty():
+        # Only the bytes of this pass move, and only those of rows that still have equals are stored.
+        # The join is the same at every size, so disk and time grow with the texts.
+        longer = tagged.where(F.col("length") > done).selectExpr("id", "tag", digits.format(done + 1, width)).hint("merge")
+        groups = _split(_stored(longer.join(live, _same_row(longer, live)).select("id", "tag", "group", "length", "digits")))
+        done, width = done + width, width * _GROWTH
+        ended.append(groups.where(F.col("length") <= done))
+        live = groups.where(F.col("length") > done)
+    found = ended[0]
+    for part in ended[1:]:
+        found = found.unionByName(part)
+    rows = tagged.select("id", "tag", F.sha2("text", 256).alias("text_sha256"))
+    keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("group.id"))
+    return rows.join(found, _same_row(rows, found), "left").select(
+        F.col("id").alias(id_col),
+        keep.alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        keep.eqNullSafe(F.col("id")).alias("kept"),
+        "text_sha256",
     )
