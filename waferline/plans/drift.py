@@ -247,18 +247,19 @@ def param_drift(
     as_of: str | dt.date = DEFAULT_AS_OF,
     weeks: int = DEFAULT_WEEKS,
     designs: Sequence[str] | None = None,
+    registers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Weekly mean shift and sigma ratio per design and register, overall and per site.
 
     Keeps weeks W1..Wn before ``as_of`` (Wk = work week of ``as_of - 7k`` days). Groups
-    without a usable target are left out.
+    without a usable target are left out. ``registers`` (five-digit ids) limits the columns read.
     """
     labels = lookback_weeks(as_of_date(as_of), weeks)
     if not labels:
         return _empty_drift(wide)
     if designs is not None:
         wide = wide.where(F.col("design_id").isin(list(designs)))
-    readings = register_readings_long(wide, keep=_week_numbers(labels)).where(F.col("ww").isin(labels))
+    readings = register_readings_long(wide, registers, _week_numbers(labels)).where(F.col("ww").isin(labels))
     stats = week_stats(readings)
     usable = register_targets_resolved(targets).where("usable").select("design_id", "register_id", "target", "sigma")
     return stats.join(usable, ["design_id", "register_id"]).select(
@@ -389,8 +390,9 @@ def param_drift_job(
     as_of: str | dt.date = DEFAULT_AS_OF,
     weeks: int = DEFAULT_WEEKS,
     designs: Sequence[str] | None = None,
+    registers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The parameter-monitoring report for the requested designs.
+    """The parameter-monitoring report for the requested designs and registers.
 
     Reads the measurements and targets of those designs (the design filter reaches the scans),
     publishes the labelled drift table partitioned by design as the current version of
@@ -403,7 +405,7 @@ def param_drift_job(
     if designs is not None:
         wide = wide.where(F.col("design_id").isin(list(designs)))
         targets = targets.where(F.col("design_id").isin(list(designs)))
-    report = drift_report(param_drift(wide, targets, as_of, weeks))
+    report = drift_report(param_drift(wide, targets, as_of, weeks, registers=registers))
     written = publish_and_read(report, f"{out}/drift", partition_by="design_id")
     run = spark.createDataFrame(
         [(str(as_of_date(as_of)), lookback_weeks(as_of_date(as_of), weeks), list(designs) if designs else None)],

@@ -123,15 +123,36 @@ def series_points(rates: DataFrame) -> DataFrame:
     )
 
 
-def weekly_ooc_series(extract: DataFrame, site: str = DEFAULT_SITE, weeks: int = AXIS_WEEKS) -> DataFrame:
+def chosen_charts(
+    rows: DataFrame,
+    areas: Sequence[str] | None = None,
+    designs: Sequence[str] | None = None,
+    chart_types: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rows of the chosen areas, designs and chart types; None chooses all."""
+    for column, values in (("area", areas), ("design_id", designs), ("chart_type", chart_types)):
+        if values is not None:
+            rows = rows.where(F.col(column).isin(list(values)))
+    return rows
+
+
+def weekly_ooc_series(
+    extract: DataFrame,
+    site: str = DEFAULT_SITE,
+    weeks: int = AXIS_WEEKS,
+    areas: Sequence[str] | None = None,
+    designs: Sequence[str] | None = None,
+    chart_types: Sequence[str] | None = None,
+) -> DataFrame:
     """Chart data: every series with at least one rate row, gap-filled over the week axis.
 
     Each series gets one row per axis week (values null where it has no rate), its chart-type
     limit, whether the point is above the limit, a percent label and the chart file name.
     Gap filling needs no join: each series' points are gathered into a small map, and the
     axis (an array-valued scalar subquery of at most ``weeks`` labels) is exploded against it.
+    The axis is that of the whole extract, whichever areas, designs and chart types are chosen.
     """
-    rates = aggregate_rates(complete_rows(extract))
+    rates = aggregate_rates(chosen_charts(complete_rows(extract), areas, designs, chart_types))
     # One subquery serves both the cut and the gap filling, so the extract is read twice in all.
     last = week_axis(complete_rows(extract)).orderBy(F.desc("ww")).limit(weeks)
     axis = last.agg(F.array_sort(F.collect_set("ww")).alias("weeks")).scalar()
@@ -183,15 +204,22 @@ def latest_week_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFra
     )
 
 
-def weekly_ooc_failed_charts(extract: DataFrame, site: str = DEFAULT_SITE, weeks: int = AXIS_WEEKS) -> DataFrame:
+def weekly_ooc_failed_charts(
+    extract: DataFrame,
+    site: str = DEFAULT_SITE,
+    weeks: int = AXIS_WEEKS,
+    areas: Sequence[str] | None = None,
+    designs: Sequence[str] | None = None,
+    chart_types: Sequence[str] | None = None,
+) -> DataFrame:
     """Detail rows with OOC samples of one site's chart groups that breach in the latest week.
 
-    The latest week is that of the whole table, whatever the site. Rows are joined to the
-    breached groups on area, design and chart type (the site is fixed), and repeated detail
-    rows stay repeated.
+    The latest week is that of the whole table, whatever the site and the chosen areas, designs
+    and chart types. Rows are joined to the breached groups on area, design and chart type (the
+    site is fixed), and repeated detail rows stay repeated.
     """
-    rows = complete_rows(extract)
-    last = latest_week(rows)
+    last = latest_week(complete_rows(extract))
+    rows = chosen_charts(complete_rows(extract), areas, designs, chart_types)
     # Only the latest week matters here, and it always is on the axis.
     rates = aggregate_rates(rows.where((F.col("ww") == last) & (F.col("fab") == site)))
     return _breach_details(rows, rates, last, site)
@@ -356,23 +384,22 @@ def weekly_spc_ooc_job(
     site: str = DEFAULT_SITE,
     areas: Sequence[str] | None = None,
     report_time: dt.datetime | None = None,
+    designs: Sequence[str] | None = None,
+    chart_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """The weekly SPC task: freeze the extract, then publish rates, chart series and per-area
     breach details under ``out``; each run's outputs become the current versions in place of
-    the previous run's. Returns the chart series of the requested areas as written.
+    the previous run's. Returns the chart series of the requested areas, designs and chart types
+    as written.
     """
     out = out or shared_path(spark, "weekly_spc_ooc", root)
     # The live extract is read once, to copy it; all that follows comes from the copy.
     extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
     # Series and breach tests read the small written rate table instead of re-aggregating.
     rates = publish_and_read(weekly_ooc_rate(extract), f"{out}/rates")
-    series = series_from_rates(rates, site)
-    if areas is not None:
-        series = series.where(F.col("area").isin(list(areas)))
+    series = chosen_charts(series_from_rates(rates, site), areas, designs, chart_types)
     written = publish_and_read(series, f"{out}/series")
-    details = failed_charts_from_rates(rates, extract, site)
-    if areas is not None:
-        details = details.where(F.col("area").isin(list(areas)))
+    details = chosen_charts(failed_charts_from_rates(rates, extract, site), areas, designs, chart_types)
     tag = report_time_text(latest_week(rates), report_time)
     publish_and_read(details.withColumn("report_time", tag), f"{out}/breaches", partition_by="area")
     return written
