@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -17,6 +18,7 @@ from waferline.llm.exact import exact_duplicates
 from waferline.llm.simhash import simhash_groups
 from waferline.llm.substrings import remove_repeated_windows
 from waferline.llm.suffixes import remove_repeated_bytes, suffix_order
+from waferline.llm.words import texts_of
 
 SCHEMA = "doc_id long, text string, lang string, n_words long, shard string"
 
@@ -199,6 +201,37 @@ def test_dropout_encoding(spark, docs, rows, none):
     assert sentencepieces.encode_with_dropout(none, file).count() == 0
 
 
+def test_dropout_cuts_every_occurrence_on_its_own(spark):
+    file = tokenizer("piece_bpe_32k.model")
+    rows = [(i, " ".join(["house"] * 50)) for i in range(200)]
+    encoded = sentencepieces.encode_with_dropout(spark.createDataFrame(rows, "doc_id long, text string"), file, dropout=0.1)
+    vocabulary = sentencepieces.load_vocabulary(file)
+    spelled = lambda i: vocabulary.bytes[vocabulary.starts[i] :][: vocabulary.sizes[i]].tobytes().decode()
+    cuts = [re.findall(r" [^ ]+", "|".join(map(spelled, r.token_ids))) for r in encoded.collect()]
+    cuts = [[c.strip("|") for c in some] for some in cuts]
+    assert all(len(some) == 50 for some in cuts)
+    assert len({tuple(some) for some in cuts}) == 200  # no two documents alike
+    assert min(len(set(some)) for some in cuts) > 1  # nor all repeats within one
+    # As often whole as with joins skipped by plain chance.
+    rng = np.random.default_rng(8)
+    whole = vocabulary.encode(" house")[0]
+    by_chance = [vocabulary.encode(" house", np.flatnonzero(rng.random(20) < 0.1).tolist())[0] == whole for _ in range(10_000)]
+    assert abs(np.mean([c == " house" for some in cuts for c in some]) - np.mean(by_chance)) < 0.02
+
+
+def test_dropout_does_not_depend_on_what_is_remembered(monkeypatch):
+    vocabulary = sentencepieces.load_vocabulary(tokenizer("piece_bpe_32k.model"))
+    texts = texts_of(pa.array([" international" * 300, " " + "z" * 90 + " houses" * 200]))
+    salts = np.array([5, 6], np.uint64)
+    found = []
+    for few in (40, 0):  # by remembered skips, and every place alone
+        monkeypatch.setattr(sentencepieces, "_FEW_JOINS", few)
+        monkeypatch.setattr(sentencepieces, "_FEW_SYMBOLS", few)
+        [(ids, sizes)] = sentencepieces.DropoutEncoder(vocabulary, 0.3).encode(texts, salts)
+        found.append((ids.tolist(), sizes.tolist()))
+    assert found[0] == found[1]
+
+
 def test_hilbert_curve_steps_to_neighbours(spark):
     from itertools import product
 

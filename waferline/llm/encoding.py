@@ -69,8 +69,8 @@ class TextEncoder:
         """Start of every piece."""
         return _pieces(texts)
 
-    def encode_pieces(self, pieces: list[str], keys: np.ndarray) -> list[list[int]]:
-        """The ids of each piece; ``keys`` are the hashes that the pieces are remembered by."""
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece."""
         found: list[list[int]] = []
         for lo in range(0, len(pieces), _AT_ONCE):  # an encoding holds much more than its ids
             some = self.tokenizer.encode_batch_fast(pieces[lo : lo + _AT_ONCE], add_special_tokens=False)
@@ -82,8 +82,7 @@ class TextEncoder:
         self.first = self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = self.encode_pieces(pieces, hashes)
+    def _learn(self, hashes: np.ndarray, found: list[list[int]]) -> None:
         count = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
         first = np.cumsum(count) - count + len(self.ids)
@@ -93,13 +92,24 @@ class TextEncoder:
         self.count = np.insert(self.count, at, count)
         self.ids = np.concatenate([self.ids, ids])
 
+    def _entries(
+        self, keys: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray, places: np.ndarray | None
+    ) -> np.ndarray:
+        """Where the ids of each piece are remembered; new pieces are encoded first. ``keys`` are
+        the hashes of the pieces' texts, ``places`` those of where they stand."""
+        distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
+        new = ~contains(self.hashes, distinct)
+        spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
+        self._learn(distinct[new], self.encode_pieces([raw[a:b].decode() for a, b in spans]))
+        return np.searchsorted(self.hashes, distinct)[which]
+
     def encode(
         self, texts: Texts, salts: np.ndarray | None = None, max_bytes: int = BATCH_BYTES
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Token ids (unsigned 32 bits) of consecutive documents, with the number of each one's ids.
 
-        With ``salts``, one number per document, equal pieces may be encoded differently in
-        documents whose salts differ.
+        With ``salts``, one number per document, an encoder can treat equal pieces differently at
+        each place of each document.
         """
         for lo, _, batch in slices(texts, max_bytes):
             starts, hashes, at = [], [], 0
@@ -112,16 +122,10 @@ class TextEncoder:
             end = np.append(start[1:], len(batch.data))
             doc = np.searchsorted(batch.offsets, start, "right") - 1
             keys = np.concatenate(hashes)
-            if salts is not None:
-                keys = scramble(keys ^ salts[lo + doc])
-            distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
+            places = None if salts is None else scramble(salts[lo + doc] ^ (start - batch.offsets[doc]).astype(np.uint64))
             if len(self.hashes) > REMEMBERED:
                 self._forget()
-            new = ~contains(self.hashes, distinct)
-            raw = batch.data.tobytes()
-            spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
-            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
-            entry = np.searchsorted(self.hashes, distinct)[which]
+            entry = self._entries(keys, batch.data.tobytes(), start, end, places)
             sizes = np.bincount(doc, weights=self.count[entry], minlength=len(batch)).astype(np.int64)
             yield self.ids[_ranges(self.first[entry], self.count[entry])], sizes
 

@@ -1,13 +1,16 @@
 """SentencePiece encoding with merge dropout, and decoding.
 
 Byte-pair encoding joins neighbouring symbols in the order of their scores. With dropout, some
-of the joins are skipped, so a model sees the same words cut in different ways. A keyed hash
-decides which, so a rerun gives the same ids and another seed gives others.
+of the joins are skipped, so a model sees the same words cut in different ways. A hash of the
+seed, the document's id and the word's place decides which, so every occurrence of a word is cut
+on its own, a rerun gives the same ids, and another seed gives others.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Collection
 from functools import lru_cache
 
 import numpy as np
@@ -17,12 +20,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from .encoding import TextEncoder
-from .words import Texts, scramble, texts_of
+from .words import Texts, contains, scramble, slices, texts_of
 
 SPACE = "▁"  # how the vocabulary writes a space
-# Documents are dealt into so many variants; the words of one variant are cut alike.
-VARIANTS = 4
-_MASK = 2**64 - 1
+# A piece with more joins than this seldom meets the same skips twice.
+_FEW_JOINS = 40
+_FEW_SYMBOLS = 64
+# Bytes encoded and ids decoded at a time; the arrays for them take many times as much memory.
+_BYTES_AT_ONCE = 1_500_000
+_IDS_AT_ONCE = 300_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary:
@@ -55,25 +62,49 @@ class Vocabulary:
         self.sizes = np.array([len(s) for s in spelled])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def encode(self, text: str, key: int = 0, dropout: float = 0.0) -> list[int]:
-        """The ids of ``text``. Each possible join is skipped with chance ``dropout``, decided
-        by ``key``, its place and its piece."""
+    def encode(self, text: str, skips: Collection[int] = ()) -> tuple[list[int], int]:
+        """The ids of ``text``, and how many joins came up. ``skips`` are the numbers of those
+        that are left out, counted from 0 in the order in which they come up."""
         # A character that looks like the space sign is spelled in bytes and joins with nothing.
         symbols = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in text]
-        n, order, limit = len(symbols), self.order, int(dropout * 2**32)
+        joins = (self._join_few if len(symbols) <= _FEW_SYMBOLS else self._join_many)(symbols, skips)
+        out = [self.ids.get(s) for s in symbols if s]
+        if None in out:
+            out = []
+            for s in filter(None, symbols):
+                known = self.ids.get(s)
+                out.extend([self.byte_ids[b] for b in s.lstrip("\0").encode() or b"\0"] if known is None else [known])
+        return out, joins
+
+    def _join_few(self, symbols: list[str], skips: Collection[int]) -> int:
+        """Join symbols in place; for few of them, looking through all pairs is faster than a queue."""
+        score, joins = self.order.get, 0
+        scores = [score(a + b, math.inf) for a, b in zip(symbols, symbols[1:])]
+        while scores and (best := min(scores)) < math.inf:
+            at = scores.index(best)
+            if joins in skips:
+                scores[at] = math.inf
+            else:
+                symbols[at] += symbols.pop(at + 1)
+                del scores[at]
+                if at < len(scores):
+                    scores[at] = score(symbols[at] + symbols[at + 1], math.inf)
+                if at:
+                    scores[at - 1] = score(symbols[at - 1] + symbols[at], math.inf)
+            joins += 1
+        return joins
+
+    def _join_many(self, symbols: list[str], skips: Collection[int]) -> int:
+        """Join symbols in place; what has become part of another one is left empty."""
+        n, order, joins = len(symbols), self.order, 0
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[float, int, int, str]] = []
 
         def offer(left: int, right: int) -> None:
             piece = symbols[left] + symbols[right]
             score = order.get(piece)
-            if score is None:
-                return
-            if limit:
-                h = ((key ^ (left << 40) ^ (right << 20) ^ self.ids[piece]) * 0x9E3779B97F4A7C15) & _MASK
-                if ((h ^ (h >> 29)) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < limit:
-                    return
-            heapq.heappush(agenda, (score, left, right, piece))
+            if score is not None:
+                heapq.heappush(agenda, (score, left, right, piece))
 
         for i in range(n - 1):
             offer(i, i + 1)
@@ -81,6 +112,9 @@ class Vocabulary:
             _, left, right, piece = heapq.heappop(agenda)
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != piece or after[left] != right:
                 continue
+            joins += 1
+            if joins - 1 in skips:
+                continue
             symbols[left], symbols[right] = piece, ""
             after[left] = after[right]
             if after[right] < n:
@@ -88,12 +122,7 @@ class Vocabulary:
                 offer(left, after[right])
             if before[left] >= 0:
                 offer(before[left], left)
-        out: list[int] = []
-        for s in symbols:
-            if s:
-                known = self.ids.get(s)
-                out.extend([self.byte_ids[b] for b in s.lstrip("\0").encode() or b"\0"] if known is None else [known])
-        return out
+        return joins
 
 
 @lru_cache(maxsize=2)
@@ -103,7 +132,11 @@ def load_vocabulary(file: str) -> Vocabulary:
 
 
 class DropoutEncoder(TextEncoder):
-    """Encodes texts piece by piece with merge dropout."""
+    """Encodes texts piece by piece with merge dropout.
+
+    What a piece becomes depends only on its text and on which joins are skipped, so that is
+    remembered. Which ones are skipped is drawn anew for every place.
+    """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float):
         super().__init__(None)
@@ -116,8 +149,59 @@ class DropoutEncoder(TextEncoder):
         cut[starts[starts < len(cut)]] = True
         return np.flatnonzero(cut)
 
-    def encode_pieces(self, pieces: list[str], keys: np.ndarray) -> list[list[int]]:
-        return [self.vocabulary.encode(p, k, self.dropout) for p, k in zip(pieces, keys.tolist())]
+    def _forget(self) -> None:
+        super()._forget()
+        self.joins = np.zeros(0, np.int64)
+
+    def _passed(self, places: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
+        """How many joins are made at each place between its skip number ``nth`` and the one before."""
+        chance = (scramble(places + np.asarray(nth, np.uint64) * _STEP) >> np.uint64(11)) * 2.0**-53
+        passed = np.log1p(-chance) / np.log1p(-min(self.dropout, 1 - 2.0**-53))
+        return np.minimum(passed, 2.0**40).astype(np.int64)
+
+    def _all_skips(self, place: np.uint64, most: int) -> set[int]:
+        """The skips at one place among its first ``most`` joins."""
+        skips = np.cumsum(self._passed(place, np.arange(most)) + 1) - 1
+        return set(skips[skips < most].tolist())
+
+    def _entries(
+        self, keys: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray, places: np.ndarray | None
+    ) -> np.ndarray:
+        def meet(keys: np.ndarray, at: np.ndarray, skips_of) -> np.ndarray:
+            """The number of joins by key; ``skips_of`` gives the skips of a row of ``at``."""
+            distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
+            new = ~contains(self.hashes, distinct)
+            rows = example[new]
+            spans = zip(start[at[rows]].tolist(), end[at[rows]].tolist(), rows.tolist())
+            found = [self.vocabulary.encode(raw[a:b].decode(), skips_of(k)) for a, b, k in spans]
+            joins = np.fromiter((n for _, n in found), np.int64, len(found))
+            self.joins = np.insert(self.joins, np.searchsorted(self.hashes, distinct[new]), joins)
+            self._learn(distinct[new], [ids for ids, _ in found])
+            return self.joins[np.searchsorted(self.hashes, distinct)][which]
+
+        keys, at = keys.copy(), np.arange(len(keys))
+        joins = meet(keys, at, lambda k: ())
+        skips = np.zeros((len(keys), 0), np.int64)
+        while self.dropout > 0 and len(at):
+            # The next skip at each place; where it lies behind the last join, the piece is done.
+            last = skips[:, -1] if skips.shape[1] else -1
+            skip = last + 1 + self._passed(places[at], skips.shape[1])
+            some, many = (skip < joins) & (joins <= _FEW_JOINS), (skip < joins) & (joins > _FEW_JOINS)
+            if many.any():
+                alone = at[many]
+                keys[alone] = scramble(keys[alone] ^ places[alone])
+                # Every symbol that a join makes can bring up two more.
+                meet(keys[alone], alone, lambda k: self._all_skips(places[alone[k]], 3 * int(end[alone[k]] - start[alone[k]])))
+            at, skips = at[some], np.column_stack([skips[some], skip[some]])
+            keys[at] = scramble(keys[at] + (skips[:, -1] + 1).astype(np.uint64))
+            joins = meet(keys[at], at, lambda k: skips[k].tolist())
+        return np.searchsorted(self.hashes, keys)
+
+
+@lru_cache(maxsize=1)
+def load_dropout_encoder(file: str, dropout: float) -> DropoutEncoder:
+    """A worker process keeps the encoder, and what it remembers, for all its tasks."""
+    return DropoutEncoder(load_vocabulary(file), dropout)
 
 
 def _with_leading_space(texts: Texts) -> Texts:
@@ -133,28 +217,27 @@ def encode_with_dropout(
 ) -> DataFrame:
     """Add ``token_ids`` to the rows of ``docs`` (replacing a column of that name).
 
-    With ``dropout`` 0 these are the ids of the SentencePiece library. The seed and the
-    document's id decide how its words are cut. A null or empty text has no ids.
+    With ``dropout`` 0 these are the ids of the SentencePiece library. The seed, the
+    document's id and a word's place in it decide how the word is cut. A null or empty text has no ids.
     """
     docs = docs.drop("token_ids")
     text_at = docs.columns.index(text_col)
 
     def encode(batches):
-        encoder = DropoutEncoder(load_vocabulary(model_file), dropout)
+        encoder = load_dropout_encoder(model_file, dropout)
         for batch in batches:
-            variant = batch.column(batch.num_columns - 1).to_numpy().astype(np.uint64)
-            salts = scramble(variant + np.uint64(VARIANTS) * np.uint64(seed))
-            found = list(encoder.encode(_with_leading_space(texts_of(batch.column(text_at))), salts))
-            ids = np.concatenate([i for i, _ in found]) if found else np.zeros(0, np.uint32)
-            ends = np.cumsum(np.concatenate([[0], *[n for _, n in found]]))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], column], names=[*batch.schema.names[:-1], "token_ids"]
-            )
-
-    variant = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(VARIANTS))
+            salts = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            texts, at = _with_leading_space(texts_of(batch.column(text_at))), 0
+            for ids, sizes in encoder.encode(texts, salts, _BYTES_AT_ONCE):
+                ends = np.cumsum(np.concatenate([[0], sizes]))
+                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(at, len(sizes)).columns[:-1], column], names=[*batch.schema.names[:-1], "token_ids"]
+                )
+                at += len(sizes)
+
     schema = docs.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    return docs.withColumn("_variant", variant).mapInArrow(encode, schema)
+    return docs.withColumn("_salt", F.xxhash64(F.lit(seed), F.col(id_col))).mapInArrow(encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -166,18 +249,19 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "token_ids",
         vocabulary = load_vocabulary(model_file)
         for batch in batches:
             column = batch.column(at)
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            counts = np.diff(column.offsets.to_numpy())
-            sizes = vocabulary.sizes[ids]
-            ends = np.cumsum(sizes)
-            place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(vocabulary.starts[ids] - (ends - sizes), sizes)
-            edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-            keep = np.ones(len(place), bool)
-            keep[edges[:-1][np.diff(edges) > 0]] = False  # the space before every text
-            left = edges - np.concatenate([[0], np.cumsum(np.diff(edges) > 0)])
-            text = pa.LargeStringArray.from_buffers(
-                len(counts), pa.py_buffer(left.astype(np.int64)), pa.py_buffer(vocabulary.bytes[place][keep])
-            ).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, to])
+            all_ids, offsets = column.flatten().to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+            for lo, hi, part in slices(Texts(all_ids, offsets - offsets[0]), _IDS_AT_ONCE):
+                ids, counts = part.data, np.diff(part.offsets)
+                sizes = vocabulary.sizes[ids]
+                ends = np.cumsum(sizes)
+                place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(vocabulary.starts[ids] - (ends - sizes), sizes)
+                edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+                keep = np.ones(len(place), bool)
+                keep[edges[:-1][np.diff(edges) > 0]] = False  # the space before every text
+                left = edges - np.concatenate([[0], np.cumsum(np.diff(edges) > 0)])
+                text = pa.LargeStringArray.from_buffers(
+                    len(counts), pa.py_buffer(left.astype(np.int64)), pa.py_buffer(vocabulary.bytes[place][keep])
+                ).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, text], names=[*batch.schema.names, to])
 
     return rows.mapInArrow(decode, rows.withColumn(to, F.lit("").cast("string")).schema)
