@@ -185,6 +185,23 @@ def test_token_files(spark, docs, rows, none, scratch):
     assert grammar.read_token_files(spark, scratch + "/none").count() == 0
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 50_000, 256)
+    parts = [np.concatenate([rng.integers(0, 50_000, 5), passage]) for _ in range(40)]
+    ids, starts = np.concatenate(parts), np.arange(40) * 261
+    rules, symbols, heads = grammar.compress(ids, starts)
+    assert len(symbols) <= 40 * 7  # the repeated passage has become one or two symbols
+    assert rules.expand(symbols).tolist() == ids.tolist()
+    assert [len(rules.expand(part)) for part in np.split(symbols, heads[1:])] == [261] * 40
+
+
+@pytest.mark.parametrize("largest", [65_535, 65_536, 2**24])
+def test_symbols_keep_their_values(largest):
+    symbols = np.array([0, 255, 256, 65_535, largest])
+    assert grammar._from_bytes(*grammar._to_bytes(symbols)).tolist() == symbols.tolist()
+
+
 def test_dropout_encoding(spark, docs, rows, none):
     file = tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)

@@ -1,6 +1,7 @@
 """Token ids in compact files, compressed by a grammar.
 
-Re-Pair: the most frequent pairs of neighbouring symbols become new symbols, again and again.
+Re-Pair: frequent pairs of neighbouring symbols become new symbols, again and again until no pair
+is frequent.
 A file row is a block of documents with its own rules. It keeps how many ids each symbol stands
 for and where each document's symbols are, so one document can be decoded without the others.
 """
@@ -18,7 +19,6 @@ from ..operators.joins import join_small
 from .encoding import load_encoder
 from .words import texts_of
 
-ROUNDS = 3
 # A pair must occur this often in a block to become a rule.
 LEAST_COUNT = 16
 _BUCKET_BITS = 20
@@ -46,11 +46,11 @@ class Grammar:
         return symbols.astype(np.uint32)
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple[Grammar, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """The grammar, the symbols, and where each document's symbols start.
 
     ``starts`` are the places of the documents' first ids; no rule crosses them. Each round
-    replaces all frequent pairs from left to right.
+    replaces all frequent pairs from left to right; the last one leaves no frequent pair.
     """
     symbols = ids.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
@@ -58,11 +58,7 @@ def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple
     heads[starts] = True
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
-    for done in range(rounds):
-        # Symbols stay below 2**16 where the vocabulary allows it; each round gets its share.
-        room = (65_536 - len(sizes) if len(sizes) <= 65_536 else 65_536) // (rounds - done)
-        if len(symbols) < 2 or room <= 0:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         # Rare pairs fall away by a coarse count; what is left is counted exactly.
         bucket = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
@@ -71,7 +67,6 @@ def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple
         place = np.flatnonzero(often[bucket] & inside)
         found, which, count = np.unique(pairs[place], return_inverse=True, return_counts=True)
         chosen = np.flatnonzero(count >= LEAST_COUNT)
-        chosen = np.sort(chosen[np.argsort(-count[chosen], kind="stable")[:room]])
         if not len(chosen):
             break
         number = np.full(len(found), -1)
@@ -92,6 +87,22 @@ def compress(ids: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS) -> tuple
     return Grammar(first_rule, np.concatenate(rules), sizes[first_rule:]), symbols, np.flatnonzero(heads[:-1])
 
 
+def _to_bytes(symbols: np.ndarray) -> tuple[int, bytes]:
+    """The symbols in 2, 3 or 4 bytes each. Of three, all lowest bytes come first and all highest
+    ones, which are nearly alike, last."""
+    width = 2 if symbols.max() < 1 << 16 else 3 if symbols.max() < 1 << 24 else 4
+    if width != 3:
+        return width, symbols.astype(f"<u{width}").tobytes()
+    return width, symbols.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+
+
+def _from_bytes(width: int, raw: bytes) -> np.ndarray:
+    if width != 3:
+        return np.frombuffer(raw, f"<u{width}")
+    low, middle, high = np.frombuffer(raw, np.uint8).reshape(3, -1).astype(np.uint32)
+    return low | middle << 8 | high << 16
+
+
 _BLOCK = ("ids binary, n_tokens binary, tokens_before bigint, tokens bigint, first_rule int, symbol_bytes int, rules binary, "
           "rule_sizes binary, symbols binary, symbol_starts binary")
 
@@ -115,20 +126,20 @@ def write_token_files(
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 sizes = sizes + 1
                 grammar, symbols, starts = compress(ids, np.cumsum(sizes) - sizes)
-                width = 2 if symbols.max() < 65_536 else 4
+                width, packed = _to_bytes(symbols)
                 yield pa.RecordBatch.from_pylist([{
                     "ids": doc_ids[at : at + len(sizes)].astype("<i8").tobytes(),
                     "n_tokens": sizes.astype("<u4").tobytes(), "tokens_before": before, "tokens": len(ids),
                     "first_rule": grammar.first_rule, "symbol_bytes": width,
                     "rules": grammar.rules.astype("<u4").tobytes(), "rule_sizes": grammar.sizes.astype("<u4").tobytes(),
-                    "symbols": symbols.astype(f"<u{width}").tobytes(), "symbol_starts": starts.astype("<u4").tobytes(),
+                    "symbols": packed, "symbol_starts": starts.astype("<u4").tobytes(),
                 }], schema=_ARROW_BLOCK)
                 at += len(sizes)
                 before += len(ids)
 
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id")
     ordered = docs.select(key, F.col(text_col).cast("string").alias("text")).orderBy("id")
-    ordered.mapInArrow(blocks, _BLOCK).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ordered.mapInArrow(blocks, _BLOCK).withColumn("part", F.spark_partition_id()).write.parquet(path, compression="zstd")
 
 
 _ARROW_BLOCK = pa.schema([
@@ -147,7 +158,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     row["first_rule"], np.frombuffer(row["rules"], "<u4").reshape(-1, 2).astype(np.int64),
                     np.frombuffer(row["rule_sizes"], "<u4"),
                 )
-                ids = grammar.expand(np.frombuffer(row["symbols"], f"<u{row['symbol_bytes']}")).astype("<u4")
+                ids = grammar.expand(_from_bytes(row["symbol_bytes"], row["symbols"])).astype("<u4")
                 n = np.frombuffer(row["n_tokens"], "<u4").astype(np.int64)
                 ends = np.cumsum(n)
                 yield pa.RecordBatch.from_arrays([
