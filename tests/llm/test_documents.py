@@ -181,6 +181,9 @@ def test_token_files(spark, docs, rows, none, scratch):
         want = library.encode(t or "", add_special_tokens=False).ids + [2]
         assert (got[i].start, got[i].n_tokens, np.frombuffer(got[i].ids, "<u4").tolist()) == (start, len(want), want)
         start += len(want)
+    for some in ([], [-5], [7], [0, 3, 4, 20, max(got)], list(got)):
+        picked = grammar.read_token_files(spark, scratch + "/ids", some).collect()
+        assert {r.id: r for r in picked} == {i: got[i] for i in some if i in got}
     grammar.write_token_files(none, file, scratch + "/none")
     assert grammar.read_token_files(spark, scratch + "/none").count() == 0
 

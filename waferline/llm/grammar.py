@@ -8,6 +8,7 @@ for and where each document's symbols are, so one document can be decoded withou
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,7 +104,7 @@ def _from_bytes(width: int, raw: bytes) -> np.ndarray:
     return low | middle << 8 | high << 16
 
 
-_BLOCK = ("ids binary, n_tokens binary, tokens_before bigint, tokens bigint, first_rule int, symbol_bytes int, rules binary, "
+_BLOCK = ("first_id bigint, last_id bigint, ids binary, n_tokens binary, tokens_before bigint, tokens bigint, first_rule int, symbol_bytes int, rules binary, "
           "rule_sizes binary, symbols binary, symbol_starts binary")
 
 
@@ -128,6 +129,7 @@ def write_token_files(
                 grammar, symbols, starts = compress(ids, np.cumsum(sizes) - sizes)
                 width, packed = _to_bytes(symbols)
                 yield pa.RecordBatch.from_pylist([{
+                    "first_id": int(doc_ids[at]), "last_id": int(doc_ids[at + len(sizes) - 1]),
                     "ids": doc_ids[at : at + len(sizes)].astype("<i8").tobytes(),
                     "n_tokens": sizes.astype("<u4").tobytes(), "tokens_before": before, "tokens": len(ids),
                     "first_rule": grammar.first_rule, "symbol_bytes": width,
@@ -148,22 +150,37 @@ _ARROW_BLOCK = pa.schema([
 ])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
     """Decode the files: per document its id, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
+    ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
+
+    With ``doc_ids``, only these documents are decoded: blocks without them are left out, and of
+    the others only the symbols of these documents are expanded.
+    """
+    wanted = None if doc_ids is None else np.unique(np.array(list(doc_ids), np.int64))
+
     def decode(batches):
         for batch in batches:
             for row in batch.to_pylist():
+                found = np.frombuffer(row["ids"], "<i8")
+                chosen = np.ones(len(found), bool) if wanted is None else np.isin(found, wanted)
+                if not chosen.any():
+                    continue
                 grammar = Grammar(
                     row["first_rule"], np.frombuffer(row["rules"], "<u4").reshape(-1, 2).astype(np.int64),
                     np.frombuffer(row["rule_sizes"], "<u4"),
                 )
-                ids = grammar.expand(_from_bytes(row["symbol_bytes"], row["symbols"])).astype("<u4")
+                symbols = _from_bytes(row["symbol_bytes"], row["symbols"])
+                if not chosen.all():
+                    starts = np.frombuffer(row["symbol_starts"], "<u4").astype(np.int64)
+                    symbols = symbols[np.repeat(chosen, np.diff(starts, append=len(symbols)))]
+                ids = grammar.expand(symbols).astype("<u4")
                 n = np.frombuffer(row["n_tokens"], "<u4").astype(np.int64)
+                start = (row["tokens_before"] + np.cumsum(n) - n)[chosen]
+                n = n[chosen]
                 ends = np.cumsum(n)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(n), row["part"]), pa.int32()), pa.array(np.frombuffer(row["ids"], "<i8")),
-                    pa.array(row["tokens_before"] + ends - n), pa.array(n),
+                    pa.array(np.full(len(n), row["part"]), pa.int32()), pa.array(found[chosen]), pa.array(start), pa.array(n),
                     pa.Array.from_buffers(pa.large_binary(), len(n), [
                         None, pa.py_buffer(np.concatenate([[0], ends * 4])), pa.py_buffer(ids),
                     ]).cast(pa.binary()),
@@ -173,6 +190,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("part_start"))
+    if wanted is not None:
+        # Ids ascend from block to block, so the files' statistics already rule most blocks out.
+        least, most = (int(wanted[0]), int(wanted[-1])) if len(wanted) else (1, 0)
+        blocks = blocks.where((F.col("last_id") >= least) & (F.col("first_id") <= most))
     decoded = blocks.mapInArrow(decode, "part int, id bigint, start bigint, n_tokens bigint, ids binary")
     return join_small(decoded, starts, "part").select(
         "id", (F.col("part_start") + F.col("start")).alias("start"), "n_tokens", "ids"
