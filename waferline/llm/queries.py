@@ -13,6 +13,7 @@ from ..session import shared_path
 from .embeddings import embedding_groups
 from .exact import exact_duplicates
 from .grammar import read_token_files, write_token_files
+from .lines import clean_lines
 from .packing import pack, token_pieces
 from .quality import score_quality, train_quality
 from .sentencepieces import decode_pieces, encode_with_dropout
@@ -96,3 +97,8 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the 50-byte strings that earlier documents contain, as digests."""
     cut = remove_repeated_bytes(read_table(spark, folder, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and repetition counts of all documents, and whether they are kept after line cleaning."""
+    return clean_lines(read_table(spark, folder, "documents")).drop("text", "clean_text", *PAGE_METADATA)
