@@ -79,3 +79,18 @@ def test_tool_utilization_counts_overlaps_once(spark):
                        "cast(tracked_in as timestamp_ntz) as tracked_in", "cast(tracked_out as timestamp_ntz) as tracked_out")
     got = {str(r.day): (r.passages, r.busy_hours) for r in m.tool_utilization(df).collect()}
     assert got == {"2025-01-01": (3, 8.0), "2025-01-02": (1, 2.0)}
+
+
+def test_blank_padded_designs_find_their_recipes(spark, root):
+    from pyspark.sql import functions as F
+
+    from waferline.catalog import read_table
+
+    names = ("lot_status", "lot_hist", "route_steps", "equipment", "recipe_links")
+    tables = {name: read_table(spark, root, name) for name in names}
+    want = m.lot_step_status(**tables)
+    assert want.where("process_id is not null").count() > 0
+    for name, width in (("lot_status", 20), ("recipe_links", 30)):
+        padded = tables | {name: tables[name].withColumn("design_id", F.rpad("design_id", width, " "))}
+        got = m.lot_step_status(**padded)
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()

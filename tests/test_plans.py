@@ -43,6 +43,6 @@ def test_filters_reach_the_parquet_scan(spark, root_small):
     plan = physical_plan(loadport.loadport_transits_from_tables(spark, root_small), "formatted")
     assert "In(parent_equip_id" in plan and "GreaterThanOrEqual(event_ts" in plan
     plan = physical_plan(lots.lot_step_status_from_tables(spark, root_small), "formatted")
-    assert "StringStartsWith(lot_id" in plan
+    assert "GreaterThanOrEqual(lot_id" in plan and "LessThan(lot_id" in plan
     plan = physical_plan(spc_ooc.weekly_ooc_rate_from_tables(spark, root_small), "formatted")
     assert "GreaterThanOrEqual(ww,ScalarSubquery" in plan

@@ -202,12 +202,13 @@ def register_targets_resolved(targets: DataFrame) -> DataFrame:
     )
 
 
-def week_stats(readings: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def week_stats(
+    readings: DataFrame, extra: Sequence[Column] = (), keys: Sequence[str] = ("design_id", "register_id", "ww")
+) -> DataFrame:
     """Count, mean and sample deviation per design, register and week, overall and per site.
 
     One grouping-sets pass; rows with a null site count in the overall grain only.
     """
-    keys = ("design_id", "register_id", "ww")
     stats = readings.groupingSets([list(keys), [*keys, "fab"]], *keys, "fab").agg(
         F.grouping("fab").alias("_overall"),
         F.count("value").alias("n_values"),
@@ -260,7 +261,11 @@ def param_drift(
     if designs is not None:
         wide = wide.where(F.col("design_id").isin(list(designs)))
     readings = register_readings_long(wide, registers, _week_numbers(labels)).where(F.col("ww").isin(labels))
-    stats = week_stats(readings)
+    return score_week_stats(week_stats(readings), targets)
+
+
+def score_week_stats(stats: DataFrame, targets: DataFrame) -> DataFrame:
+    """Mean shift and sigma ratio of weekly statistics against their usable targets."""
     usable = register_targets_resolved(targets).where("usable").select("design_id", "register_id", "target", "sigma")
     return stats.join(usable, ["design_id", "register_id"]).select(
         "design_id", "register_id", "ww", "scope", "fab", "n_values", "mean", "std",

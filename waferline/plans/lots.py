@@ -92,7 +92,7 @@ def lot_step_status(
     if lot_ids is not None:
         lots = lots.where(padded_in("lot_id", lot_ids))
         hist = hist.where(padded_in("lot_id", lot_ids))
-    lots = lots.select(unpadded("lot_id").alias("lot_id"), "design_id", "route_step_oid")
+    lots = lots.select(unpadded("lot_id").alias("lot_id"), unpadded("design_id").alias("design_id"), "route_step_oid")
     hist = hist.select(
         unpadded("lot_id").alias("lot_id"), "route_step_oid", unpadded("equip_id").alias("equip_id"),
         "tracked_in", "tracked_out",
@@ -115,6 +115,7 @@ def lot_step_status(
         pairs = watch.select(unpadded("lot_id").alias("lot_id"), unpadded("meas_step").alias("meas_step"))
         passages = passages.join(pairs.distinct(), ["lot_id", "meas_step"], "left_semi")
     base = current.join(passages, "lot_id")
+    recipe_links = recipe_links.withColumn("design_id", unpadded("design_id"))
     processes = recipe_links.select("step_oid", "design_id", "process_oid", "recipe_oid").distinct()
     recipes = recipe_links.select(
         "step_oid", "design_id", "process_oid", "recipe_oid", "equip_group_oid", "recipe_name", "program_id"
@@ -123,7 +124,7 @@ def lot_step_status(
         recipes, ["step_oid", "design_id", "process_oid", "recipe_oid", "equip_group_oid"], "left"
     )
     return full.select(
-        "lot_id", unpadded("design_id").alias("design_id"), "route_id", "current_step", "current_step_seq_no",
+        "lot_id", "design_id", "route_id", "current_step", "current_step_seq_no",
         "meas_step", "meas_step_seq_no",
         F.when(F.col("tracked_out").isNotNull(), "PASSED").otherwise("PENDING").alias("step_status"),
         "tracked_in", "tracked_out", "equip_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +79,37 @@ def read_keyed_csv_files(
     if not frames:
         raise ValueError("no files to read")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def csv_files_by_key(spark: SparkSession, base: str) -> dict[str, str]:
+    """The CSV files directly under ``base`` by their name without ``.csv``.
+
+    A file may also be a folder of part files, as Spark writes them. Only names are read.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    name = F.regexp_extract("path", r"([^/]+)\.csv(/[^/]*)?$", 1)
+    found = listed.select(name.alias("key")).where("key <> ''").distinct().collect()
+    return {row.key: f"{base.rstrip('/')}/{row.key}.csv" for row in sorted(found)}
+
+
+def read_mixed_csv_files(spark: SparkSession, paths_by_key: Mapping[str, str], key_col: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """All rows of headed Windows-1252 CSV files whose headers differ, in one scan.
+
+    Returns the rows as ``key_col`` and ``cells`` (texts in the file's column order, null for
+    missing-value tokens), and each file's header. Keys are a short catalogue such as designs:
+    only their first lines are read one by one. Fields hold no line breaks, so that large files
+    are split over many tasks.
+    """
+    from .csv import cp1252_from_latin1, cp1252_from_latin1_text, missing_to_null
+
+    reader = lambda: (
+        spark.read.option("header", True).option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"')
+    )
+    headers = {key: [cp1252_from_latin1_text(c) for c in reader().csv(path).columns] for key, path in paths_by_key.items()}
+    if not headers:
+        raise ValueError("no files to read")
+    columns = [f"c{i}" for i in range(max(map(len, headers.values())))]
+    rows = reader().schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(list(paths_by_key.values()))
+    key = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.csv(/[^/]*)?$", 1)
+    cells = F.array(*[missing_to_null(cp1252_from_latin1(F.col(c))) for c in columns])
+    return rows.select(F.url_decode(key).alias(key_col), cells.alias("cells")), headers
