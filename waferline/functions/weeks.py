@@ -48,3 +48,11 @@ def week_label_from_end_time(end_time: str | Column, ww_no: str | Column) -> Col
 
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def first_day_of_week(label: str | Column) -> Column:
+    """The first day (a Friday) of the work week with a ``YYYY-WW`` label."""
+    label = col_of(label)
+    # January 4th is always in week 1 of its ISO year.
+    monday = F.trunc(F.make_date(F.substring(label, 1, 4).cast("int"), F.lit(1), F.lit(4)), "week")
+    return F.date_add(monday, (F.substring(label, 6, 2).cast("int") - 1) * 7 - 3)

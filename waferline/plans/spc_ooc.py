@@ -70,6 +70,12 @@ def is_breach(pct: Column, limit: Column, samples: Column, ooc_count: Column) ->
     return ((samples == 0) & (ooc_count > 0)) | (F.coalesce(pct > limit, F.lit(False)))
 
 
+def above_limit(samples: Column, ooc_count: Column, pct: Column, chart_type: Column) -> Column:
+    """Whether a point is in breach; null where it has no rate or its chart type no limit."""
+    limit = ooc_limit(chart_type)
+    return F.when((samples == 0) & (ooc_count > 0), True).when(pct > limit, True).when(pct <= limit, False)
+
+
 def axis_start(weeks: DataFrame, n: int = AXIS_WEEKS) -> Column:
     """Scalar subquery: the first week of the last ``n`` distinct non-null ``ww`` values."""
     last = weeks.where(F.col("ww").isNotNull()).select("ww").distinct().orderBy(F.desc("ww")).limit(n)
@@ -173,11 +179,7 @@ def series_from_rates(rates: DataFrame, site: str = DEFAULT_SITE, axis: Column |
         point["samples"].alias("samples"), point["ooc_count"].alias("ooc_count"), point["ooc_pct"].alias("ooc_pct"),
     )
     limit = ooc_limit()
-    above = (
-        F.when((F.col("samples") == 0) & (F.col("ooc_count") > 0), True)
-        .when(F.col("ooc_pct") > limit, True)
-        .when(F.col("ooc_pct") <= limit, False)
-    )
+    above = above_limit(F.col("samples"), F.col("ooc_count"), F.col("ooc_pct"), F.col("chart_type"))
     label = percent_label(half_even_hundredths(F.col("ooc_count"), F.col("samples")))
     artifact = F.concat(
         F.lit(site.upper() + "_"), F.col("area"), F.lit("-"), F.col("design_id"),
@@ -192,13 +194,13 @@ def series_from_rates(rates: DataFrame, site: str = DEFAULT_SITE, axis: Column |
     )
 
 
-def latest_week_breaches(extract: DataFrame, weeks: int = AXIS_WEEKS) -> DataFrame:
+def latest_week_breaches(extract: DataFrame) -> DataFrame:
     """Rate rows of the latest axis week, at every site, that breach their chart-type limit."""
-    rates = weekly_ooc_rate(extract, weeks)
-    limit = ooc_limit()
+    rows = complete_rows(extract)
+    # The latest week is always on the axis, so the other weeks need not be read.
     return (
-        rates.where(F.col("ww") == latest_week(complete_rows(extract)))
-        .withColumn("ooc_limit", limit)
+        aggregate_rates(rows.where(F.col("ww") == latest_week(rows)))
+        .withColumn("ooc_limit", ooc_limit())
         .where(is_breach(F.col("ooc_pct"), F.col("ooc_limit"), F.col("samples"), F.col("ooc_count")))
         .select(*RATE_COLUMNS, "ooc_limit")
     )
@@ -394,7 +396,8 @@ def weekly_spc_ooc_job(
     """
     out = out or shared_path(spark, "weekly_spc_ooc", root)
     # The live extract is read once, to copy it; all that follows comes from the copy.
-    extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot")
+    # It is kept by week, so the breach details read the latest week's files alone.
+    extract = snapshot(read_table(spark, root, "spc_extract"), f"{out}/extract_snapshot", partition_by="ww")
     # Series and breach tests read the small written rate table instead of re-aggregating.
     rates = publish_and_read(weekly_ooc_rate(extract), f"{out}/rates")
     series = chosen_charts(series_from_rates(rates, site), areas, designs, chart_types)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import read_table
 from ..functions.text import unpadded
-from ..functions.weeks import work_week
+from ..functions.weeks import first_day_of_week, work_week
 from ..session import shared_path
 from ..sources.versioned import publish_and_read
 from .lots import lot_current_position, step_is_measurement, trimmed_steps
@@ -32,9 +32,13 @@ def breach_hold_list(
         rows.where((F.col("ww") == latest) & (F.col("ooc_count") > 0)).join(breached, group, "left_semi")
         .groupBy("fab", F.col("process_tool").alias("equip_id")).agg(F.count_distinct("chart_id").alias("charts"))
     )
-    events = equip_events.where(work_week("event_ts") == latest).select(
+    # The start of the latest week reaches the scan, and other tools' events go before any shuffle.
+    # (Spark would merge a second maximum with the one above, and then not push it down.)
+    newest = rows.select("ww").orderBy(F.desc("ww")).limit(1)
+    start = newest.select(first_day_of_week("ww").cast("timestamp_ntz")).scalar()
+    events = equip_events.where((F.col("event_ts") >= start) & (work_week("event_ts") == latest)).select(
         "fab", F.col("parent_equip_id").alias("equip_id"), unpadded("lot_id").alias("lot_id"), "substrate_id", "event_ts"
-    )
+    ).join(suspects.select("fab", "equip_id"), ["fab", "equip_id"], "left_semi")
     # One row per wafer first, so a busy tool's events are summed before they meet.
     wafers = events.groupBy("fab", "equip_id", "lot_id", "substrate_id").agg(
         F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
@@ -88,28 +92,40 @@ LINKS = (
 )
 
 
-def _link_audit(link: str, column: DataFrame, target: DataFrame) -> DataFrame:
-    """Audit one link given its column and the target's, each as a frame with one column."""
-    def keyed(df: DataFrame) -> DataFrame:
-        name, kind = df.dtypes[0]
-        return df.select((unpadded(name) if kind == "string" else F.col(name)).alias("key"))
+def _keys(table: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """``name`` and ``key`` for each name's column of one table, which is read once.
 
-    counts = keyed(column).groupBy("key").agg(F.count("*").alias("n"))
-    known = keyed(target).distinct().withColumn("known", F.lit(True))
-    orphan = F.col("key").isNotNull() & F.col("known").isNull()
-    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).cast("bigint")
-    return counts.join(known, "key", "left").agg(
-        total(F.lit(True)).alias("total_rows"), total(F.col("key").isNull()).alias("null_rows"),
-        total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
-    ).select(F.lit(link).alias("link"), "*")
+    ``columns`` gives the names under which a column's values are wanted.
+    """
+    kinds = dict(table.dtypes)
+    text = lambda c: unpadded(c) if kinds[c] == "string" else F.col(c).cast("string")
+    entries = [F.struct(F.array(*map(F.lit, names)).alias("names"), text(c).alias("key")) for c, names in columns.items()]
+    counted = table.select(F.inline(F.array(*entries))).groupBy("names", "key").agg(F.count("*").alias("n"))
+    return counted.select(F.explode("names").alias("name"), "key", "n")
 
 
 def report_link_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """How many rows each join between the source tables would silently lose."""
-    return reduce(DataFrame.unionByName, [
-        _link_audit(f"{table}.{column} > {target}", tables[table].select(column), tables[target].select(to))
-        for table, column, target, to in LINKS
-    ])
+    """How many rows each join between the source tables would silently lose.
+
+    Each table is read once for all its links and once for all links that point to it.
+    """
+    sources, targets = {}, {}
+    for table, column, target, to in LINKS:
+        sources.setdefault(table, {}).setdefault(column, []).append(f"{table}.{column} > {target}")
+        targets.setdefault(target, {}).setdefault(to, []).append(f"{table}.{column} > {target}")
+    gather = lambda of: reduce(DataFrame.unionByName, [_keys(tables[table], columns) for table, columns in of.items()])
+    known = gather(targets).where("key is not null").select("name", "key", F.lit(True).alias("known"))
+    orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    total = lambda when: F.sum(F.when(when, F.col("n")).otherwise(0))
+    counts = gather(sources).join(known, ["name", "key"], "left").groupBy("name").agg(
+        F.sum("n").alias("total_rows"), total(F.col("key").isNull()).alias("null_rows"),
+        total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
+    )
+    # A table without rows has no counts, but its links are reported all the same.
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(f"{table}.{column} > {target}",) for table, column, target, _ in LINKS], "name string")
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total_rows", "null_rows", "orphan_rows", "orphan_keys")]
+    return names.join(counts, "name", "left").select(F.col("name").alias("link"), *counted)
 
 
 def breach_hold_list_from_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
