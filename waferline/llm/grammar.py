@@ -51,7 +51,9 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
     """The grammar, the symbols, and where each document's symbols start.
 
     ``starts`` are the places of the documents' first ids; no rule crosses them. Each round
-    replaces all frequent pairs from left to right; the last one leaves no frequent pair.
+    replaces all frequent pairs from left to right; the last one leaves no frequent pair. No
+    occurrence of a replaced pair is left, so after the first round only pairs with a symbol of the
+    round before can be frequent.
     """
     symbols = ids.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
@@ -59,14 +61,16 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
     heads[starts] = True
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
+    latest = 0
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
+        fresh = symbols >= latest
+        place = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~heads[1 : len(symbols)])
+        pairs = (symbols[place] << 32) | symbols[place + 1]
         # Rare pairs fall away by a coarse count; what is left is counted exactly.
         bucket = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
-        inside = ~heads[1 : len(symbols)]
-        often = np.bincount(bucket[inside], minlength=1 << _BUCKET_BITS) >= LEAST_COUNT
-        place = np.flatnonzero(often[bucket] & inside)
-        found, which, count = np.unique(pairs[place], return_inverse=True, return_counts=True)
+        often = (np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= LEAST_COUNT)[bucket]
+        place = place[often]
+        found, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)
         chosen = np.flatnonzero(count >= LEAST_COUNT)
         if not len(chosen):
             break
@@ -84,6 +88,7 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
         symbols, heads = symbols[keep], np.append(heads[:-1][keep], False)
         new = np.column_stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF])
         rules.append(new)
+        latest = len(sizes)
         sizes = np.concatenate([sizes, sizes[new].sum(1)])
     return Grammar(first_rule, np.concatenate(rules), sizes[first_rule:]), symbols, np.flatnonzero(heads[:-1])
 

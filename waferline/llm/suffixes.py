@@ -23,8 +23,9 @@ from .blocks import HASHES, answer, block_count, distinct_hashes, in_blocks, sen
 from .words import Texts, contains, scramble, slices, span_hashes, string_hashes, texts_of
 
 _U = np.uint64
-# Anchors are strings of this many bytes, or half the wanted length if that is less.
-ANCHOR_BYTES = 20
+# Anchors are strings of this share of the wanted length. Short ones would often be equal by
+# chance in a large corpus, and then too much text would be sorted.
+ANCHOR_SHARE = 0.64
 # Strings that start next to each other and share an anchor travel as one stretch.
 STRETCH = 32
 _BUCKETS_PER_BLOCK = 4
@@ -108,7 +109,7 @@ class _Stretches:
 
 
 def _stretches(texts: Texts, ids: np.ndarray, length: int) -> _Stretches:
-    anchor_bytes = min(ANCHOR_BYTES, -(-length // 2))
+    anchor_bytes = max(int(ANCHOR_SHARE * length), 1)
     width, found, at = length - anchor_bytes + 1, [], 0
     for lo, _, part in slices(texts):
         n = len(part.data) - length + 1

@@ -24,6 +24,8 @@ _U = np.uint64
 _BYTE_VALUES = np.random.default_rng(20_011).integers(0, 2**64, 256, dtype=np.uint64) | _U(1)
 _BYTE_BASE = _U(0x9E3779B97F4A7C15)
 _WORD_BASE = _U(0xD6E8FEB86659FD93)
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 @dataclass
@@ -110,16 +112,26 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in order and do not overlap."""
+    """A 64-bit hash of the bytes of each span.
+
+    Every eight bytes are scrambled with their place before they are added up, so that no pattern in
+    a text makes the sums of different spans equal.
+    """
     if not len(start):
         return np.zeros(0, np.uint64)
-    length = end - start
-    # Spans are gathered side by side, each byte weighted by its place in its span.
-    total = np.concatenate([[0], np.cumsum(length)])
-    place = np.arange(total[-1]) - np.repeat(total[:-1], length)
-    weights = np.cumprod(np.full(int(length.max()), _BYTE_BASE))
-    values = _BYTE_VALUES[data[place + np.repeat(start, length)]] * weights[place]
-    return scramble(np.add.reduceat(values, total[:-1]) + length.astype(np.uint64))
+    length = (end - start).astype(np.int64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    parts = np.maximum((length + 7) >> 3, 1)
+    if parts.max() == 1:
+        total = scramble((eights[start] & _FIRST_BYTES[length]) + _WORD_BASE)
+    else:
+        first = np.cumsum(parts) - parts
+        nth = np.arange(int(parts.sum())) - np.repeat(first, parts)
+        left = np.minimum(np.repeat(length, parts) - 8 * nth, 8)
+        eight = eights[np.repeat(start, parts) + 8 * nth] & _FIRST_BYTES[left]
+        total = np.add.reduceat(scramble(eight + (nth + 1).astype(np.uint64) * _WORD_BASE), first)
+    return scramble(total + length.astype(np.uint64) * _BYTE_BASE)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
