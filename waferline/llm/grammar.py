@@ -47,6 +47,17 @@ class Grammar:
         return symbols.astype(np.uint32)
 
 
+def _sorted(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns of small numbers, in the order of the first and then of the second."""
+    bits = int(second.max(initial=0)).bit_length()
+    if int(first.max(initial=0)).bit_length() + bits > 63:
+        order = np.lexsort((second, first))
+        return first[order], second[order]
+    # Both fit into one number, and sorting numbers is much faster than sorting places by them.
+    both = np.sort(first.astype(np.int64) << bits | second)
+    return both >> bits, both & ((1 << bits) - 1)
+
+
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """The grammar, the symbols, and where each document's symbols start.
 
@@ -55,29 +66,29 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
     occurrence of a replaced pair is left, so after the first round only pairs with a symbol of the
     round before can be frequent.
     """
-    symbols = ids.astype(np.int64)
+    symbols, starts = ids.astype(np.int32), starts.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
-    heads = np.zeros(len(symbols) + 1, bool)
-    heads[starts] = True
     sizes = np.ones(first_rule, np.int64)
     rules = [np.zeros((0, 2), np.int64)]
     latest = 0
     while len(symbols) > 1:
         fresh = symbols >= latest
-        place = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~heads[1 : len(symbols)])
-        pairs = (symbols[place] << 32) | symbols[place + 1]
+        fresh = fresh[:-1] | fresh[1:]
+        fresh[starts[1:] - 1] = False
+        place = np.flatnonzero(fresh)
+        width = len(sizes).bit_length()
+        pairs = symbols[place].astype(np.int64) << width | symbols[place + 1]
         # Rare pairs fall away by a coarse count; what is left is counted exactly.
-        bucket = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
-        often = (np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= LEAST_COUNT)[bucket]
-        place = place[often]
-        found, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)
+        bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+        often = np.flatnonzero((np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= LEAST_COUNT)[bucket])
+        pairs, place = _sorted(pairs[often], place[often])
+        edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+        count = np.diff(edges) if len(pairs) else np.zeros(0, np.int64)
         chosen = np.flatnonzero(count >= LEAST_COUNT)
         if not len(chosen):
             break
-        number = np.full(len(found), -1)
-        number[chosen] = np.arange(len(chosen)) + len(sizes)
-        symbol = number[which]
-        place, symbol = place[symbol >= 0], symbol[symbol >= 0]
+        found, latest = pairs[edges[chosen]], len(sizes)
+        place, symbol = _sorted(place[np.repeat(count >= LEAST_COUNT, count)], np.repeat(np.arange(len(chosen)) + latest, count[chosen]))
         # Of overlapping pairs, every second one in a run is taken.
         run = np.concatenate([[True], np.diff(place) > 1])
         nth = np.arange(len(place)) - np.flatnonzero(run)[np.cumsum(run) - 1]
@@ -85,12 +96,12 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[Grammar, np.ndarray,
         symbols[place] = symbol
         keep = np.ones(len(symbols), bool)
         keep[place + 1] = False
-        symbols, heads = symbols[keep], np.append(heads[:-1][keep], False)
-        new = np.column_stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF])
+        symbols = symbols[keep]
+        starts = starts - np.searchsorted(place, starts)
+        new = np.column_stack([found >> width, found & ((1 << width) - 1)])
         rules.append(new)
-        latest = len(sizes)
         sizes = np.concatenate([sizes, sizes[new].sum(1)])
-    return Grammar(first_rule, np.concatenate(rules), sizes[first_rule:]), symbols, np.flatnonzero(heads[:-1])
+    return Grammar(first_rule, np.concatenate(rules), sizes[first_rule:]), symbols, starts
 
 
 def _to_bytes(symbols: np.ndarray) -> tuple[int, bytes]:
