@@ -23,16 +23,18 @@ from .blocks import HASHES, answer, block_count, distinct_hashes, in_blocks, sen
 from .words import Texts, contains, scramble, slices, span_hashes, string_hashes, texts_of
 
 _U = np.uint64
-# Anchors are strings of this share of the wanted length. Short ones would often be equal by
-# chance in a large corpus, and then too much text would be sorted.
-ANCHOR_SHARE = 0.64
+# Anchors are strings of this many bytes, or half the wanted length if that is less.
+ANCHOR_BYTES = 20
 # Strings that start next to each other and share an anchor travel as one stretch.
 STRETCH = 32
 _BUCKETS_PER_BLOCK = 4
 # Sorting suffixes takes about 200 bytes of memory for each byte of text.
 _BLOCK_BYTES = 3_000_000
 
-_STRETCHES = "bucket int, block int, bytes binary, counts binary, ids binary"
+# Text whose suffixes are sorted together, as far as anchors allow.
+SORT_BYTES = 250_000
+
+_STRETCHES = "bucket int, block int, bytes binary, counts binary, ids binary, shares binary"
 _LATE = "block int, hashes binary, masks binary"
 
 
@@ -109,7 +111,7 @@ class _Stretches:
 
 
 def _stretches(texts: Texts, ids: np.ndarray, length: int) -> _Stretches:
-    anchor_bytes = max(int(ANCHOR_SHARE * length), 1)
+    anchor_bytes = min(ANCHOR_BYTES, -(-length // 2))
     width, found, at = length - anchor_bytes + 1, [], 0
     for lo, _, part in slices(texts):
         n = len(part.data) - length + 1
@@ -152,6 +154,34 @@ def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
 
 
+def _late_strings(text: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """For each stretch, one bit per string that a document with a smaller id has too."""
+    size = counts + length - 1
+    start = np.cumsum(size) - size
+    # Equal stretches of several blocks are sorted once.
+    _, example, which = np.unique(span_hashes(text, start, start + size), return_index=True, return_inverse=True)
+    first_id = np.full(len(example), 2**63 - 1)
+    np.minimum.at(first_id, which, ids)
+    short = text[_spans(start[example], size[example])]
+    size_, count_ = size[example], counts[example]
+    begin = np.cumsum(size_) - size_
+    owner = np.full(len(short), -1)
+    strings = _spans(begin, count_)
+    owner[strings] = np.repeat(np.arange(len(example)), count_)
+    order = suffix_order(short, length)
+    order = order[owner[order] >= 0]
+    group = np.cumsum(np.concatenate([[True], ~_equal_neighbours(short, order, length)])) - 1
+    earliest = np.full(int(group[-1]) + 1, 2**63 - 1)
+    np.minimum.at(earliest, group, first_id[owner[order]])
+    least = np.empty(len(short), np.int64)
+    least[order] = earliest[group]
+    # One bit for each string of each stretch that came in.
+    own = _spans(begin[which], counts)
+    row = np.repeat(np.arange(len(counts)), counts)
+    late = (least[own] < ids[row]).astype(np.uint32) << (own - begin[which][row]).astype(np.uint32)
+    return np.bitwise_or.reduceat(late, np.cumsum(counts) - counts)
+
+
 def remove_repeated_bytes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50
 ) -> DataFrame:
@@ -185,10 +215,13 @@ def remove_repeated_bytes(
         # Of equal stretches in the block, the one in the earliest document goes.
         at = at[np.lexsort((found.ids[at], found.hashes[at]))]
         at = at[np.concatenate([[True], np.diff(found.hashes[at].view(np.int64)) != 0])] if len(at) else at
-        bucket = (((found.anchor[at] >> _U(32)) * _U(buckets)) >> _U(32)).astype(np.int64)
-        at, bucket = at[np.argsort(bucket, kind="stable")], np.sort(bucket)
+        place = (found.anchor[at] >> _U(32)) * _U(buckets)
+        order = np.argsort(place, kind="stable")
+        at, place = at[order], place[order]
+        # The share of a bucket that an anchor falls into lets it be sorted part by part.
+        bucket, share = (place >> _U(32)).astype(np.int64), (place >> _U(24)).astype(np.uint8)
         edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(at) else [0]
-        out = {name: [] for name in ("bucket", "block", "bytes", "counts", "ids")}
+        out = {name: [] for name in ("bucket", "block", "bytes", "counts", "ids", "shares")}
         block = rows.column("block")[0].as_py()
         for a, b in zip(edges[:-1], edges[1:]):
             part = at[a:b]
@@ -197,7 +230,8 @@ def remove_repeated_bytes(
             out["bytes"].append(texts.data[_spans(found.start[part], found.count[part] + length - 1)].tobytes())
             out["counts"].append(found.count[part].astype(np.uint8).tobytes())
             out["ids"].append(found.ids[part].tobytes())
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+            out["shares"].append(share[a:b].tobytes())
+        kinds = (pa.int32(), pa.int32(), *[pa.binary()] * 4)
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
 
     def sort_suffixes(rows: pa.Table) -> pa.Table:
@@ -207,28 +241,13 @@ def remove_repeated_bytes(
         block = np.repeat(rows.column("block").to_numpy(), [len(x) for x in rows.column("counts").to_pylist()])
         size = counts + length - 1
         start = np.cumsum(size) - size
-        # Equal stretches of several blocks are sorted once.
-        _, example, which = np.unique(span_hashes(text, start, start + size), return_index=True, return_inverse=True)
-        first_id = np.full(len(example), 2**63 - 1)
-        np.minimum.at(first_id, which, ids)
-        short = text[_spans(start[example], size[example])]
-        size_, count_ = size[example], counts[example]
-        begin = np.cumsum(size_) - size_
-        owner = np.full(len(short), -1)
-        strings = _spans(begin, count_)
-        owner[strings] = np.repeat(np.arange(len(example)), count_)
-        order = suffix_order(short, length)
-        order = order[owner[order] >= 0]
-        group = np.cumsum(np.concatenate([[True], ~_equal_neighbours(short, order, length)])) - 1
-        earliest = np.full(int(group[-1]) + 1, 2**63 - 1)
-        np.minimum.at(earliest, group, first_id[owner[order]])
-        least = np.empty(len(short), np.int64)
-        least[order] = earliest[group]
-        # One bit for each string of each stretch that came in.
-        own = _spans(begin[which], counts)
-        row = np.repeat(np.arange(len(counts)), counts)
-        late = (least[own] < ids[row]).astype(np.uint32) << (own - begin[which][row]).astype(np.uint32)
-        masks = np.bitwise_or.reduceat(late, np.cumsum(counts) - counts)
+        share = join("shares", np.uint8)
+        total = np.bincount(share, weights=size, minlength=256)
+        part = ((np.cumsum(total) - total) // SORT_BYTES)[share]
+        masks = np.zeros(len(counts), np.uint32)
+        for p in np.unique(part):
+            mine = np.flatnonzero(part == p)
+            masks[mine] = _late_strings(text[_spans(start[mine], size[mine])], counts[mine], ids[mine], length)
         whole = string_hashes(text, length)
         last = start + counts - 1
         hashes = scramble(whole[start] * _U(0x9E3779B97F4A7C15) + whole[last]) ^ counts.astype(np.uint64)
