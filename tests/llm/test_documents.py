@@ -285,3 +285,35 @@ def test_quality_on_labels_it_has_not_seen(spark):
     assert np.mean([got[i] == (i % 3 > 0) for i in range(200, 600)]) > 0.98
     untrained = quality.train_quality(docs, labels.where("quality = 1"), ["lang"])
     assert untrained is None and quality.score_quality(docs, untrained).where("kept").count() == 601
+
+
+def test_quality_learns_from_pages_that_no_label_covers(spark):
+    # Made-up documents: all of one source are bad, and none of them has a label.
+    rng = np.random.default_rng(5)
+    good = lambda: " ".join(f"word{k}" for k in rng.integers(0, 500, 60))
+    bad = lambda: " ".join(["BUY!!", "NOW!!"][k] for k in rng.integers(0, 2, 60))
+    rows = [(i, good() if i % 3 else bad(), "web" if i % 3 or i % 2 else "shop") for i in range(600)] + [(i, bad(), "rare") for i in range(600, 640)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)], "doc_id long, quality int")
+    asked = docs.where("doc_id in (1, 600)")
+    score = lambda model: {r.source: r.metadata_score for r in quality.score_quality(asked, model).collect()}
+    alone = score(quality.train_quality(docs.where("source <> 'rare'"), labels, ["source"]))
+    taught = score(quality.train_quality(docs, labels, ["source"]))
+    # The metadata alone tells that they are bad, once the text has taught it so.
+    assert taught["rare"] < alone["rare"] - 0.1 and abs(taught["web"] - alone["web"]) < 0.1
+
+
+def test_sums_over_taught_documents_equal_a_plain_sum(spark):
+    rng = np.random.default_rng(6)
+    rows = [(" ".join(f"w{k}" for k in rng.integers(0, 50, 20)), ["a", "b"][k % 2]) for k in range(300)]
+    docs = spark.createDataFrame(rows, "text string, source string").repartition(6)
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["text", "source"])
+    features = quality._features(batch, 0, [1])
+    views = [quality.Logistic.fit(x, np.arange(300) % 2) for x in features]
+    got = quality._teach(docs, views, sure=0.6)
+    for view, x in enumerate(features):
+        odds = views[1 - view].log_odds(features[1 - view])
+        for label, chosen in ((1, odds >= np.log(1.5)), (0, odds <= -np.log(1.5))):
+            one = np.column_stack([np.ones(chosen.sum()), x[chosen]])
+            errors = (label - 1 / (1 + np.exp(-views[view].log_odds(x[chosen])))) @ one
+            assert chosen.any() and np.allclose(got[view][label], np.vstack([one.T @ one, errors]))

@@ -1,8 +1,11 @@
 """Document quality by co-training: one classifier reads the text, one the page's metadata.
 
-Both start from the same labelled documents. In each round, either view labels the unlabelled
+Both start from the same labelled documents. In each round, either view labels all the unlabelled
 documents that it is sure about, and the other view learns from them. In the end, both are
 calibrated on labelled documents that neither has learned from, and their evidence is added up.
+
+Unlabelled documents never leave their tasks: a view learns from sums over them, which are as
+large for ten thousand documents as for ten billion.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..operators.joins import materialize
 from .words import Texts, slices, span_hashes, texts_of, words_of
 
 WORD_BUCKETS = 256
@@ -37,8 +41,9 @@ def text_features(texts: Texts) -> np.ndarray:
     # A word's repeats within its document, and the repeats of pairs of neighbouring words.
     keyed = hashes ^ (words.doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     distinct = np.bincount(words.doc[np.unique(keyed, return_index=True)[1]], minlength=n) / some
-    pairs = np.bincount(words.doc[:-1][np.unique(keyed[:-1] * np.uint64(3) + keyed[1:], return_index=True)[1]],
-                        minlength=n) / some if len(keyed) > 1 else np.zeros(n)
+    within = words.doc[:-1] == words.doc[1:]
+    neighbours = np.unique((keyed[:-1] * np.uint64(3) + keyed[1:])[within], return_index=True)[1]
+    pairs = np.bincount(words.doc[:-1][within][neighbours], minlength=n) / some
     length = (words.end - words.start).astype(float)
     mean = np.bincount(words.doc, weights=length, minlength=n) / some
     spread = np.sqrt(np.maximum(np.bincount(words.doc, weights=length**2, minlength=n) / some - mean**2, 0))
@@ -70,6 +75,34 @@ def metadata_features(columns: list[pa.Array]) -> np.ndarray:
     return np.hstack(parts) if parts else np.zeros((0, 0))
 
 
+def _with_one(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(x)), x])
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+
+
+@dataclass
+class Taught:
+    """What a view learns from documents that the other one labelled, as sums over them.
+
+    With a leading 1 in every document's features: ``products`` are the features times each other,
+    ``errors`` the features times (label - the chance that the learning view gave).
+    """
+
+    products: np.ndarray
+    errors: np.ndarray
+
+    @staticmethod
+    def weighed(by_label: dict[int, np.ndarray], labelled: np.ndarray, width: int) -> Taught:
+        """Both labels' sums, each counting at most as much as the true labels of its kind."""
+        total = np.zeros((width + 2, width + 1))
+        for label, sums in by_label.items():
+            total += sums * min(1.0, np.count_nonzero(labelled == label) / max(sums[0, 0], 1.0))
+        return Taught(total[:-1], total[-1])
+
+
 @dataclass
 class Logistic:
     """Logistic regression on standardised features."""
@@ -80,15 +113,37 @@ class Logistic:
 
     @staticmethod
     def fit(x: np.ndarray, y: np.ndarray, penalty: float = 10.0, steps: int = 12) -> Logistic:
-        centre, scale = x.mean(0), x.std(0) + 1e-3
-        z = np.column_stack([np.ones(len(x)), (x - centre) / scale])
+        width = x.shape[1]
+        start = Logistic(np.zeros(width), np.ones(width), np.zeros(width + 1))
+        return start.learn(x, y, Taught(np.zeros((width + 1, width + 1)), np.zeros(width + 1)), penalty, steps)
+
+    def learn(self, x: np.ndarray, y: np.ndarray, taught: Taught, penalty: float = 10.0, steps: int = 12) -> Logistic:
+        """The model fitted to labelled rows and to the sums taken with the present model.
+
+        A logistic likelihood never bends more than a quarter of the features' products. With that
+        curvature the sums stand for a lower bound that touches the likelihood at the present
+        model, so each round moves towards the documents behind the sums and never past them.
+        """
+        n = len(x) + taught.products[0, 0]
+        centre = (x.sum(0) + taught.products[0, 1:]) / n
+        square = ((x**2).sum(0) + np.diag(taught.products)[1:]) / n
+        scale = np.sqrt(np.maximum(square - centre**2, 0)) + 1e-3
+        standard = np.diag(np.append(1, 1 / scale))
+        standard[1:, 0] = -centre / scale
+        bend = standard @ taught.products @ standard.T / 4
+        pull = standard @ taught.errors
+        slope = self.weights[1:] / self.scale
+        start = np.append(self.weights[0] + (centre - self.centre) @ slope, slope * scale)
+
+        z = _with_one((x - centre) / scale)
         ridge = np.full(z.shape[1], penalty)
         ridge[0] = 1e-3
-        w = np.zeros(z.shape[1])
+        w = start.copy()
         for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+            p = _chance(z @ w)
             curve = np.maximum(p * (1 - p), 1e-4)
-            step = np.linalg.solve((z * curve[:, None]).T @ z + np.diag(ridge), z.T @ (y - p) - ridge * w)
+            uphill = z.T @ (y - p) + pull - bend @ (w - start) - ridge * w
+            step = np.linalg.solve((z * curve[:, None]).T @ z + bend + np.diag(ridge), uphill)
             w = w + step
             if np.abs(step).max() < 1e-6:
                 break
@@ -117,23 +172,76 @@ def _features(batch: pa.RecordBatch, text_at: int, metadata_at: list[int]) -> li
     return [np.vstack(parts), metadata_features([batch.column(k) for k in metadata_at])]
 
 
+_SUMS = "view int, label int, line int, sums binary"
+
+
+def _lines(totals: dict[tuple[int, int, int], np.ndarray]) -> pa.RecordBatch:
+    keys = np.array(list(totals), np.int32).reshape(-1, 3)
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(keys[:, k]) for k in range(3)), pa.array([v.tobytes() for v in totals.values()], pa.binary())],
+        names=["view", "label", "line", "sums"],
+    )
+
+
+def _add_up(batches):
+    """Add up the lines of sums that have the same key, as they come."""
+    totals = {}
+    for batch in batches:
+        keys = zip(*(batch.column(k).to_pylist() for k in range(3)))
+        for key, line in zip(keys, batch.column(3)):
+            values = np.frombuffer(line.as_buffer())
+            totals[key] = totals[key] + values if key in totals else values.copy()
+    yield _lines(totals)
+
+
+def _teach(rows: DataFrame, views: list[Logistic], sure: float) -> list[dict[int, np.ndarray]]:
+    """For each view and label, the sums over all ``rows`` that the other view is sure about.
+
+    ``rows`` has the text first and then the metadata. A task sends its sums line by line, and
+    equal lines are added up before the driver gets them: some 800 lines for any number of rows.
+    """
+    least = float(np.log(sure / (1 - sure)))
+
+    def sums(batches):
+        totals = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            features = _features(batch, 0, list(range(1, batch.num_columns)))
+            odds = [v.log_odds(x) for v, x in zip(views, features)]
+            for view, x in enumerate(features):
+                teacher = odds[1 - view]
+                for label, chosen in ((1, teacher >= least), (0, teacher <= -least)):
+                    if chosen.any():
+                        one = _with_one(x[chosen])
+                        new = np.vstack([one.T @ one, (label - _chance(odds[view][chosen])) @ one])
+                        totals[view, label] = totals.get((view, label), 0) + new
+        yield _lines({(*key, k): line for key, total in totals.items() for k, line in enumerate(total)})
+
+    lines = rows.mapInArrow(sums, _SUMS).repartition("view", "label", "line").mapInArrow(_add_up, _SUMS)
+    found = [{}, {}]
+    for r in sorted(lines.collect(), key=lambda r: r.line):
+        found[r.view].setdefault(r.label, []).append(np.frombuffer(r.sums))
+    return [{label: np.vstack(parts) for label, parts in view.items()} for view in found]
+
+
 def train_quality(
     docs: DataFrame, labels: DataFrame, metadata: list[str], id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "quality", rounds: int = 3, sample_rows: int = 8_000, sure: float = 0.95,
+    label_col: str = "quality", rounds: int = 3, labelled_rows: int = 8_000, sure: float = 0.95,
 ) -> QualityModel | None:
-    """Train both views on at most ``sample_rows`` labelled and as many unlabelled documents.
+    """Train both views on at most ``labelled_rows`` labelled documents and on all others.
 
-    The samples are the rows with the smallest hashes of their ids, so a rerun picks the same.
+    The labelled documents are those with the smallest hashes of their ids, so a rerun picks the
+    same; labelled documents beyond the bound count as unlabelled. In each round, a document
+    teaches a view when the other view gives it a chance of at least ``sure`` to be good or bad.
     Labels other than 0 and 1 are ignored. Without documents of both labels there is nothing to
     learn, and the result is None.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("y"))
     known = known.groupBy("id").agg(F.max("y").cast("double").alias("y"))
     ids = docs.select(F.col(id_col).alias("id")).distinct()
-    order = F.xxhash64("id")
-    labelled = ids.join(known, "id").orderBy(order).limit(sample_rows)
-    others = ids.join(known, "id", "left_anti").orderBy(order).limit(sample_rows).withColumn("y", F.lit(None).cast("double"))
-    chosen = F.broadcast(labelled.unionByName(others))  # at most twice sample_rows rows
+    # At most labelled_rows rows, stored so that no round has to find them again.
+    chosen = F.broadcast(materialize(ids.join(known, "id").orderBy(F.xxhash64("id")).limit(labelled_rows)))
 
     def sample(batches):
         for batch in batches:
@@ -145,32 +253,25 @@ def train_quality(
                     pa.array([r.tobytes() for r in page.astype(np.float32)]),
                 ], names=["id", "y", "text", "page"])
 
-    views = [F.col(c).alias(f"m{k}") for k, c in enumerate(metadata)]
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *views).join(chosen, "id")
-    got = sorted(rows.mapInArrow(sample, "id string, y double, text binary, page binary").collect())
-    y = np.array([np.nan if r.y is None else r.y for r in got])
+    columns = [F.col(text_col).alias("text"), *[F.col(c).alias(f"m{k}") for k, c in enumerate(metadata)]]
+    rows = docs.select(F.col(id_col).alias("id"), *columns)
+    got = sorted(rows.join(chosen, "id").mapInArrow(sample, "id string, y double, text binary, page binary").collect())
+    y = np.array([r.y for r in got])
     if not (np.any(y == 0) and np.any(y == 1)):
         return None
     views = [np.vstack([np.frombuffer(r[k], np.float32) for r in got]).astype(float) for k in (2, 3)]
 
-    have = ~np.isnan(y)
-    held = np.array([zlib.crc32(r.id.encode()) % 5 == 0 for r in got]) & have
-    if len(np.unique(y[held])) < 2 or len(np.unique(y[have & ~held])) < 2:
-        held = have  # too few labels to keep some apart
-        learn = have.copy()
-    else:
-        learn = have & ~held
-    taught = [np.where(learn, y, np.nan) for _ in views]
+    held = np.array([zlib.crc32(r.id.encode()) % 5 == 0 for r in got])
+    learn = ~held
+    if len(np.unique(y[held])) < 2 or len(np.unique(y[learn])) < 2:
+        held = learn = np.ones(len(y), bool)  # too few labels to keep some apart
     models = [Logistic.fit(x[learn], y[learn]) for x in views]
+    others = rows.join(chosen, "id", "left_anti").drop("id")
     for _ in range(rounds):
-        for k, x in enumerate(views):
-            chance = 1 / (1 + np.exp(-models[k].log_odds(x)))
-            other = taught[1 - k]
-            for label, confident in ((1.0, chance >= sure), (0.0, chance <= 1 - sure)):
-                other[confident & ~have & np.isnan(other)] = label
-        models = [Logistic.fit(x[~np.isnan(t)], t[~np.isnan(t)]) for x, t in zip(views, taught)]
+        taught = [Taught.weighed(t, y[learn], x.shape[1]) for t, x in zip(_teach(others, models, sure), views)]
+        models = [m.learn(x[learn], y[learn], t) for m, x, t in zip(models, views, taught)]
     calibration = [Logistic.fit(m.log_odds(x[held])[:, None], y[held], 1.0) for m, x in zip(models, views)]
-    good = np.clip(y[have].mean(), 1e-3, 1 - 1e-3)
+    good = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     return QualityModel(metadata, models, calibration, float(np.log(good / (1 - good))))
 
 
