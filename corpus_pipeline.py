@@ -27,17 +27,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_quality(docs, model).where("kept").select(*docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with an id of its own for every row, and the name of its column.
+
+    That is ``doc_id`` where it does so. Otherwise rows with equal ids are numbered, and null ids
+    come last; the numbers are stored, so a task that runs again finds the same ones.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    name = f"row_{uuid.uuid4().hex}"
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    numbered = docs.withColumn(name, row)
+    path = f"{shared_path(docs.sparkSession, 'numbered_documents')}/{name}"
+    numbered.write.parquet(path)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path), name
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    copies = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of equal texts, also where ids repeat or are null."""
+    rows, row = _with_row_ids(docs)
+    copies = exact_duplicates(rows, row).where("not kept").select(row)
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group with linked SimHash fingerprints."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=3)
-    near = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(near, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group with linked SimHash fingerprints, also where ids repeat or are null."""
+    rows, row = _with_row_ids(docs)
+    near = simhash_groups(rows, row, shingle_words=3, max_bits=3).where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(near, row, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
