@@ -113,13 +113,15 @@ def register_readings_long(
     registers: Sequence[str] | None = None,
     keep: Column | None = None,
     header_prefixes: Sequence[str] | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per reading and chosen register with a real value, labelled with its week.
 
     Per design and register R: ``r1_R`` when it holds a real value in some row of the design,
     else ``r2_R``. ``registers`` limits the register ids (default: all in the schema).
     ``keep`` filters the readings before unpivoting; the prefix choice still looks at every
-    row of the design, so a filter never changes which column is read.
+    row of the design, so a filter never changes which column is read. ``extra`` are named
+    columns of the reading to return as well.
     """
     regs = register_columns(wide, header_prefixes)
     if registers is not None:
@@ -145,10 +147,17 @@ def register_readings_long(
         entries_col = F.array(*entries)
     long = joined.select(
         "design_id", "fab", "lot_id", "substrate_id",
-        week_label_from_end_time("end_time", "ww_no").alias("ww"),
+        week_label_from_end_time("end_time", "ww_no").alias("ww"), *extra,
         F.inline(entries_col),
     )
-    return long.where(real_value(F.col("value"))).select(*READING_COLUMNS)
+    more = [c for c in long.columns if c not in READING_COLUMNS]
+    return long.where(real_value(F.col("value"))).select(*READING_COLUMNS, *more)
+
+
+def finite_readings_in_time(wide: DataFrame) -> DataFrame:
+    """All readings without infinite values, with their ``end_ts`` (null where it is unreadable)."""
+    end_ts = F.try_to_timestamp("end_time", F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz").alias("end_ts")
+    return register_readings_long(wide, extra=[end_ts]).where(F.abs("value") < float("inf"))
 
 
 def wafer_params_quality(wide: DataFrame) -> DataFrame:
