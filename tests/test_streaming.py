@@ -1,5 +1,6 @@
 """Streams fed in two phases with a stop in between must equal the batch results."""
 
+import glob
 import os
 
 from pyspark.sql import Window
@@ -54,3 +55,17 @@ def test_rate_stream_counts_every_row_once(spark, root, scratch):
     got = ooc_stream.read_weekly_rates(spark, table).collect()
     want = spc_ooc.weekly_ooc_rate(extract.drop("loaded_ts")).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
+
+
+def test_rate_stream_gathers_each_week_and_bounds_batches_by_size(spark, root, scratch):
+    extract = read_table(spark, root, "spc_extract")
+    src, ck, table = (os.path.join(scratch, x) for x in ("src", "ck", "table"))
+    extract.repartition(12).write.parquet(src)
+    query = ooc_stream.start_weekly_rate_stream(spark, src, extract.schema, ck, table, max_bytes_per_trigger=2**30)
+    query.awaitTermination()
+    # Twelve files are one batch, and that batch leaves one file for each week.
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [extract.count()]
+    weeks = glob.glob(f"{table}/*/_part=*")
+    assert weeks and len(glob.glob(f"{table}/*/_part=*/*.parquet")) == len(weeks)
+    got, want = ooc_stream.read_weekly_rates(spark, table), spc_ooc.weekly_ooc_rate(extract)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.spc_ooc import AXIS_WEEKS, RATE_COLUMNS, SERIES_KEYS, axis_start, complete_rows, ooc_pct
+from ..session import adaptive_execution
 from ..sources.parts import read_parts, replace_parts
+from .source import read_arrivals
 
 _KEYS = (*SERIES_KEYS, "ww")
 _SUMS = T.StructType(
@@ -36,10 +38,12 @@ def update_weeks(changed: DataFrame, table: str) -> None:
     """
     spark = changed.sparkSession
     changed = changed.persist()
-    weeks = [r.ww for r in changed.select("ww").distinct().collect()]
-    stored = read_parts(spark, table, _SUMS, weeks)
-    kept = stored.join(changed, list(_KEYS), "left_anti")
-    replace_parts(kept.unionByName(changed.select(*_SUMS.names)), table, "ww", weeks)
+    # A stream's session has adaptive execution off, and then each task would write a file per week.
+    with adaptive_execution(spark):
+        weeks = [r.ww for r in changed.select("ww").distinct().collect()]
+        stored = read_parts(spark, table, _SUMS, weeks)
+        kept = stored.join(changed, list(_KEYS), "left_anti")
+        replace_parts(kept.unionByName(changed.select(*_SUMS.names)), table, "ww", weeks)
     changed.unpersist()
 
 
@@ -51,12 +55,10 @@ def start_weekly_rate_stream(
     table: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream from Parquet files arriving in ``source`` into the table at ``table``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = weekly_sums(reader.parquet(source))
+    sums = weekly_sums(read_arrivals(spark, source, schema, max_files_per_trigger, max_bytes_per_trigger))
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, _: update_weeks(batch, table))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
