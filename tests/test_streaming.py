@@ -69,3 +69,24 @@ def test_rate_stream_gathers_each_week_and_bounds_batches_by_size(spark, root, s
     assert weeks and len(glob.glob(f"{table}/*/_part=*/*.parquet")) == len(weeks)
     got, want = ooc_stream.read_weekly_rates(spark, table), spc_ooc.weekly_ooc_rate(extract)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_other_streams_bound_batches_by_size(spark, root, scratch):
+    events, fe = read_table(spark, root, "equip_events"), read_table(spark, root, "fault_events")
+    actions = read_table(spark, root, "fdc_actions")
+    tools = faults.active_equipment(read_table(spark, root, "equipment"), ordered=False)
+    path = lambda *names: os.path.join(scratch, *names)
+    limit = {"max_bytes_per_trigger": 2**30}
+    events.repartition(12).write.parquet(path("events"))
+    fe.repartition(12).write.parquet(path("faults"))
+    transits = transit_stream.start_transit_stream(
+        spark, path("events"), events.schema, path("ck", "events"), path("transits"), **limit)
+    violations = fault_stream.start_fault_violation_stream(
+        spark, path("faults"), fe.schema, actions, tools, path("ck", "faults"), path("violations"), **limit)
+    for query in (transits, violations):
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    got, want = transit_stream.read_transits(spark, path("transits")), loadport.loadport_transits(events)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    got, want = fault_stream.read_fault_violations(spark, path("violations")), faults.fault_violations(fe, actions, tools)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

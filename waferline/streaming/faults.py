@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..plans.faults import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, VIOLATION_COLUMNS, fault_violations
+from .source import read_arrivals
 
 
 def start_fault_violation_stream(
@@ -29,12 +30,11 @@ def start_fault_violation_stream(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrived = read_arrivals(spark, source, schema, max_files_per_trigger, max_bytes_per_trigger)
     # Without ``ordered`` and ``distinct`` the plan stays append-only and stateless.
-    rows = fault_violations(reader.parquet(source), fdc_actions, tools, as_of, lookback_days,
+    rows = fault_violations(arrived, fdc_actions, tools, as_of, lookback_days,
                             ordered=False, distinct=False)
     writer = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..plans.loadport import DEFAULT_REQUEST, TRANSIT_COLUMNS, in_window, transit_order
+from .source import read_arrivals
 
 
 def transit_pairs(
@@ -52,12 +53,11 @@ def start_transit_stream(
     out: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
     **request,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pairs = transit_pairs(reader.parquet(source), **request)
+    arrived = read_arrivals(spark, source, schema, max_files_per_trigger, max_bytes_per_trigger)
+    pairs = transit_pairs(arrived, **request)
     writer = pairs.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
