@@ -17,7 +17,7 @@ from waferline.llm import grammar, packing, quality, sentencepieces, sharding
 from waferline.llm.exact import exact_duplicates
 from waferline.llm.simhash import simhash_groups
 from waferline.llm.substrings import remove_repeated_windows
-from waferline.llm.suffixes import remove_repeated_bytes, suffix_order
+from waferline.llm.suffixes import _stretches, remove_repeated_bytes, suffix_order
 from waferline.llm.words import texts_of
 
 SCHEMA = "doc_id long, text string, lang string, n_words long, shard string"
@@ -143,6 +143,22 @@ def test_suffix_order(alphabet):
         assert suffix_order(text, n + 1).tolist() == sorted(range(n), key=lambda i: raw[i:])
 
 
+@pytest.mark.parametrize("alphabet", [1, 2, 250])
+def test_suffix_order_of_wanted_places(alphabet):
+    rng = np.random.default_rng(alphabet)
+    for n in [*range(12), 100, 700]:
+        text, wanted = rng.integers(0, alphabet, n).astype(np.uint8), rng.random(n) < 0.3
+        raw = text.tobytes()
+        assert suffix_order(text, n + 1, wanted).tolist() == sorted(np.flatnonzero(wanted), key=lambda i: raw[i:])
+
+
+def test_anchors_spread_evenly():
+    texts = texts_of(pa.array([bytes(np.random.default_rng(5).integers(97, 123, 200_000).astype(np.uint8)).decode()]))
+    anchors = _stretches(texts, np.zeros(1, np.int64), 50).anchor
+    shares = np.bincount((anchors >> np.uint64(61)).astype(np.int64), minlength=8) / len(anchors)
+    assert shares.min() > 0.1 and shares.max() < 0.15
+
+
 def test_packing_holds_every_token(docs, rows, none):
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)

@@ -20,16 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import HASHES, answer, block_count, distinct_hashes, in_blocks, sent, with_answers
-from .words import Texts, contains, scramble, slices, span_hashes, string_hashes, texts_of
+from .words import Texts, contains, scramble, slices, string_hashes, texts_of
 
 _U = np.uint64
 # Anchors are strings of this many bytes, or half the wanted length if that is less.
 ANCHOR_BYTES = 20
 # Strings that start next to each other and share an anchor travel as one stretch.
 STRETCH = 32
-_BUCKETS_PER_BLOCK = 4
-# Sorting suffixes takes about 200 bytes of memory for each byte of text.
-_BLOCK_BYTES = 3_000_000
+# Text whose stretches are looked for at a time; its arrays stay in a processor's own cache.
+_SLICE_BYTES = 60_000
 
 # Text whose suffixes are sorted together, as far as anchors allow.
 SORT_BYTES = 250_000
@@ -38,47 +37,70 @@ _STRETCHES = "bucket int, block int, bytes binary, counts binary, ids binary, sh
 _LATE = "block int, hashes binary, masks binary"
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Numbers from 1 that order rows as the columns do, equal for equal rows."""
-    key = columns[0].astype(np.int64)
+def _order(key: np.ndarray) -> np.ndarray:
+    """Places of the values in ascending order."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(key)
+    # Values that carry their own place sort several times faster than places.
+    return np.sort((key << bits) | np.arange(len(key))) & ((1 << bits) - 1)
+
+
+def _names(key: np.ndarray) -> np.ndarray:
+    """Numbers from 1 in the order of the values, equal for equal values."""
+    order = _order(key)
+    ranked = key[order]
+    names = np.empty(len(key), np.int64)
+    names[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(key)])
+    return names
+
+
+def _joined(*columns: np.ndarray) -> np.ndarray:
+    """One number per row that orders rows as the columns do, equal for equal rows."""
+    key, place = columns[0], len(columns[0]).bit_length()
     for column in columns[1:]:
         bits = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + bits > 62:
-            key = np.unique(key, return_inverse=True)[1]
+        if int(key.max(initial=0)).bit_length() + bits + place > 63:
+            key = _names(key)
         key = (key << bits) | column
-    return np.unique(key, return_inverse=True)[1] + 1
+    return key
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, sorted by at least their first ``depth`` symbols."""
+def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of the wanted suffixes (or all), sorted by at least their first ``depth`` symbols."""
     n = len(text)
     t = np.concatenate([text.astype(np.int64) + 1, np.zeros(3, np.int64)])
-    if n < 3:
-        return np.array(sorted(range(n), key=lambda i: t[i:n].tolist()), np.int64)
-    place = np.arange(n)
+    if wanted is None:
+        wanted = np.ones(n, bool)
+    if depth <= 3 or n < 3:
+        place = np.flatnonzero(wanted)
+        return place[_order(_joined(t[place], t[place + 1], t[place + 2]))]
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    names = _names(t[sample], t[sample + 1], t[sample + 2])
-    if depth > 3 and names.max() < len(names):
-        order = suffix_order(names, -(-depth // 3))
-        # Suffixes that are equal up to the depth may come in any order.
-        names = np.empty(len(names), np.int64)
-        names[order] = np.arange(1, len(order) + 1)
+    names = _names(_joined(t[sample], t[sample + 1], t[sample + 2]))
+    # The merge looks up the ranks of the wanted suffixes and of the two that follow each.
+    needed = np.zeros(n + 2, bool)
+    for k in range(3):
+        needed[k : n + k] |= wanted
+    if names.max() < len(names):
+        order = suffix_order(names, -(-depth // 3), needed[sample])
     else:
-        order = np.argsort(names, kind="stable")
-    rank = np.zeros(n + 4, np.int64)
-    rank[sample] = names
+        order = _order(names)
+    # Suffixes that are equal up to the depth may come in any order.
+    rank = np.zeros(n + 3, np.int64)
+    rank[sample[order]] = np.arange(1, len(order) + 1)
     sampled = sample[order]
     sampled = sampled[sampled < n]
-    zeros = place[::3]
+    sampled = sampled[wanted[sampled]]
+    zeros = 3 * np.flatnonzero(wanted[::3])
     # A suffix at a place divisible by three is its first symbol and a sampled suffix.
-    bits = int(rank.max()).bit_length()
-    short = (t[:n] << bits) | rank[1 : n + 1]
-    pair = _names(t[:n], t[1 : n + 1])
-    long = (pair << bits) | rank[2 : n + 2]
-    zeros = zeros[np.argsort(short[zeros], kind="stable")]
+    bits = len(order).bit_length()
+    short = lambda at: (t[at] << bits) | rank[at + 1]
+    zeros = zeros[_order(short(zeros))]
     first, second = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    at = np.searchsorted(short[first], short[zeros]) + np.searchsorted(long[second], long[zeros])
+    both = np.concatenate([second, zeros])
+    long = _joined(t[both], t[both + 1], rank[both + 2])
+    at = np.searchsorted(short(first), short(zeros)) + np.searchsorted(long[: len(second)], long[len(second) :])
     return np.insert(sampled, at, zeros)
 
 
@@ -110,25 +132,38 @@ class _Stretches:
     ids: np.ndarray
 
 
+def _anchor_bytes(length: int) -> int:
+    return min(ANCHOR_BYTES, -(-length // 2))
+
+
+def _stretch_hashes(short: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all bytes of each stretch, from the hashes of the anchor-sized strings that cover it."""
+    step = _anchor_bytes(length)
+    last = count + (length - 1 - step)
+    total = count.astype(np.uint64)
+    for offset in range(0, STRETCH + length - 1, step):
+        total = (total ^ (total >> _U(29))) * _U(0x9E3779B97F4A7C15) + short[start + np.minimum(offset, last)]
+    return scramble(total)
+
+
 def _stretches(texts: Texts, ids: np.ndarray, length: int) -> _Stretches:
-    anchor_bytes = min(ANCHOR_BYTES, -(-length // 2))
+    anchor_bytes = _anchor_bytes(length)
     width, found, at = length - anchor_bytes + 1, [], 0
-    for lo, _, part in slices(texts):
+    for lo, _, part in slices(texts, _SLICE_BYTES):
         n = len(part.data) - length + 1
         if n > 0:
-            least = scramble(string_hashes(part.data, anchor_bytes))
-            done = 1
+            short = string_hashes(part.data, anchor_bytes)
+            least, done = short, 1
             while done < width:
                 step = min(done, width - done)
                 least = np.minimum(least[: len(least) - step], least[step:])
                 done += step
-            whole = string_hashes(part.data, length)
             # Strings that reach into the next document do not count.
             ends = np.zeros(n + 1, np.int32)
             cuts = part.offsets[1:-1]
             np.add.at(ends, np.clip(cuts - length + 1, 0, n), 1)
             np.add.at(ends, np.clip(cuts, 0, n), -1)
-            valid = np.cumsum(ends[:-1]) == 0
+            valid = np.cumsum(ends[:-1], dtype=np.int32) == 0
             new = valid.copy()
             new[1:] &= ~valid[:-1] | (least[1:] != least[:-1])
             stop = valid.copy()
@@ -139,9 +174,10 @@ def _stretches(texts: Texts, ids: np.ndarray, length: int) -> _Stretches:
             start = np.repeat(start, pieces) + nth * STRETCH
             count = np.minimum(np.repeat(end, pieces) - start, STRETCH)
             doc = np.searchsorted(part.offsets, start, "right") - 1
-            # The first and the last string together hold all bytes of a stretch.
-            key = scramble(whole[start] * _U(0x9E3779B97F4A7C15) + whole[start + count - 1]) ^ count.astype(np.uint64)
-            found.append((start + at, count, least[start], key, ids[lo + doc]))
+            # Smallest hashes are small numbers; scrambled, they spread evenly over the buckets.
+            found.append((
+                start + at, count, scramble(least[start]), _stretch_hashes(short, start, count, length), ids[lo + doc],
+            ))
         at += len(part.data)
     if not found:
         none = np.zeros(0, np.int64)
@@ -154,32 +190,34 @@ def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
 
 
-def _late_strings(text: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
-    """For each stretch, one bit per string that a document with a smaller id has too."""
+def _late_strings(
+    text: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch its hash, and one bit per string that a document with a smaller id has too."""
     size = counts + length - 1
     start = np.cumsum(size) - size
+    hashes = _stretch_hashes(string_hashes(text, _anchor_bytes(length)), start, counts, length)
     # Equal stretches of several blocks are sorted once.
-    _, example, which = np.unique(span_hashes(text, start, start + size), return_index=True, return_inverse=True)
+    _, example, which = np.unique(hashes, return_index=True, return_inverse=True)
     first_id = np.full(len(example), 2**63 - 1)
     np.minimum.at(first_id, which, ids)
     short = text[_spans(start[example], size[example])]
     size_, count_ = size[example], counts[example]
     begin = np.cumsum(size_) - size_
-    owner = np.full(len(short), -1)
     strings = _spans(begin, count_)
-    owner[strings] = np.repeat(np.arange(len(example)), count_)
-    order = suffix_order(short, length)
-    order = order[owner[order] >= 0]
-    group = np.cumsum(np.concatenate([[True], ~_equal_neighbours(short, order, length)])) - 1
-    earliest = np.full(int(group[-1]) + 1, 2**63 - 1)
-    np.minimum.at(earliest, group, first_id[owner[order]])
+    wanted = np.zeros(len(short), bool)
+    wanted[strings] = True
+    earliest_of = np.zeros(len(short), np.int64)
+    earliest_of[strings] = np.repeat(first_id, count_)
+    order = suffix_order(short, length, wanted)
+    first = np.flatnonzero(np.concatenate([[True], ~_equal_neighbours(short, order, length)]))
     least = np.empty(len(short), np.int64)
-    least[order] = earliest[group]
+    least[order] = np.repeat(np.minimum.reduceat(earliest_of[order], first), np.diff(np.append(first, len(order))))
     # One bit for each string of each stretch that came in.
     own = _spans(begin[which], counts)
     row = np.repeat(np.arange(len(counts)), counts)
     late = (least[own] < ids[row]).astype(np.uint32) << (own - begin[which][row]).astype(np.uint32)
-    return np.bitwise_or.reduceat(late, np.cumsum(counts) - counts)
+    return hashes, np.bitwise_or.reduceat(late, np.cumsum(counts) - counts)
 
 
 def remove_repeated_bytes(
@@ -195,8 +233,7 @@ def remove_repeated_bytes(
     count as earlier than each other. A null text is an empty one.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    count = block_count(docs, text_col, _BLOCK_BYTES)
-    buckets = count * _BUCKETS_PER_BLOCK
+    count = block_count(docs, text_col)
     blocks = in_blocks(docs, id_col, text_col, count)
 
     def of_block(rows: pa.Table) -> tuple[Texts, _Stretches]:
@@ -215,7 +252,7 @@ def remove_repeated_bytes(
         # Of equal stretches in the block, the one in the earliest document goes.
         at = at[np.lexsort((found.ids[at], found.hashes[at]))]
         at = at[np.concatenate([[True], np.diff(found.hashes[at].view(np.int64)) != 0])] if len(at) else at
-        place = (found.anchor[at] >> _U(32)) * _U(buckets)
+        place = (found.anchor[at] >> _U(32)) * _U(count)
         order = np.argsort(place, kind="stable")
         at, place = at[order], place[order]
         # The share of a bucket that an anchor falls into lets it be sorted part by part.
@@ -244,13 +281,12 @@ def remove_repeated_bytes(
         share = join("shares", np.uint8)
         total = np.bincount(share, weights=size, minlength=256)
         part = ((np.cumsum(total) - total) // SORT_BYTES)[share]
-        masks = np.zeros(len(counts), np.uint32)
+        hashes, masks = np.zeros(len(counts), np.uint64), np.zeros(len(counts), np.uint32)
         for p in np.unique(part):
             mine = np.flatnonzero(part == p)
-            masks[mine] = _late_strings(text[_spans(start[mine], size[mine])], counts[mine], ids[mine], length)
-        whole = string_hashes(text, length)
-        last = start + counts - 1
-        hashes = scramble(whole[start] * _U(0x9E3779B97F4A7C15) + whole[last]) ^ counts.astype(np.uint64)
+            hashes[mine], masks[mine] = _late_strings(
+                text[_spans(start[mine], size[mine])], counts[mine], ids[mine], length
+            )
         out = {"block": [], "hashes": [], "masks": []}
         for b in np.unique(block):
             mine = (block == b) & (masks > 0)
@@ -277,8 +313,8 @@ def remove_repeated_bytes(
         row = np.repeat(some, found.count[some])
         own = own[masks[row] >> (own - found.start[row]).astype(np.uint32) & 1 == 1]
         edges = np.zeros(len(texts.data) + 1, np.int32)
-        np.add.at(edges, own, 1)
-        np.add.at(edges, own + length, -1)
+        edges[own] += 1
+        edges[own + length] -= 1
         gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
