@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tests.llm.brute import SPACE, components, without_repeats, words
-from waferline.llm import grammar, packing, quality, sentencepieces, sharding
+from waferline.llm import encoding, grammar, packing, quality, sentencepieces, sharding
 from waferline.llm.exact import exact_duplicates
 from waferline.llm.simhash import simhash_groups
 from waferline.llm.substrings import remove_repeated_windows
@@ -204,6 +204,32 @@ def test_token_files(spark, docs, rows, none, scratch):
     assert grammar.read_token_files(spark, scratch + "/none").count() == 0
 
 
+class CountingTokenizer:
+    """A tokenizer that counts the texts that it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("name, most", [("byte_bpe_50k.json", 300), ("word_bpe_49k.json", 5_000)])
+def test_new_words_are_encoded_many_at_a_time(name, most):
+    rng = np.random.default_rng(9)
+    parts = [" ", "\n", "\r\n", "'s", ",", "é", " 日本", "\u00a0", "<|endoftext|>", "▁", "12", " the", "A"]
+    texts = [" ".join(f"word{k}" for k in rng.integers(0, 10**6, 4_000)), *("".join(rng.choice(parts, 30)) for _ in range(20))]
+    library = CountingTokenizer(Tokenizer.from_file(tokenizer(name)))
+    [(ids, sizes)] = encoding.TextEncoder(library).encode(texts_of(pa.array(texts)))
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+    assert library.texts < most
+
+
 def test_grammar_leaves_no_frequent_pair():
     rng = np.random.default_rng(6)
     passage = rng.integers(0, 50_000, 256)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_small
-from .encoding import load_encoder
+from .encoding import load_encoder, ranges
 from .words import texts_of
 
 # A pair must occur this often in a block to become a rule.
@@ -35,16 +35,21 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that the symbols stand for."""
-        symbols = symbols.astype(np.int64)
-        while len(symbols) and symbols.max() >= self.first_rule:
-            rule = symbols >= self.first_rule
+        size = np.concatenate([np.ones(self.first_rule, np.int64), self.sizes])
+        # Every symbol that occurs is expanded once, and its ids are copied to all its places.
+        occurs = np.zeros(len(size), bool)
+        occurs[symbols] = True
+        ids = np.flatnonzero(occurs)
+        first = np.zeros(len(size), np.int64)
+        first[ids] = np.cumsum(size[ids]) - size[ids]
+        while (rule := ids >= self.first_rule).any():
             at = np.cumsum(1 + rule) - 1 - rule
-            out = np.empty(len(symbols) + int(rule.sum()), np.int64)
-            out[at] = symbols
-            pairs = self.rules[symbols[rule] - self.first_rule]
+            out = np.empty(len(ids) + int(rule.sum()), np.int64)
+            out[at] = ids
+            pairs = self.rules[ids[rule] - self.first_rule]
             out[at[rule]], out[at[rule] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = out
-        return symbols.astype(np.uint32)
+            ids = out
+        return ids.astype(np.uint32)[ranges(first[symbols], size[symbols])]
 
 
 def _sorted(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

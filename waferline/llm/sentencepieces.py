@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Collection
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -165,8 +166,10 @@ class DropoutEncoder(TextEncoder):
         return set(skips[skips < most].tolist())
 
     def _entries(
-        self, keys: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray, places: np.ndarray | None
+        self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, places: np.ndarray | None
     ) -> np.ndarray:
+        raw = data.tobytes()
+
         def meet(keys: np.ndarray, at: np.ndarray, skips_of) -> np.ndarray:
             """The number of joins by key; ``skips_of`` gives the skips of a row of ``at``."""
             distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -176,7 +179,9 @@ class DropoutEncoder(TextEncoder):
             found = [self.vocabulary.encode(raw[a:b].decode(), skips_of(k)) for a, b, k in spans]
             joins = np.fromiter((n for _, n in found), np.int64, len(found))
             self.joins = np.insert(self.joins, np.searchsorted(self.hashes, distinct[new]), joins)
-            self._learn(distinct[new], [ids for ids, _ in found])
+            count = np.fromiter((len(ids) for ids, _ in found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(ids for ids, _ in found), np.uint32, int(count.sum()))
+            self._learn(distinct[new], ids, count)
             return self.joins[np.searchsorted(self.hashes, distinct)][which]
 
         keys, at = keys.copy(), np.arange(len(keys))
