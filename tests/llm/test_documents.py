@@ -294,6 +294,22 @@ def test_dropout_does_not_depend_on_what_is_remembered(monkeypatch):
     assert found[0] == found[1]
 
 
+def test_short_pieces_are_joined_many_at_a_time(monkeypatch):
+    vocabulary = sentencepieces.Vocabulary(tokenizer("piece_bpe_32k.model"))
+    rng = np.random.default_rng(10)
+    parts = [" ", "▁", "\0", "日本", "😀", "é", "ing", "the", "an", "house", "th", "\n", "ж", "international"]
+    texts = ["".join(parts[k] for k in rng.integers(0, len(parts), n)) for n in rng.integers(1, 10, 3_000)]
+    texts.append("international" * 9)
+    skips = np.cumsum(rng.integers(1, 6, (len(texts), 3)), 1) - 1
+    want = [vocabulary.encode(t, some.tolist()) for t, some in zip(texts, skips)]
+    asked, encode = [], vocabulary.encode
+    monkeypatch.setattr(vocabulary, "encode", lambda text, skips=(): asked.append(text) or encode(text, skips))
+    found = texts_of(pa.array(texts))
+    ids, count, joins = vocabulary.encode_all(found.data, found.offsets[:-1], found.offsets[1:], skips)
+    assert [(part.tolist(), n) for part, n in zip(np.split(ids, np.cumsum(count)[:-1]), joins.tolist())] == want
+    assert asked == [t for t in texts if len(t) > 64]
+
+
 def test_hilbert_curve_steps_to_neighbours(spark):
     from itertools import product
 

@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .encoding import TextEncoder
+from .encoding import TextEncoder, ranges
 from .words import Texts, contains, scramble, slices, texts_of
 
 SPACE = "▁"  # how the vocabulary writes a space
 # A piece with more joins than this seldom meets the same skips twice.
 _FEW_JOINS = 40
+# Pieces with no more symbols than this (at most 64) are joined many at a time.
 _FEW_SYMBOLS = 64
+_SYMBOLS_AT_ONCE = 1 << 17
+_NEVER = 1 << 24  # later than the turn of any join
 # Bytes encoded and ids decoded at a time; the arrays for them take many times as much memory.
 _BYTES_AT_ONCE = 1_500_000
 _IDS_AT_ONCE = 300_000
@@ -62,13 +65,28 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.sizes = np.array([len(s) for s in spelled])
         self.starts = np.cumsum(self.sizes) - self.sizes
+        # The same for many pieces at a time: pairs of ids, what they join to, and whose turn is first.
+        self.char_ids = np.full(0x110000, -1, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.char_ids[ord(piece)] = i
+        self.char_ids[ord(" ")], self.char_ids[ord(SPACE)] = self.char_ids[ord(SPACE)], -1
+        pairs = {2**63 - 1: -1}  # stands for all pairs that join to nothing
+        for piece, i in self.ids.items():
+            for k in range(1, len(piece)):
+                left, right = self.ids.get(piece[:k]), self.ids.get(piece[k:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = i
+        self.pairs, self.pair_ids = np.array(sorted(pairs.items()), np.int64).T.copy()
+        turns = np.unique([self.order[model.id_to_piece(i)] for i in self.pair_ids[:-1].tolist()], return_inverse=True)[1]
+        self.pair_turns = np.append(turns, _NEVER).astype(np.int32)
 
     def encode(self, text: str, skips: Collection[int] = ()) -> tuple[list[int], int]:
         """The ids of ``text``, and how many joins came up. ``skips`` are the numbers of those
         that are left out, counted from 0 in the order in which they come up."""
         # A character that looks like the space sign is spelled in bytes and joins with nothing.
         symbols = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in text]
-        joins = (self._join_few if len(symbols) <= _FEW_SYMBOLS else self._join_many)(symbols, skips)
+        joins = self._join(symbols, skips)
         out = [self.ids.get(s) for s in symbols if s]
         if None in out:
             out = []
@@ -77,25 +95,7 @@ class Vocabulary:
                 out.extend([self.byte_ids[b] for b in s.lstrip("\0").encode() or b"\0"] if known is None else [known])
         return out, joins
 
-    def _join_few(self, symbols: list[str], skips: Collection[int]) -> int:
-        """Join symbols in place; for few of them, looking through all pairs is faster than a queue."""
-        score, joins = self.order.get, 0
-        scores = [score(a + b, math.inf) for a, b in zip(symbols, symbols[1:])]
-        while scores and (best := min(scores)) < math.inf:
-            at = scores.index(best)
-            if joins in skips:
-                scores[at] = math.inf
-            else:
-                symbols[at] += symbols.pop(at + 1)
-                del scores[at]
-                if at < len(scores):
-                    scores[at] = score(symbols[at] + symbols[at + 1], math.inf)
-                if at:
-                    scores[at - 1] = score(symbols[at - 1] + symbols[at], math.inf)
-            joins += 1
-        return joins
-
-    def _join_many(self, symbols: list[str], skips: Collection[int]) -> int:
+    def _join(self, symbols: list[str], skips: Collection[int]) -> int:
         """Join symbols in place; what has become part of another one is left empty."""
         n, order, joins = len(symbols), self.order, 0
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -125,6 +125,84 @@ class Vocabulary:
                 offer(before[left], left)
         return joins
 
+    def encode_all(
+        self, data: np.ndarray, start: np.ndarray, end: np.ndarray, skips: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of many pieces in a row, how many each has, and how many joins came up in each.
+        ``skips`` has a row for each piece."""
+        text = data[ranges(start, end - start)]
+        characters = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), "<i4")
+        symbols = self.char_ids[characters]
+        symbols = np.where(symbols < 0, -2 - characters, symbols)  # unknown ones join with nothing
+        first = np.cumsum(end - start) - (end - start)
+        length = np.add.reduceat((text & 0xC0) != 0x80, first, dtype=np.int64) if len(first) else first
+        at = np.cumsum(length) - length
+        few = length <= _FEW_SYMBOLS
+        rows = np.flatnonzero(few)
+        rows, done = rows[np.argsort(length[rows], kind="stable")], []
+        while len(rows):
+            # Pieces of nearly the same length, one in each column.
+            some, rows = np.split(rows, [max(1, _SYMBOLS_AT_ONCE // int(length[rows[0]] + 1))])
+            table = np.full((int(length[some[-1]]) + 1, len(some)), -1, np.int32)
+            column = np.repeat(np.arange(len(some)), length[some])
+            table[ranges(np.zeros(len(some), np.int64), length[some]), column] = symbols[ranges(at[some], length[some])]
+            joins = self._join_columns(table, skips[some])
+            done.append((some, table.T[table.T != -1], (table != -1).sum(0), joins))
+        for k in np.flatnonzero(~few):
+            ids, joins = self.encode(data[start[k] : end[k]].tobytes().decode(), skips[k].tolist())
+            done.append(([k], ids, [len(ids)], [joins]))
+        if not done:
+            return np.zeros(0, np.uint32), length, length
+        order, ids, count, joins = (np.concatenate(part) for part in zip(*done))
+        unknown = ids < 0
+        if unknown.any():
+            characters = -2 - ids[unknown]
+            size = np.ones(len(ids), np.int64)
+            size[unknown] += np.searchsorted([0x80, 0x800, 0x10000], characters, "right")
+            spelled = characters.astype("<i4").tobytes().decode("utf-32-le").encode()
+            ids, unknown = np.repeat(ids, size), np.repeat(unknown, size)
+            ids[unknown] = np.array(self.byte_ids)[np.frombuffer(spelled, np.uint8)]
+            count = np.add.reduceat(size, np.cumsum(count) - count)
+        place = np.argsort(order)
+        return ids.astype(np.uint32)[ranges((np.cumsum(count) - count)[place], count[place])], count[place], joins[place]
+
+    def _join_columns(self, symbols: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Join the symbols of each column in place, and return the numbers of joins that came up.
+        What has become part of another symbol is -1, as is the last row, which stands for both ends."""
+        def offer(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pair = left.astype(np.int64) << 32 | right
+            found = np.searchsorted(self.pairs, pair)
+            found[self.pairs[found] != pair] = -1
+            return self.pair_ids[found], self.pair_turns[found]
+
+        rows, columns = symbols.shape
+        after = np.repeat(np.arange(1, rows + 1)[:, None], columns, 1)
+        before = after - 2
+        joined, turn = np.full_like(symbols, -1), np.full_like(symbols, _NEVER << 6)
+        joined[:-1], turns = offer(symbols[:-1], symbols[1:])
+        # The first turn is the leftmost of equal ones, so it also says where the pair is.
+        turn[:-1] = turns << 6 | np.arange(rows - 1, dtype=np.int32)[:, None]
+        joins, live = np.zeros(columns, np.int64), np.arange(columns)  # the columns that ``turn`` still has
+        while len(live):
+            best = turn.min(0)
+            busy = np.flatnonzero(best < _NEVER << 6)
+            if 2 * len(busy) <= len(live):
+                turn, live, best, busy = turn[:, busy], live[busy], best[busy], np.arange(len(busy))
+            at, column = best[busy] & 63, live[busy]
+            turn[at, busy] = _NEVER << 6
+            made = (skips[column] != joins[column, None]).all(1)
+            joins[column] += 1
+            at, column, busy = at[made], column[made], busy[made]
+            right = after[at, column]
+            symbols[at, column], symbols[right, column] = joined[at, column], -1
+            turn[right, busy] = _NEVER << 6
+            behind, ahead = after[right, column], before[at, column]
+            after[at, column], before[behind, column] = behind, at
+            for left, right in ((at, behind), (ahead, at)):
+                joined[left, column], turns = offer(symbols[left, column], symbols[right, column])
+                turn[left, busy] = turns << 6 | (left & 63)
+        return joins
+
 
 @lru_cache(maxsize=2)
 def load_vocabulary(file: str) -> Vocabulary:
@@ -168,25 +246,30 @@ class DropoutEncoder(TextEncoder):
     def _entries(
         self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, places: np.ndarray | None
     ) -> np.ndarray:
-        raw = data.tobytes()
-
-        def meet(keys: np.ndarray, at: np.ndarray, skips_of) -> np.ndarray:
-            """The number of joins by key; ``skips_of`` gives the skips of a row of ``at``."""
+        def meet(keys: np.ndarray, encode) -> np.ndarray:
+            """The number of joins by key; ``encode`` gives what is new for some rows of ``keys``."""
             distinct, example, which = np.unique(keys, return_index=True, return_inverse=True)
             new = ~contains(self.hashes, distinct)
-            rows = example[new]
-            spans = zip(start[at[rows]].tolist(), end[at[rows]].tolist(), rows.tolist())
-            found = [self.vocabulary.encode(raw[a:b].decode(), skips_of(k)) for a, b, k in spans]
-            joins = np.fromiter((n for _, n in found), np.int64, len(found))
+            ids, count, joins = encode(example[new])
             self.joins = np.insert(self.joins, np.searchsorted(self.hashes, distinct[new]), joins)
-            count = np.fromiter((len(ids) for ids, _ in found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(ids for ids, _ in found), np.uint32, int(count.sum()))
             self._learn(distinct[new], ids, count)
             return self.joins[np.searchsorted(self.hashes, distinct)][which]
 
+        def encode_some(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            return self.vocabulary.encode_all(data, start[at[rows]], end[at[rows]], skips[rows])
+
+        def encode_alone(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            found = []
+            for k in alone[rows].tolist():
+                # Every symbol that a join makes can bring up two more.
+                skipped = self._all_skips(places[k], 3 * int(end[k] - start[k]))
+                found.append(self.vocabulary.encode(data[start[k] : end[k]].tobytes().decode(), skipped))
+            count = np.array([len(ids) for ids, _ in found])
+            return np.concatenate([ids for ids, _ in found] or [[]]), count, np.array([joins for _, joins in found])
+
         keys, at = keys.copy(), np.arange(len(keys))
-        joins = meet(keys, at, lambda k: ())
         skips = np.zeros((len(keys), 0), np.int64)
+        joins = meet(keys, encode_some)
         while self.dropout > 0 and len(at):
             # The next skip at each place; where it lies behind the last join, the piece is done.
             last = skips[:, -1] if skips.shape[1] else -1
@@ -195,11 +278,10 @@ class DropoutEncoder(TextEncoder):
             if many.any():
                 alone = at[many]
                 keys[alone] = scramble(keys[alone] ^ places[alone])
-                # Every symbol that a join makes can bring up two more.
-                meet(keys[alone], alone, lambda k: self._all_skips(places[alone[k]], 3 * int(end[alone[k]] - start[alone[k]])))
+                meet(keys[alone], encode_alone)
             at, skips = at[some], np.column_stack([skips[some], skip[some]])
             keys[at] = scramble(keys[at] + (skips[:, -1] + 1).astype(np.uint64))
-            joins = meet(keys[at], at, lambda k: skips[k].tolist())
+            joins = meet(keys[at], encode_some)
         return np.searchsorted(self.hashes, keys)
 
 
