@@ -12,7 +12,6 @@ import heapq
 import math
 from collections.abc import Collection
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +64,7 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.sizes = np.array([len(s) for s in spelled])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        # The same for many pieces at a time: pairs of ids, what they join to, and whose turn is first.
+        # To join many pieces at a time: the ids of characters, and what two ids join to and in which turn.
         self.char_ids = np.full(0x110000, -1, np.int32)
         for piece, i in self.ids.items():
             if len(piece) == 1:
@@ -141,8 +140,10 @@ class Vocabulary:
         rows = np.flatnonzero(few)
         rows, done = rows[np.argsort(length[rows], kind="stable")], []
         while len(rows):
-            # Pieces of nearly the same length, one in each column.
-            some, rows = np.split(rows, [max(1, _SYMBOLS_AT_ONCE // int(length[rows[0]] + 1))])
+            # Pieces of similar lengths, one in each column.
+            most = 2 * int(length[rows[0]])
+            alike = int(np.searchsorted(length[rows], most, "right"))
+            some, rows = np.split(rows, [min(alike, _SYMBOLS_AT_ONCE // most)])
             table = np.full((int(length[some[-1]]) + 1, len(some)), -1, np.int32)
             column = np.repeat(np.arange(len(some)), length[some])
             table[ranges(np.zeros(len(some), np.int64), length[some]), column] = symbols[ranges(at[some], length[some])]
